@@ -45,7 +45,7 @@ def scan_inventory(tree_files: DataFrame, manifest_docs: DataFrame,
 
     Returns ``distribution, version, is_snapshot, version_key, scan_id,
     repository, component_type, subtype, name, directory, manifest_id,
-    has_metadata, reason, metadata``. ``directory`` is the component's path in
+    has_metadata, reason, metadata, manifest_json``. ``directory`` is the component's path in
     its tree and orders the rows of one inventory as they are stored.
     """
     scans = current_scans(tree_files).select("distribution", "version", "scan_id", "is_snapshot", "version_key")
@@ -57,7 +57,7 @@ def scan_inventory(tree_files: DataFrame, manifest_docs: DataFrame,
         "distribution", "version", "is_snapshot", "version_key", "scan_id",
         repository.alias("repository"),
         "component_type", "subtype", "name", "directory",
-        "manifest_id", "has_metadata", "reason", "metadata",
+        "manifest_id", "has_metadata", "reason", "metadata", "manifest_json",
     )
 
 
