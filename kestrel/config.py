@@ -7,7 +7,7 @@ prefixes and footnotes at its own project without touching operator code.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 
 # The five component kinds, in the order inventories are exported.
@@ -75,6 +75,11 @@ class CatalogConfig:
     component_types: tuple[str, ...] = field(default=COMPONENT_TYPES)
     subtypes: tuple[str, ...] = field(default=SUBTYPES)
 
+    def with_markers(self, prefix: str | None = None, source: str | None = None) -> "CatalogConfig":
+        """A copy with another marker prefix and/or source; ``None`` keeps the current one."""
+        return replace(self, marker_prefix=prefix or self.marker_prefix,
+                       marker_source=source or self.marker_source)
+
     def repository_name(self, distribution: str) -> str:
         if distribution == "core":
             return self.repository_base

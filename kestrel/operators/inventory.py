@@ -39,6 +39,17 @@ def attach_metadata(components: DataFrame, manifest_docs: DataFrame) -> DataFram
     )
 
 
+def current_components(components: DataFrame, scans: DataFrame) -> DataFrame:
+    """Discovered components of the counting scans, labelled with tree and version.
+
+    ``components`` are rows of ``discovered`` (any scans); ``scans`` are rows
+    of ``current_scans``. No manifest is read, so name-only reports stay free
+    of the Python decoding step.
+    """
+    chosen = scans.select("distribution", "version", "scan_id", "is_snapshot", "version_key")
+    return components.join(chosen, "scan_id")
+
+
 def scan_inventory(tree_files: DataFrame, manifest_docs: DataFrame,
                    config: CatalogConfig = DEFAULT_CONFIG) -> DataFrame:
     """Components of every distribution and version, from the scan that counts.
@@ -48,8 +59,13 @@ def scan_inventory(tree_files: DataFrame, manifest_docs: DataFrame,
     has_metadata, reason, metadata, manifest_json``. ``directory`` is the component's path in
     its tree and orders the rows of one inventory as they are stored.
     """
-    scans = current_scans(tree_files).select("distribution", "version", "scan_id", "is_snapshot", "version_key")
-    components = discovered(tree_files, config).join(scans, "scan_id")
+    components = current_components(discovered(tree_files, config), current_scans(tree_files))
+    return with_manifests(components, manifest_docs, config)
+
+
+def with_manifests(components: DataFrame, manifest_docs: DataFrame,
+                   config: CatalogConfig = DEFAULT_CONFIG) -> DataFrame:
+    """``current_components`` rows paired with their decoded manifests: the inventory."""
     with_manifest = attach_metadata(components, manifest_docs)
     repository = F.when(F.col("distribution") == "core", F.lit(config.repository_base)).otherwise(
         F.concat(F.lit(config.repository_base + "-"), F.col("distribution")))

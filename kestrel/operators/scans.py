@@ -22,17 +22,24 @@ from kestrel.config import (
 from kestrel.functions.versions import parse_version
 
 
-def current_scans(tree_files: DataFrame) -> DataFrame:
-    """The scan that counts for every tree and canonical version.
+def scan_summaries(tree_files: DataFrame) -> DataFrame:
+    """One row per scan: ``scan_id, distribution, version, scan_time, files``.
 
-    A scan's time is its latest ``listed_at``; the latest scan wins and ties go
-    to the larger ``scan_id``. Returns ``distribution, version, scan_id, scans,
-    files`` plus ``is_snapshot`` and the order key ``version_key``.
+    Partially aggregated map-side, so a scan's rows never meet in one task.
+    """
+    return tree_files.groupBy("scan_id", "distribution", "version").agg(
+        F.max("listed_at").alias("scan_time"), F.count(F.lit(1)).alias("files"))
+
+
+def choose_current(summaries: DataFrame) -> DataFrame:
+    """The counting scan per tree and canonical version, from ``scan_summaries`` rows.
+
+    The latest scan wins and ties go to the larger ``scan_id``. Labels that do
+    not parse are left out. Returns ``distribution, version, scan_id, scans,
+    files, is_snapshot, version_key``.
     """
     per_scan = (
-        tree_files.groupBy("scan_id", "distribution", "version")
-        .agg(F.max("listed_at").alias("scan_time"), F.count(F.lit(1)).alias("files"))
-        .withColumn("parsed", parse_version("version"))
+        summaries.withColumn("parsed", parse_version("version"))
         .where(F.col("parsed").isNotNull())
         .select(
             "scan_id", "distribution", "scan_time", "files",
@@ -51,6 +58,16 @@ def current_scans(tree_files: DataFrame) -> DataFrame:
     )
 
 
+def current_scans(tree_files: DataFrame) -> DataFrame:
+    """The scan that counts for every tree and canonical version.
+
+    A scan's time is its latest ``listed_at``; the latest scan wins and ties go
+    to the larger ``scan_id``. Returns ``distribution, version, scan_id, scans,
+    files`` plus ``is_snapshot`` and the order key ``version_key``.
+    """
+    return choose_current(scan_summaries(tree_files))
+
+
 def scan_trees(tree_files: DataFrame, config: CatalogConfig = DEFAULT_CONFIG) -> DataFrame:
     """Candidate directories ``T/X`` and ``T/S/X`` of every scan.
 
@@ -131,17 +148,17 @@ def discover_nested(candidates: DataFrame) -> DataFrame:
     )
 
 
-def discovered(tree_files: DataFrame, config: CatalogConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Both kinds of component of every scan, ``subtype`` null at the top level.
+def components_of(candidates: DataFrame, config: CatalogConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Both kinds of component from ``scan_trees`` rows, ``subtype`` null at the top level.
 
     One pass over the candidates applies the rules of ``discover_components``
-    and ``discover_nested`` together, so the listing is aggregated only once.
+    and ``discover_nested`` together.
     """
     parts = F.split("directory", "/", -1)
     nested = F.col("depth") == 2
     name = F.when(nested, F.element_at(parts, 3)).otherwise(F.element_at(parts, 2))
     return (
-        scan_trees(tree_files, config)
+        candidates
         .where(F.col("has_go"))
         .select(
             "scan_id", "component_type",
@@ -153,3 +170,8 @@ def discovered(tree_files: DataFrame, config: CatalogConfig = DEFAULT_CONFIG) ->
         .where(nested | ~F.col("name").isin(*EXCLUDED_TOP_LEVEL, *config.subtypes))
         .drop("depth")
     )
+
+
+def discovered(tree_files: DataFrame, config: CatalogConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Both kinds of component of every scan; the listing is aggregated only once."""
+    return components_of(scan_trees(tree_files, config), config)

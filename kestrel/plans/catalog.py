@@ -40,9 +40,15 @@ class Catalog:
         """Stored versions: ``distribution, version, is_snapshot, version_key``."""
         return self.scans.select("distribution", "version", "is_snapshot", "version_key", "scan_id")
 
+    @cached_property
+    def components(self) -> DataFrame:
+        """Inventory rows without manifests: enough for name-only reports."""
+        return inv.current_components(scans.discovered(self.sources.tree_files, self.config), self.scans)
+
     @cached_property
     def inventory(self) -> DataFrame:
-        return inv.scan_inventory(self.sources.tree_files, self.sources.manifest_docs, self.config)
+        """Inventory rows with their decoded manifests."""
+        return inv.with_manifests(self.components, self.sources.manifest_docs, self.config)
 
     def release_targets(self) -> DataFrame:
         """Every stored contrib release as a target version."""

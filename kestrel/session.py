@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -37,6 +40,30 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
+def ensure_checkpoint_root(spark: SparkSession) -> str:
+    """The shared checkpoint folder, which stateful jobs keep their tables in.
+
+    On a cluster it must be configured (``spark.checkpoint.dir``) and point at
+    storage every executor can reach. Only a local-mode session without one
+    gets a fresh folder of its own, so that local runs and tests need no setup.
+    """
+    root = checkpoint_root(spark)
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a shared folder: stateful catalog jobs keep their tables there")
+        root = tempfile.mkdtemp(prefix="kestrel-checkpoints-")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
+def work_folder(spark: SparkSession, name: str) -> str:
+    """A new, unused folder for one run of a stateful job, below the checkpoint root."""
+    base = ensure_checkpoint_root(spark).rstrip("/")
+    return f"{base}/kestrel/{name}-{uuid.uuid4().hex}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder and drop its lineage.
 
@@ -44,8 +71,5 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     plans short. The checkpoint lives in reliable shared storage, so losing an
     executor afterwards does not force a recomputation from the inputs.
     """
-    spark = df.sparkSession
-    root = checkpoint_root(spark)
-    if root and not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    ensure_checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
