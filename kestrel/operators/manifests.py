@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from kestrel.config import KEPT_MANIFEST_KEYS
 from kestrel.schema import METADATA_DDL
+from kestrel.session import python_ready
 
 # The decoder runs in Python workers; shipping this module's functions by value
 # means executors need no installed copy of the package.
@@ -171,7 +172,7 @@ def decode_manifest(text: str | None) -> tuple[str | None, str | None, str | Non
         return "null", "content is null", None, None
     text = text.replace("\r\n", "\n")
     try:
-        doc = yaml.safe_load(text)
+        doc = yaml.load(text, Loader=getattr(yaml, "CSafeLoader", yaml.SafeLoader))
     except yaml.YAMLError as exc:
         return "malformed", f"invalid YAML: {exc}".splitlines()[0], None, None
     except Exception as exc:  # a loader failure is a bad manifest, not a failed task
@@ -249,7 +250,8 @@ def decode_manifests(manifests: DataFrame) -> DataFrame:
     metadata``. Filter ``manifests`` before calling: filters are not pushed
     through the Python step.
     """
-    decoded = manifests.select("manifest_id", "content").mapInPandas(_decode_batches, DECODED_SCHEMA)
+    decoded = python_ready(manifests.select("manifest_id", "content"), "manifest_id").mapInPandas(
+        _decode_batches, DECODED_SCHEMA)
     return decoded.select(
         "manifest_id",
         F.col("reason").isNull().alias("has_metadata"),

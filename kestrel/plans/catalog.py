@@ -1,10 +1,14 @@
 """Building blocks shared by the catalog jobs: the inventory and the targets.
 
 A ``Catalog`` wraps the raw tables of one input folder and derives, lazily and
-once per instance, the frames most jobs start from. Nothing is computed until
-an output is written or collected; Spark reuses identical exchanges within a
-plan, and ``persist`` can be called on ``inventory`` when one session runs many
-jobs over the same input.
+once per instance, the frames most jobs start from. A job that reads one of
+them from several branches (a changelog diffs the merged catalog four ways,
+rendering and routing read it again) builds its ``Catalog`` with
+``materialize=True``. The counting scans, the decoded inventory and each merged
+catalog are then written once to the shared checkpoint folder. Branches read
+the written copy instead of rescanning the listings and decoding manifests
+again, and the lineage is cut there, so a lost executor costs a reread of that
+copy rather than a recomputation from the raw tables.
 """
 
 from __future__ import annotations
@@ -19,21 +23,28 @@ from kestrel.operators import inventory as inv
 from kestrel.operators import merge as mrg
 from kestrel.operators import scans
 from kestrel.operators import versions as ver
+from kestrel.session import cut_lineage
 from kestrel.sources.tables import Sources
 
 
 class Catalog:
     """Derived frames of one input folder."""
 
-    def __init__(self, spark: SparkSession, root: str, config: CatalogConfig = DEFAULT_CONFIG):
+    def __init__(self, spark: SparkSession, root: str, config: CatalogConfig = DEFAULT_CONFIG,
+                 materialize: bool = False):
         self.spark = spark
         self.sources = Sources(spark, root)
         self.config = config
+        self.materialize = materialize
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """``df`` written to the checkpoint folder when materializing, else unchanged."""
+        return cut_lineage(df) if self.materialize else df
 
     @cached_property
     def scans(self) -> DataFrame:
         """The scan that counts per distribution and canonical version."""
-        return scans.current_scans(self.sources.tree_files)
+        return self.keep(scans.current_scans(self.sources.tree_files))
 
     @cached_property
     def stored(self) -> DataFrame:
@@ -48,7 +59,7 @@ class Catalog:
     @cached_property
     def inventory(self) -> DataFrame:
         """Inventory rows with their decoded manifests."""
-        return inv.with_manifests(self.components, self.sources.manifest_docs, self.config)
+        return self.keep(inv.with_manifests(self.components, self.sources.manifest_docs, self.config))
 
     def release_targets(self) -> DataFrame:
         """Every stored contrib release as a target version."""
@@ -64,8 +75,23 @@ class Catalog:
         return ver.publish_targets(self.sources.run_requests, self.sources.repo_tags)
 
     def resolve(self, targets: DataFrame) -> DataFrame:
-        return ver.resolve_versions(targets, self.stored)
+        return self.keep(ver.resolve_versions(targets, self.stored))
+
+    def inventory_of(self, versions: DataFrame) -> DataFrame:
+        """Inventory rows of the given ``distribution, version`` pairs only.
+
+        The pairs are applied as a semi-join before the manifests are decoded:
+        filters do not pass through the Python decoding step, so restricting
+        first is what keeps a publish of a few targets from decoding the whole
+        history.
+        """
+        wanted = versions.select("distribution", "version").distinct()
+        components = self.components.join(wanted, ["distribution", "version"], "left_semi")
+        return inv.with_manifests(components, self.sources.manifest_docs, self.config)
 
     def merged(self, targets: DataFrame) -> DataFrame:
         """Merged catalogs of ``targets`` (``target_version, target_key``)."""
-        return mrg.merge_inventories(self.inventory, self.resolve(targets))
+        resolutions = self.resolve(targets)
+        chosen = resolutions.where(F.col("resolved_version").isNotNull()).select(
+            "distribution", F.col("resolved_version").alias("version"))
+        return self.keep(mrg.merge_inventories(self.inventory_of(chosen), resolutions))

@@ -148,7 +148,7 @@ def subtype_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def inventory_counts(spark: SparkSession, root: str) -> DataFrame:
     """Component counts per tree, version and type, with subtotals."""
-    catalog = Catalog(spark, root)
+    catalog = Catalog(spark, root, materialize=True)
     return inv.inventory_counts(catalog.inventory, catalog.stored)
 
 
@@ -199,7 +199,7 @@ def _publish_targets(catalog: Catalog) -> DataFrame:
 
 def resolve_versions(spark: SparkSession, root: str) -> DataFrame:
     """Stored version each tree uses for every requested publish target."""
-    catalog = Catalog(spark, root)
+    catalog = Catalog(spark, root, materialize=True)
     return catalog.resolve(_publish_targets(catalog))
 
 
@@ -223,7 +223,7 @@ def validate_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def version_mismatch_report(spark: SparkSession, root: str) -> DataFrame:
     """Per publish request and tree, the version used and the rule that chose it."""
-    catalog = Catalog(spark, root)
+    catalog = Catalog(spark, root, materialize=True)
     targets = catalog.publish_targets()
     return hist.version_mismatch_report(targets, catalog.resolve(_publish_targets(catalog)))
 
@@ -234,13 +234,13 @@ def version_mismatch_report(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_inventories(spark: SparkSession, root: str) -> DataFrame:
     """The merged core and contrib catalog of every publish target."""
-    catalog = Catalog(spark, root)
+    catalog = Catalog(spark, root, materialize=True)
     return catalog.merged(_publish_targets(catalog)).select(*MERGED_COLUMNS)
 
 
 def display_distributions(spark: SparkSession, root: str) -> DataFrame:
     """Displayed distributions of every merged component."""
-    catalog = Catalog(spark, root)
+    catalog = Catalog(spark, root, materialize=True)
     return catalog.merged(_publish_targets(catalog)).select(
         "target_version", "component_type", "name",
         ren.display_distributions(F.col("distributions")).alias("display"))
@@ -248,14 +248,14 @@ def display_distributions(spark: SparkSession, root: str) -> DataFrame:
 
 def stability_matrix(spark: SparkSession, root: str, config: CatalogConfig = DEFAULT_CONFIG) -> DataFrame:
     """The stability matrix of every publish target."""
-    catalog = Catalog(spark, root, config)
+    catalog = Catalog(spark, root, config, materialize=True)
     return ren.stability_matrix(catalog.merged(_publish_targets(catalog)), config).select(*MATRIX_COLUMNS)
 
 
 def history_stability_matrix(spark: SparkSession, root: str,
                              config: CatalogConfig = DEFAULT_CONFIG) -> DataFrame:
     """The stability matrix with every stored contrib release as a target, in one job."""
-    catalog = Catalog(spark, root, config)
+    catalog = Catalog(spark, root, config, materialize=True)
     return ren.stability_matrix(catalog.merged(catalog.release_targets()), config).select(*MATRIX_COLUMNS)
 
 
@@ -272,13 +272,13 @@ def _rendered(catalog: Catalog, targets: DataFrame) -> DataFrame:
 
 def render_tables(spark: SparkSession, root: str, config: CatalogConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every Markdown table section of every publish target's merged catalog."""
-    catalog = Catalog(spark, root, config)
+    catalog = Catalog(spark, root, config, materialize=True)
     return _rendered(catalog, _publish_targets(catalog))
 
 
 def unmaintained_report(spark: SparkSession, root: str) -> DataFrame:
     """Unmaintained components in each publish target's merged catalog."""
-    catalog = Catalog(spark, root)
+    catalog = Catalog(spark, root, materialize=True)
     return hist.unmaintained_report(catalog.merged(_publish_targets(catalog)))
 
 
@@ -288,39 +288,39 @@ def unmaintained_report(spark: SparkSession, root: str) -> DataFrame:
 
 def _release_sides(catalog: Catalog) -> DataFrame:
     pairs = catalog.release_pairs()
-    return dif.paired_sides(catalog.merged(catalog.release_targets()), pairs)
+    return catalog.keep(dif.paired_sides(catalog.merged(catalog.release_targets()), pairs))
 
 
 def release_changelog(spark: SparkSession, root: str) -> DataFrame:
     """All changes between each stored contrib release and the one before it."""
-    return dif.diff_sides(_release_sides(Catalog(spark, root))).select(*CHANGE_COLUMNS)
+    return dif.diff_sides(_release_sides(Catalog(spark, root, materialize=True))).select(*CHANGE_COLUMNS)
 
 
 def added_components(spark: SparkSession, root: str) -> DataFrame:
     """Components new in each contrib release."""
-    return dif.added_components(_release_sides(Catalog(spark, root)))
+    return dif.added_components(_release_sides(Catalog(spark, root, materialize=True)))
 
 
 def removed_components(spark: SparkSession, root: str) -> DataFrame:
     """Components gone in each contrib release."""
-    return dif.removed_components(_release_sides(Catalog(spark, root)))
+    return dif.removed_components(_release_sides(Catalog(spark, root, materialize=True)))
 
 
 def stability_changes(spark: SparkSession, root: str) -> DataFrame:
     """Signals whose stability level changed in each contrib release."""
-    return dif.stability_changes(_release_sides(Catalog(spark, root)))
+    return dif.stability_changes(_release_sides(Catalog(spark, root, materialize=True)))
 
 
 def distribution_changes(spark: SparkSession, root: str) -> DataFrame:
     """Distributions gained and lost in each contrib release."""
-    return dif.distribution_changes(_release_sides(Catalog(spark, root)))
+    return dif.distribution_changes(_release_sides(Catalog(spark, root, materialize=True)))
 
 
 def changelog_markdown(spark: SparkSession, root: str) -> DataFrame:
     """One Markdown change summary per consecutive contrib release pair."""
-    catalog = Catalog(spark, root)
+    catalog = Catalog(spark, root, materialize=True)
     pairs = catalog.release_pairs()
-    changes = dif.diff_sides(dif.paired_sides(catalog.merged(catalog.release_targets()), pairs))
+    changes = dif.diff_sides(_release_sides(catalog))
     return ren.changelog_markdown(changes, pairs)
 
 
@@ -337,7 +337,7 @@ def diff_inventories(spark: SparkSession, root: str, old_version: str | None = N
     Without arguments the newest stored contrib release is compared with the
     release before it, which is what a release's changelog shows.
     """
-    catalog = Catalog(spark, root)
+    catalog = Catalog(spark, root, materialize=True)
     if old_version is None and new_version is None:
         pairs = (
             ver.release_pairs(catalog.stored).where(F.col("distribution") == "contrib")
@@ -397,7 +397,7 @@ def _routed(catalog: Catalog) -> DataFrame:
 
 def route_sections(spark: SparkSession, root: str) -> DataFrame:
     """Page and marker of each rendered table of each publish request, with its status."""
-    return _routed(Catalog(spark, root)).select("request_id", "table_key", "path", "marker_id", "status")
+    return _routed(Catalog(spark, root, materialize=True)).select("request_id", "table_key", "path", "marker_id", "status")
 
 
 def _patched_pages(catalog: Catalog) -> tuple[DataFrame, DataFrame]:
@@ -414,7 +414,7 @@ def rewrite_pages(spark: SparkSession, root: str, output_root: str | None = None
     ``output_root`` must not exist; by default a new folder below the
     checkpoint root is used. Returns the written pages.
     """
-    catalog = Catalog(spark, root)
+    catalog = Catalog(spark, root, materialize=True)
     _, changed = _patched_pages(catalog)
     target = output_root or work_folder(spark, "pages")
     pg.write_pages(changed, target)
@@ -427,7 +427,7 @@ def publish_component_docs(spark: SparkSession, root: str, output_root: str | No
     Returns one row per publish request and table: its target, page, marker,
     routing status and whether the page was written.
     """
-    catalog = Catalog(spark, root)
+    catalog = Catalog(spark, root, materialize=True)
     routed, changed = _patched_pages(catalog)
     target = output_root or work_folder(spark, "pages")
     pg.write_pages(changed, target)
@@ -498,7 +498,7 @@ def spelling_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def export_inventory_yaml(spark: SparkSession, root: str) -> DataFrame:
     """One YAML document per stored tree, version and component type."""
-    catalog = Catalog(spark, root)
+    catalog = Catalog(spark, root, materialize=True)
     return yml.export_inventory(catalog.inventory, catalog.stored, catalog.config)
 
 
@@ -534,28 +534,28 @@ def _new_store(spark: SparkSession, store_root: str | None) -> CatalogStore:
 
 def ingest_latest_release(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Store each tree's newest tagged release unless it is stored already."""
-    catalog = Catalog(spark, root)
+    catalog = Catalog(spark, root, materialize=True)
     store = _new_store(spark, store_root)
     return ref.ingest_latest_release(store, catalog.sources.repo_tags, catalog.scans, catalog.inventory)
 
 
 def nightly_refresh(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """The nightly run: newest release per tree, then one fresh snapshot per tree."""
-    catalog = Catalog(spark, root)
+    catalog = Catalog(spark, root, materialize=True)
     store = _new_store(spark, store_root)
     return ref.nightly_refresh(store, catalog.sources.repo_tags, catalog.scans, catalog.inventory)
 
 
 def scan_requested_versions(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Serve the specific-version scan requests in order."""
-    catalog = Catalog(spark, root)
+    catalog = Catalog(spark, root, materialize=True)
     store = _new_store(spark, store_root)
     return ref.scan_requested_versions(store, catalog.sources.run_requests, catalog.scans, catalog.inventory)
 
 
 def replace_snapshots(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Store every listed version, then keep only the newest snapshot of each tree."""
-    catalog = Catalog(spark, root)
+    catalog = Catalog(spark, root, materialize=True)
     store = _new_store(spark, store_root)
     ref.backfill(store, catalog.scans, catalog.inventory)
     return ref.replace_snapshots(store, catalog.scans, catalog.inventory)

@@ -73,3 +73,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def python_ready(df: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows over enough tasks before a CPU-heavy Python step.
+
+    A small input (one Parquet row group, or a join result that adaptive
+    execution coalesced) would otherwise reach ``mapInPandas`` as one task and
+    use one core. An explicit partition count is kept by adaptive execution; it
+    is the larger of the shuffle partition setting and the cluster's cores, so
+    the step stays spread out as the data grows.
+    """
+    spark = df.sparkSession
+    count = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return df.repartition(count, *keys)
