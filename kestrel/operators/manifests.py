@@ -100,13 +100,25 @@ def _check_entries(entries: object, list_field: str) -> None:
             _check_sortable(entry[list_field])
 
 
+# Status fields the catalog reads; a text status that contains one of these
+# names is indexed like a mapping and fails.
+STATUS_FIELDS = ("class", "stability", "distributions", "codeowners", "unsupported_platforms")
+
+
 def _validate(doc: dict) -> None:
+    """Raise ``_Unusable`` when normalizing the raw document would fail.
+
+    Runs on the document as loaded, before keys become text, so mixed key types
+    (which cannot be sorted) are caught as they would be when sorting.
+    """
     if "status" in doc:
         status = doc["status"]
         if status is None:
             raise _Unusable("null_status", "status is null")
         if isinstance(status, (bool, int, float)):
             raise _Unusable("other", "status is a scalar")
+        if isinstance(status, str) and any(field in status for field in STATUS_FIELDS):
+            raise _Unusable("other", "status is text, not a mapping")
         if isinstance(status, dict):
             if "stability" in status:
                 stability = status["stability"]
@@ -178,8 +190,8 @@ def decode_manifest(text: str | None) -> tuple[str | None, str | None, str | Non
     except Exception as exc:  # a loader failure is a bad manifest, not a failed task
         return "malformed", f"{type(exc).__name__}: {exc}".splitlines()[0], None, None
     try:
-        doc = _plain(doc)
-        full = json.dumps(doc, ensure_ascii=False, default=_json_default)
+        plain = _plain(doc)
+        full = json.dumps(plain, ensure_ascii=False, default=_json_default)
     except Exception as exc:
         return "other", f"{type(exc).__name__}: {exc}", None, None
     try:
@@ -190,7 +202,7 @@ def decode_manifest(text: str | None) -> tuple[str | None, str | None, str | Non
         if not any(k in doc for k in KEPT_MANIFEST_KEYS):
             raise _Unusable("no_kept_keys", "manifest has none of the kept keys")
         _validate(doc)
-        kept = json.dumps(_typed_view(doc), ensure_ascii=False, default=_json_default)
+        kept = json.dumps(_typed_view(plain), ensure_ascii=False, default=_json_default)
     except _Unusable as exc:
         return exc.reason, str(exc), None, full
     except Exception as exc:
