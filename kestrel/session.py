@@ -26,6 +26,7 @@ def build_session(app_name: str = "kestrel", master: str | None = None,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -65,14 +66,19 @@ def work_folder(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and drop its lineage.
-
-    Used before a job overwrites a table it has just read, and to keep long
-    plans short. The checkpoint lives in reliable shared storage, so losing an
-    executor afterwards does not force a recomputation from the inputs.
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    Used before a job overwrites a table it has just read, and wherever several
+    branches of a plan read the same derived frame. The copy lives in reliable
+    shared storage, so losing an executor afterwards costs a reread of it, not
+    a recomputation from the inputs. Parquet keeps the write columnar, and the
+    copy carries size statistics, so adaptive execution sees the real size of
+    a small derived table before it picks a join strategy.
     """
-    ensure_checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_folder(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def python_ready(df: DataFrame, *keys: str) -> DataFrame:
