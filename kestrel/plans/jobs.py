@@ -360,24 +360,16 @@ def diff_inventories(spark: SparkSession, root: str, old_version: str | None = N
 # Documentation pages
 # ---------------------------------------------------------------------------
 
-def replace_section(spark: SparkSession, root: str, marker_id: str = "receiver-table",
-                    new_content: str = "| Name |\n|------|\n| see $1 and C:\\path |",
+def replace_section(spark: SparkSession, root: str, marker_id: str, new_content: str,
                     prefix: str = "GENERATED", source: str | None = None) -> DataFrame:
-    """Replace the section ``marker_id`` of every page with ``new_content``."""
+    """Replace the section ``marker_id`` of every page with ``new_content``, inserted literally."""
     config = DEFAULT_CONFIG.with_markers(prefix, source)
     return pg.replace_section(read_table(spark, root, "doc_pages"), marker_id, new_content, config)
 
 
-def replace_sections(spark: SparkSession, root: str) -> DataFrame:
-    """Refresh every section of every page, in the order the page's markers appear.
-
-    Each section gets a short text naming its id, so the job exercises every
-    marker the pages hold.
-    """
+def replace_sections(spark: SparkSession, root: str, updates: DataFrame) -> DataFrame:
+    """Apply ``updates`` (``docs_root, path, ordinal, marker_id, new_content``) to every page in order."""
     pages = read_table(spark, root, "doc_pages")
-    updates = pg.marker_ids(pages).select(
-        "docs_root", "path", F.col("first_seen").cast("int").alias("ordinal"), "marker_id",
-        F.concat(F.lit("Refreshed section "), F.col("marker_id"), F.lit(".")).alias("new_content"))
     return pg.replace_sections(pages, updates).select("page_id", "ordinal", "marker_id", "found", "content")
 
 
