@@ -163,6 +163,10 @@ def _typed_view(doc: dict) -> dict:
                     # A present key of another shape still names the instrument.
                     if shape in metric and not isinstance(metric[shape], dict):
                         metric[shape] = {}
+                if "histogram" in metric:
+                    # Kept as JSON text, so a present key is never null.
+                    metric["histogram"] = json.dumps(
+                        metric["histogram"], ensure_ascii=False, default=_json_default)
                 if "stability" in metric and not isinstance(metric["stability"], str):
                     metric["stability"] = json.dumps(
                         metric["stability"], ensure_ascii=False, default=_json_default)
@@ -191,7 +195,7 @@ def decode_manifest(text: str | None) -> tuple[str | None, str | None, str | Non
         return "malformed", f"{type(exc).__name__}: {exc}".splitlines()[0], None, None
     try:
         plain = _plain(doc)
-        full = json.dumps(plain, ensure_ascii=False, default=_json_default)
+        full = None if doc is None else json.dumps(plain, ensure_ascii=False, default=_json_default)
     except Exception as exc:
         return "other", f"{type(exc).__name__}: {exc}", None, None
     try:

@@ -36,6 +36,7 @@ class Catalog:
         self.sources = Sources(spark, root)
         self.config = config
         self.materialize = materialize
+        self._resolutions: dict[int, DataFrame] = {}
 
     def keep(self, df: DataFrame) -> DataFrame:
         """``df`` written to the checkpoint folder when materializing, else unchanged."""
@@ -75,7 +76,11 @@ class Catalog:
         return ver.publish_targets(self.sources.run_requests, self.sources.repo_tags)
 
     def resolve(self, targets: DataFrame) -> DataFrame:
-        return self.keep(ver.resolve_versions(targets, self.stored))
+        """Resolutions of ``targets``; computed (and written, when materializing) once per target set."""
+        key = targets.semanticHash()
+        if key not in self._resolutions:
+            self._resolutions[key] = self.keep(ver.resolve_versions(targets, self.stored))
+        return self._resolutions[key]
 
     def inventory_of(self, versions: DataFrame) -> DataFrame:
         """Inventory rows of the given ``distribution, version`` pairs only.

@@ -76,6 +76,17 @@ def test_unusable_reasons():
         assert error is not None and kept is None
 
 
+def test_instrument_named_by_present_key(spark):
+    text = "type: x\nmetrics:\n  a:\n    histogram:\n  b:\n    gauge: 3\n    sum: null\n  c:\n    unit: ms\n"
+    decoded = man.decode_manifests(spark.createDataFrame([(1, text)], "manifest_id long, content string"))
+    got = {r.metric: r.instrument for r in man.normalize_metrics(decoded).collect()}
+    assert got == {"a": "histogram", "b": "sum", "c": None}
+
+
+def test_blank_document_has_no_json():
+    assert man.decode_manifest("# nothing\n")[3] is None
+
+
 def test_decoded_document_is_kept_even_when_unusable():
     _, _, kept, full = man.decode_manifest("type: x\nstatus: null\n")
     assert kept is None
