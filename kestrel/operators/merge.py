@@ -13,8 +13,9 @@ Rules:
   contrib's metadata is used whole only when core has none.
 - Distributions of a name in both trees (or repeated in contrib) are the sorted,
   distinct union, empty when none are listed. A single row keeps its own.
-- Repeated names: the last core row wins; for contrib the first row wins and
-  the distributions of all its rows are unioned.
+- Repeated names: the last core row wins; for contrib the first row wins,
+  its metadata is the first one present in path order, and the distributions
+  of all its rows are unioned.
 """
 
 from __future__ import annotations
@@ -64,8 +65,8 @@ def merge_sides(sides: DataFrame) -> DataFrame:
         .agg(
             F.first(F.when(is_core & (F.col("nth_last") == 1), record), ignorenulls=True).alias("core"),
             F.first(F.when(is_contrib & (F.col("nth") == 1), record), ignorenulls=True).alias("contrib"),
-            F.first(F.when(is_contrib & (F.col("nth") == 2), F.col("metadata")), ignorenulls=True)
-            .alias("contrib_second_metadata"),
+            F.min_by(F.col("metadata"), F.when(is_contrib & F.col("metadata").isNotNull(), F.col("directory")))
+            .alias("contrib_metadata"),
             F.count_if(is_core).alias("core_rows"),
             F.count_if(is_contrib).alias("contrib_rows"),
             F.flatten(F.collect_list(F.when(is_contrib, dists))).alias("contrib_dists"),
@@ -74,11 +75,8 @@ def merge_sides(sides: DataFrame) -> DataFrame:
     )
     has_core = F.col("core_rows") > 0
     unioned = (has_core & (F.col("contrib_rows") > 0)) | (F.col("contrib_rows") > 1)
-    metadata = (
-        F.when(has_core, F.coalesce(F.col("core.metadata"), F.col("contrib.metadata")))
-        .when(F.col("contrib_rows") > 1, F.coalesce(F.col("contrib.metadata"), F.col("contrib_second_metadata")))
-        .otherwise(F.col("contrib.metadata"))
-    )
+    metadata = F.when(has_core, F.coalesce(F.col("core.metadata"), F.col("contrib_metadata"))).otherwise(
+        F.col("contrib_metadata"))
     union_dists = F.array_sort(F.array_distinct(F.concat(
         F.coalesce(F.col("core_dists"), F.array().cast("array<string>")), F.col("contrib_dists"))))
     single = F.when(has_core, F.col("core.metadata")).otherwise(F.col("contrib.metadata"))
