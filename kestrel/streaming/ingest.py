@@ -86,7 +86,7 @@ MANIFEST_SCHEMA = "manifest_id bigint, scan_id bigint, path string, content stri
 
 
 def ingest_inventory_batches(spark: SparkSession, root: str, state_root: str,
-                             files_per_batch: int = 1, config: CatalogConfig = DEFAULT_CONFIG) -> None:
+                             files_per_batch: int = 1000, config: CatalogConfig = DEFAULT_CONFIG) -> None:
     """Run the listing and manifest streams until the input present now is consumed."""
     _run(_table_stream(spark, root, "tree_files", files_per_batch), state_root, "tree_files", {
         "candidates": lambda b: scn.scan_trees(b, config),
@@ -116,7 +116,7 @@ def inventory_view(spark: SparkSession, state_root: str, config: CatalogConfig =
 
 
 def stream_inventory_ingest(spark: SparkSession, root: str, state_root: str | None = None,
-                            files_per_batch: int = 1) -> DataFrame:
+                            files_per_batch: int = 1000) -> DataFrame:
     """Ingest listings and manifests as streams, then return the current inventory.
 
     ``state_root`` holds the partials and stream checkpoints; rerunning with the
@@ -132,7 +132,7 @@ def stream_inventory_ingest(spark: SparkSession, root: str, state_root: str | No
 FINDING_SCHEMA = "line_id bigint, run_id bigint, docs_root string, path string, line int, col int, word string"
 
 
-def ingest_spell_batches(spark: SparkSession, root: str, state_root: str, files_per_batch: int = 1) -> None:
+def ingest_spell_batches(spark: SparkSession, root: str, state_root: str, files_per_batch: int = 1000) -> None:
     """Run the spell-report stream until the input present now is consumed."""
     _run(_table_stream(spark, root, "spell_report", files_per_batch), state_root, "spell_report",
          {"findings": spl.read_spell_report})
@@ -153,7 +153,7 @@ def spell_findings_view(spark: SparkSession, state_root: str, vocabulary: DataFr
 
 
 def stream_spell_findings(spark: SparkSession, root: str, state_root: str | None = None,
-                          files_per_batch: int = 1) -> DataFrame:
+                          files_per_batch: int = 1000) -> DataFrame:
     """Read spell-check lines as a stream; per page, the flagged words that are component names."""
     from kestrel.plans.catalog import Catalog
 

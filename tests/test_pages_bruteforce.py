@@ -108,3 +108,20 @@ def test_update_spelling_ignores(spark, root):
             expected.add((docs_root, path, updated, False, len(found), content if updated else None))
     got = {tuple(r) for r in jobs.update_spelling_ignores(spark, root).collect()}
     assert got == expected
+
+
+def test_spelling_summary(spark, root):
+    updates = jobs.update_spelling_ignores(spark, root).collect()
+    known = {(r.docs_root, r.path): set(r.words) for r in jobs.known_words(spark, root).collect()}
+    added = {(u.docs_root, u.path) for u in updates if u.updated}
+    expected = {}
+    for f in jobs.read_spell_report(spark, root).collect():
+        row = expected.setdefault(f.docs_root, {"left": 0, "pages": set()})
+        if not ((f.docs_root, f.path) in added and f.word in known[(f.docs_root, f.path)]):
+            row["left"] += 1
+            row["pages"].add(f.path)
+    for docs_root, row in expected.items():
+        mine = [u for u in updates if u.docs_root == docs_root and u.updated]
+        row["tuple"] = (docs_root, len(mine), sum(u.words_added for u in mine), row["left"], len(row["pages"]))
+    got = {tuple(r) for r in jobs.spelling_summary(spark, root).collect()}
+    assert got == {row["tuple"] for row in expected.values()}
