@@ -52,10 +52,21 @@ class Catalog:
         """Stored versions: ``distribution, version, is_snapshot, version_key``."""
         return self.scans.select("distribution", "version", "is_snapshot", "version_key", "scan_id")
 
+    def _components_of(self, chosen_scans: DataFrame) -> DataFrame:
+        """Components of the given scans only.
+
+        The listing is semi-joined to the scan ids before discovery, so
+        superseded scans and versions nobody asked for are dropped before the
+        shuffle. The scan table has one row per tree and version; adaptive
+        execution measures it and broadcasts it when it is small.
+        """
+        listing = self.sources.tree_files.join(chosen_scans.select("scan_id"), "scan_id", "left_semi")
+        return inv.current_components(scans.discovered(listing, self.config), chosen_scans)
+
     @cached_property
     def components(self) -> DataFrame:
         """Inventory rows without manifests: enough for name-only reports."""
-        return inv.current_components(scans.discovered(self.sources.tree_files, self.config), self.scans)
+        return self._components_of(self.scans)
 
     @cached_property
     def inventory(self) -> DataFrame:
@@ -91,8 +102,8 @@ class Catalog:
         history.
         """
         wanted = versions.select("distribution", "version").distinct()
-        components = self.components.join(wanted, ["distribution", "version"], "left_semi")
-        return inv.with_manifests(components, self.sources.manifest_docs, self.config)
+        chosen = self.scans.join(wanted, ["distribution", "version"], "left_semi")
+        return inv.with_manifests(self._components_of(chosen), self.sources.manifest_docs, self.config)
 
     def merged(self, targets: DataFrame) -> DataFrame:
         """Merged catalogs of ``targets`` (``target_version, target_key``)."""
