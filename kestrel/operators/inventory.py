@@ -11,10 +11,12 @@ the typed metadata and never shuffle.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql.types import ArrayType, MapType, StructType
 from pyspark.sql import functions as F
 
 from kestrel.config import DEFAULT_CONFIG, CatalogConfig
 from kestrel.operators.manifests import decode_manifests
+from kestrel.functions.versions import parse_version
 from kestrel.operators.scans import current_scans, discovered
 
 MANIFEST_NAME = "metadata.yaml"
@@ -23,22 +25,35 @@ MANIFEST_NAME = "metadata.yaml"
 def attach_metadata(components: DataFrame, manifest_docs: DataFrame) -> DataFrame:
     """Pair components with the manifest ``{directory}/metadata.yaml`` of the same scan.
 
-    Only manifests of discovered components are decoded: the join runs before
-    the Python step, so manifests of stale scans and of directories that are
-    not components cost nothing.
+    One pass: each component is left-joined to its manifest row and the joined
+    rows are decoded in one Python step that carries the component's columns
+    through, so the components (an aggregation of the whole listing) are
+    computed once. Manifests of stale scans and of directories that are not
+    components never reach the decoder.
     """
     keyed = components.withColumn("manifest_path", F.concat("directory", F.lit("/" + MANIFEST_NAME)))
     wanted = manifest_docs.select("manifest_id", "scan_id", F.col("path").alias("manifest_path"), "content")
-    matched = wanted.join(keyed.select("scan_id", "manifest_path"), ["scan_id", "manifest_path"], "left_semi")
-    decoded = decode_manifests(matched).join(
-        matched.select("manifest_id", "scan_id", "manifest_path"), "manifest_id")
-    return (
-        keyed.join(decoded, ["scan_id", "manifest_path"], "left")
-        .withColumn("has_metadata", F.coalesce(F.col("has_metadata"), F.lit(False)))
-        .drop("manifest_path")
+    joined = keyed.join(wanted, ["scan_id", "manifest_path"], "left")
+    flat = [f.name for f in joined.schema.fields if f.name != "content" and _is_flat(f.dataType)]
+    nested = [f.name for f in joined.schema.fields if f.name != "content" and not _is_flat(f.dataType)]
+    if nested:
+        raise ValueError(f"components must have flat columns only, not {nested}")
+    decoded = decode_manifests(joined, tuple(flat))
+    present = F.col("manifest_id").isNotNull()
+    return decoded.select(
+        *[c for c in flat if c != "manifest_path"],
+        (present & F.col("has_metadata")).alias("has_metadata"),
+        F.when(present, F.col("reason")).alias("reason"),
+        F.when(present, F.col("parse_error")).alias("parse_error"),
+        "manifest_json",
+        "metadata",
     )
 
 
+def _is_flat(data_type) -> bool:
+    return not isinstance(data_type, (StructType, ArrayType, MapType))
+
+
 def current_components(components: DataFrame, scans: DataFrame) -> DataFrame:
     """Discovered components of the counting scans, labelled with tree and version.
 
@@ -46,8 +61,9 @@ def current_components(components: DataFrame, scans: DataFrame) -> DataFrame:
     of ``current_scans``. No manifest is read, so name-only reports stay free
     of the Python decoding step.
     """
-    chosen = scans.select("distribution", "version", "scan_id", "is_snapshot", "version_key")
-    return components.join(chosen, "scan_id")
+    chosen = scans.select("distribution", "version", "scan_id", "is_snapshot")
+    return components.join(chosen, "scan_id").withColumn(
+        "version_key", parse_version(F.col("version")).getField("key"))
 
 
 def scan_inventory(tree_files: DataFrame, manifest_docs: DataFrame,
@@ -66,7 +82,8 @@ def scan_inventory(tree_files: DataFrame, manifest_docs: DataFrame,
 def with_manifests(components: DataFrame, manifest_docs: DataFrame,
                    config: CatalogConfig = DEFAULT_CONFIG) -> DataFrame:
     """``current_components`` rows paired with their decoded manifests: the inventory."""
-    with_manifest = attach_metadata(components, manifest_docs)
+    with_manifest = attach_metadata(components.drop("version_key"), manifest_docs).withColumn(
+        "version_key", parse_version(F.col("version")).getField("key"))
     repository = F.when(F.col("distribution") == "core", F.lit(config.repository_base)).otherwise(
         F.concat(F.lit(config.repository_base + "-"), F.col("distribution")))
     return with_manifest.select(

@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from kestrel.config import KEPT_MANIFEST_KEYS
 from kestrel.schema import METADATA_DDL
@@ -29,9 +30,12 @@ from kestrel.session import python_ready
 # means executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-DECODED_SCHEMA = (
-    "manifest_id bigint, reason string, parse_error string, kept_json string, manifest_json string"
-)
+_DECODED_FIELDS = StructType([
+    StructField("reason", StringType()),
+    StructField("parse_error", StringType()),
+    StructField("kept_json", StringType()),
+    StructField("manifest_json", StringType()),
+])
 
 # Reasons a manifest gives no metadata, in the order they are checked.
 FAILURE_REASONS = (
@@ -214,12 +218,16 @@ def decode_manifest(text: str | None) -> tuple[str | None, str | None, str | Non
     return None, None, kept, full
 
 
-def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        decoded = [decode_manifest(text) for text in batch["content"]]
-        out = pd.DataFrame(decoded, columns=["reason", "parse_error", "kept_json", "manifest_json"])
-        out.insert(0, "manifest_id", batch["manifest_id"].to_numpy())
-        yield out
+def _decoder(keep: tuple[str, ...]):
+    """A ``mapInPandas`` function decoding ``content`` and carrying the ``keep`` columns through."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            decoded = [decode_manifest(text) for text in batch["content"]]
+            out = pd.DataFrame(decoded, columns=["reason", "parse_error", "kept_json", "manifest_json"])
+            yield pd.concat([batch[list(keep)].reset_index(drop=True), out], axis=1)
+
+    return run
 
 
 def _sorted_map(m: Column) -> Column:
@@ -259,17 +267,19 @@ def normalized_metadata(kept_json: Column) -> Column:
     )
 
 
-def decode_manifests(manifests: DataFrame) -> DataFrame:
-    """Decode ``manifest_id, content`` rows; adds typed ``metadata``.
+def decode_manifests(manifests: DataFrame, keep: tuple[str, ...] = ("manifest_id",)) -> DataFrame:
+    """Decode the ``content`` column; adds typed ``metadata``.
 
-    Returns ``manifest_id, has_metadata, reason, parse_error, manifest_json,
-    metadata``. Filter ``manifests`` before calling: filters are not pushed
-    through the Python step.
+    Returns the ``keep`` columns (flat types, carried through the Python step)
+    and ``has_metadata, reason, parse_error, manifest_json, metadata``. Filter
+    ``manifests`` before calling: filters are not pushed through the Python
+    step.
     """
-    decoded = python_ready(manifests.select("manifest_id", "content"), "manifest_id").mapInPandas(
-        _decode_batches, DECODED_SCHEMA)
+    source = manifests.select(*keep, "content")
+    schema = StructType([source.schema[c] for c in keep] + list(_DECODED_FIELDS.fields))
+    decoded = python_ready(source, *keep).mapInPandas(_decoder(tuple(keep)), schema)
     return decoded.select(
-        "manifest_id",
+        *keep,
         F.col("reason").isNull().alias("has_metadata"),
         "reason",
         "parse_error",

@@ -112,8 +112,7 @@ def manifest_error_summary(spark: SparkSession, root: str) -> DataFrame:
     counting = catalog.scans.select("scan_id", "distribution", "version")
     manifests = catalog.sources.manifest_docs.select("manifest_id", "scan_id", "content").join(
         counting, "scan_id")
-    decoded = man.decode_manifests(manifests).join(
-        manifests.select("manifest_id", "distribution", "version"), "manifest_id")
+    decoded = man.decode_manifests(manifests, ("manifest_id", "distribution", "version"))
     return hist.manifest_error_summary(decoded)
 
 
