@@ -500,6 +500,17 @@ def import_inventory_yaml(spark: SparkSession, root: str) -> DataFrame:
         "distribution", "version", "component_type", "ordinal", "subtype", "name", "has_metadata")
 
 
+def import_inventory_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Component rows of an inventory kept as files ``{folder}/{distribution}/{version}/{type}.yaml``.
+
+    This is how an existing directory store is brought into the catalog. A
+    missing version or type file simply gives no rows; a record without a name
+    gives a row with ``error`` set.
+    """
+    documents = yml.read_documents(spark, [f"{folder.rstrip('/')}/*/*/*.yaml"])
+    return yml.import_inventory(documents)
+
+
 # ---------------------------------------------------------------------------
 # History reports
 # ---------------------------------------------------------------------------

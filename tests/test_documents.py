@@ -33,3 +33,23 @@ def test_documents_for_every_type(spark, data_dir):
                  else f"{doc['component_type']}/{c['name']}" for c in doc["components"]]
         assert paths == sorted(paths, key=lambda p: p.encode())
         assert len(names) == len(paths)
+
+
+def test_round_trip_through_files(spark, data_dir, tmp_path):
+    root = os.path.join(data_dir, "sf0.001")
+    for r in jobs.export_inventory_yaml(spark, root).collect():
+        target = tmp_path / r.path
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_text(r.content, encoding="utf-8")
+    # one version's receiver file is missing: its receivers are simply absent
+    missing = sorted(tmp_path.glob("*/*/receiver.yaml"))[0]
+    missing.unlink()
+    dist, version = missing.parent.parent.name, missing.parent.name
+    key = ["distribution", "version", "component_type", "subtype", "name", "has_metadata"]
+    back = jobs.import_inventory_files(spark, str(tmp_path))
+    assert back.where("error is not null").count() == 0
+    got = sorted((tuple(r[c] for c in key) for r in back.collect()), key=repr)
+    expected = sorted((tuple(r[c] for c in key) for r in jobs.scan_inventory(spark, root).collect()
+                       if not (r.distribution == dist and r.version == version and r.component_type == "receiver")),
+                      key=repr)
+    assert got == expected
