@@ -125,3 +125,14 @@ def test_spelling_summary(spark, root):
         row["tuple"] = (docs_root, len(mine), sum(u.words_added for u in mine), row["left"], len(row["pages"]))
     got = {tuple(r) for r in jobs.spelling_summary(spark, root).collect()}
     assert got == {row["tuple"] for row in expected.values()}
+
+
+def test_publish_component_docs(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    result = jobs.publish_component_docs(spark, root).collect()
+    routes = {(r.request_id, r.table_key): r.status for r in jobs.route_sections(spark, root).collect()}
+    assert {(r.request_id, r.table_key): r.status for r in result} == routes
+    written = {(r.docs_root, r.path) for r in jobs.rewrite_pages(spark, root).collect()}
+    for r in result:
+        assert r.applied == (r.status == "updated")
+        assert r.page_written == ((r.docs_root, r.path) in written)
