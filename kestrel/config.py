@@ -57,9 +57,9 @@ class CatalogConfig:
     ``contrib_repo_url`` otherwise.
     """
 
-    repository_base: str = "collector"
-    core_repo_url: str = "https://example.org/collector"
-    contrib_repo_url: str = "https://example.org/collector-contrib"
+    repository_base: str = "components"
+    core_repo_url: str = "https://example.org/components"
+    contrib_repo_url: str = "https://example.org/components-contrib"
     marker_prefix: str = "GENERATED"
     marker_source: str = "kestrel"
     distributions_footnote: str = (

@@ -6,6 +6,7 @@ import json
 
 from kestrel.operators import manifests as man
 
+# A manifest made up for the test.
 GOOD = """\
 type: kavo
 display_name: Kavo receiver
@@ -56,6 +57,7 @@ def test_crlf_equals_lf():
 
 
 def test_unusable_reasons():
+    # Broken manifests made up for the test.
     cases = {
         None: "null",
         "": "blank",

@@ -66,7 +66,7 @@ def test_matrix_and_tables(spark):
     merged = merge_sides(inv)
     matrix = ren.stability_matrix(merged)
     by_name = {r.name: r for r in matrix.collect()}
-    assert by_name["b"].marked and by_name["b"].link == "https://example.org/collector/tree/main/receiver/b"
+    assert by_name["b"].marked and by_name["b"].link == "https://example.org/components/tree/main/receiver/b"
     assert (by_name["a"].traces, by_name["a"].metrics, by_name["a"].logs, by_name["a"].stability) == (
         "-", "stable", "stable", None)
     assert by_name["disk"].link.endswith("-contrib/tree/main/extension/storage/disk")
@@ -78,12 +78,12 @@ def test_matrix_and_tables(spark):
     assert tables["receiver"].content.startswith(
         "| Name | Distributions[^1] | Traces[^2] | Metrics[^2] | Logs[^2] |\n"
         "|------|-------------------|------------|-------------|----------|\n"
-        "| [a](https://example.org/collector-contrib/tree/main/receiver/a) | contrib | - | stable | stable |\n"
-        "| [b](https://example.org/collector/tree/main/receiver/b) ⚠️ | core | beta | - | - |\n"
+        "| [a](https://example.org/components-contrib/tree/main/receiver/a) | contrib | - | stable | stable |\n"
+        "| [b](https://example.org/components/tree/main/receiver/b) ⚠️ | core | beta | - | - |\n"
         "\n[^1]:")
     assert tables["exporter"].rows == 0
     assert tables["extension-storage"].content == (
         "| Name | Distributions[^1] | Stability[^2] |\n"
         "|------|-------------------|---------------|\n"
-        "| [disk](https://example.org/collector-contrib/tree/main/extension/storage/disk) | K8s | alpha |\n")
+        "| [disk](https://example.org/components-contrib/tree/main/extension/storage/disk) | K8s | alpha |\n")
     assert all(t.content.endswith("\n") for t in tables.values())
