@@ -47,6 +47,16 @@ class Catalog:
         """The scan that counts per distribution and canonical version."""
         return self.keep(scans.current_scans(self.sources.tree_files))
 
+    @cached_property
+    def scan_table(self) -> DataFrame:
+        """The counting scans, always written once to the checkpoint folder.
+
+        The inventory reads them three times (to prune the listing, to label
+        components and to prune manifests). Each read would otherwise be a pass
+        over the listing; the written copy has one row per tree and version.
+        """
+        return self.scans if self.materialize else cut_lineage(self.scans)
+
     @cached_property
     def stored(self) -> DataFrame:
         """Stored versions: ``distribution, version, is_snapshot, version_key``."""
@@ -63,15 +73,19 @@ class Catalog:
         listing = self.sources.tree_files.join(chosen_scans.select("scan_id"), "scan_id", "left_semi")
         return inv.current_components(scans.discovered(listing, self.config), chosen_scans)
 
+    def _manifests_of(self, chosen_scans: DataFrame) -> DataFrame:
+        """Manifest rows of the given scans only, dropped before any shuffle of their text."""
+        return self.sources.manifest_docs.join(chosen_scans.select("scan_id"), "scan_id", "left_semi")
+
     @cached_property
     def components(self) -> DataFrame:
         """Inventory rows without manifests: enough for name-only reports."""
-        return self._components_of(self.scans)
+        return self._components_of(self.scan_table)
 
     @cached_property
     def inventory(self) -> DataFrame:
         """Inventory rows with their decoded manifests."""
-        return self.keep(inv.with_manifests(self.components, self.sources.manifest_docs, self.config))
+        return self.keep(inv.with_manifests(self.components, self._manifests_of(self.scan_table), self.config))
 
     def release_targets(self) -> DataFrame:
         """Every stored contrib release as a target version."""
@@ -102,8 +116,8 @@ class Catalog:
         history.
         """
         wanted = versions.select("distribution", "version").distinct()
-        chosen = self.scans.join(wanted, ["distribution", "version"], "left_semi")
-        return inv.with_manifests(self._components_of(chosen), self.sources.manifest_docs, self.config)
+        chosen = self.scan_table.join(wanted, ["distribution", "version"], "left_semi")
+        return inv.with_manifests(self._components_of(chosen), self._manifests_of(chosen), self.config)
 
     def merged(self, targets: DataFrame) -> DataFrame:
         """Merged catalogs of ``targets`` (``target_version, target_key``)."""
