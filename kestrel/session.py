@@ -33,12 +33,21 @@ def build_session(app_name: str = "kestrel", master: str | None = None,
     return builder.getOrCreate()
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None for a session without one (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def checkpoint_root(spark: SparkSession) -> str | None:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``, if any."""
     value = spark.conf.get("spark.checkpoint.dir", None)
     if value:
         return value
-    return spark.sparkContext.getCheckpointDir()
+    context = _context(spark)
+    return context.getCheckpointDir() if context is not None else None
 
 
 def ensure_checkpoint_root(spark: SparkSession) -> str:
@@ -49,13 +58,14 @@ def ensure_checkpoint_root(spark: SparkSession) -> str:
     gets a fresh folder of its own, so that local runs and tests need no setup.
     """
     root = checkpoint_root(spark)
+    context = _context(spark)
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if context is None or not context.master.startswith("local"):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a shared folder: stateful catalog jobs keep their tables there")
         root = tempfile.mkdtemp(prefix="kestrel-checkpoints-")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    if context is not None and not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root
 
 
@@ -91,5 +101,7 @@ def python_ready(df: DataFrame, *keys: str) -> DataFrame:
     the step stays spread out as the data grows.
     """
     spark = df.sparkSession
-    count = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    context = _context(spark)
+    cores = context.defaultParallelism if context is not None else 0
+    count = max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores)
     return df.repartition(count, *keys)
