@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,38 +40,24 @@ def _context(spark: SparkSession):
         return None
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``, if any."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if value:
-        return value
-    context = _context(spark)
-    return context.getCheckpointDir() if context is not None else None
-
-
-def ensure_checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder, which stateful jobs keep their tables in.
+def shared_root(spark: SparkSession) -> str:
+    """The folder that the driver and all executors share for tables written between steps.
 
-    On a cluster it must be configured (``spark.checkpoint.dir``) and point at
-    storage every executor can reach. Only a local-mode session without one
-    gets a fresh folder of its own, so that local runs and tests need no setup.
+    ``spark.checkpoint.dir`` names it. A session without that setting uses the
+    checkpoint folder set on its context, or else its warehouse, which Spark
+    also expects every executor to reach.
     """
-    root = checkpoint_root(spark)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured
     context = _context(spark)
-    if not root:
-        if context is None or not context.master.startswith("local"):
-            raise RuntimeError(
-                "set spark.checkpoint.dir to a shared folder: stateful catalog jobs keep their tables there")
-        root = tempfile.mkdtemp(prefix="kestrel-checkpoints-")
-    if context is not None and not context.getCheckpointDir():
-        context.setCheckpointDir(root)
-    return root
+    checkpoints = context.getCheckpointDir() if context is not None else None
+    return checkpoints or spark.conf.get("spark.sql.warehouse.dir")
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
-    """A new, unused folder for one run of a stateful job, below the checkpoint root."""
-    base = ensure_checkpoint_root(spark).rstrip("/")
-    return f"{base}/kestrel/{name}-{uuid.uuid4().hex}"
+    """A new, unused folder for one run of a job, below the shared root."""
+    return f"{shared_root(spark).rstrip('/')}/kestrel/{name}-{uuid.uuid4().hex}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
