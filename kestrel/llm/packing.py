@@ -44,20 +44,54 @@ class WordIds:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit values."""
         words = (text or "").replace("\n", " ").split(" ")
-        new = list(set(words).difference(self.known))
+        new = set(words).difference(self.known)
         if len(self.known) + len(new) > KEPT_WORDS:
             self.known.clear()
-            new = list(set(words))
-        for i in range(0, len(new), 1000):
-            part = new[i:i + 1000]
+            new = set(words)
+        if new:
+            self._learn(new)
+        return b"".join(map(self.known.__getitem__, words))
+
+    def _learn(self, words: set[str]) -> None:
+        """Encode words not yet known, by their lower-case form without a closing full stop or comma.
+
+        The vocabulary ignores case, and punctuation after a letter is always a token of its own.
+        """
+        parts = {}
+        for word in words:
+            core, tail = word.lower() if word.isascii() else word, ""
+            if core[-1:] in (".", ",") and core[-2:-1].isalpha():
+                core, tail = core[:-1], core[-1]
+            parts[word] = (core, tail)
+        wanted = {part for pair in parts.values() for part in pair}.difference(self.known)
+        letters = [core for core in wanted if core.isalpha()]
+        for i in range(0, len(letters), 500):
+            self._encode_letters(letters[i:i + 500])
+        self._encode_each([core for core in wanted if core not in self.known])
+        for word, (core, tail) in parts.items():
+            self.known[word] = self.known[core] + self.known[tail]
+
+    def _encode_letters(self, words: list[str]) -> None:
+        """Words of letters only, encoded as one text; each ends with the only token that ends a word."""
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        cuts = [0, *(4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()]
+        if len(cuts) == len(words) + 1:
+            data = ids.tobytes()
+            self.known.update(zip(words, (data[i:j] for i, j in zip(cuts, cuts[1:]))))
+
+    def _encode_each(self, words: list[str]) -> None:
+        for i in range(0, len(words), 1000):
+            part = words[i:i + 1000]
             for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
                 self.known[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, words))
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
