@@ -13,6 +13,7 @@ import os
 import zlib
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,8 +25,8 @@ from kestrel.session import cut_lineage
 
 CAPACITY = 4096
 END_ID = 1
-# Words whose ids a task keeps; the store is emptied beyond that.
-KEPT_WORDS = 400_000
+# Words whose ids a Python worker keeps; beyond that, those not met lately go.
+KEPT_WORDS = 800_000
 # Pieces of one length that are numbered by one task, on average.
 NUMBERED_TOGETHER = 100_000
 
@@ -48,16 +49,18 @@ class WordIds:
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, text: str | None) -> bytes:
         """The ids of ``text`` as little-endian unsigned 32-bit values."""
         words = (text or "").replace("\n", " ").split(" ")
         new = set(words).difference(self.known)
-        if len(self.known) + len(new) > KEPT_WORDS:
-            self.known.clear()
-            new = set(words)
         if new:
-            self._learn(new)
+            if len(self.known) + 2 * len(new) > KEPT_WORDS // 2:
+                self.older, self.known, new = self.known, {}, set(words)
+            again = new.intersection(self.older)
+            self.known.update(zip(again, map(self.older.__getitem__, again)))
+            self._learn(new - again)
         return b"".join(map(self.known.__getitem__, words))
 
     def _learn(self, words: set[str]) -> None:
@@ -94,12 +97,18 @@ class WordIds:
                 self.known[word] = np.array(found.ids, "<u4").tobytes()
 
 
+@lru_cache(maxsize=1)
+def _word_ids(path: str) -> WordIds:
+    """One encoder per Python worker, which keeps its words from task to task."""
+    return WordIds(path)
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """Every document's ids and ``end_id``, cut into pieces of at most ``capacity`` tokens."""
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(tokenizer_path)
+        words = _word_ids(tokenizer_path)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
