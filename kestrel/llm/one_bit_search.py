@@ -12,10 +12,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.vector_blocks import best_of_rows, nearest
+from kestrel.llm.vector_blocks import best_of_rows, nearest, paired_products
 
 SEED = 7
-QUERIES_TOGETHER = 256
+QUERIES_TOGETHER = 128
 # Half-width of the error interval in standard deviations of the estimate.
 CONFIDENCE = 1.9
 
@@ -56,7 +56,7 @@ def search_block(queries: np.ndarray, candidates: np.ndarray, own: np.ndarray, i
         last = min(k, len(ids)) - 1
         least = -np.partition(-lower, last, axis=1)[:, last]
         rows, columns = np.nonzero((estimate + spread >= least[:, None]) & other)
-        scores = (queries[block][rows] * candidates[columns]).sum(axis=1)
+        scores = paired_products(queries[block], candidates, rows, columns)
         best = best_of_rows(scores, rows, columns, k)
         found.append((rows[best] + start, columns[best], scores[best]))
     return tuple(np.concatenate(part) for part in zip(*found))

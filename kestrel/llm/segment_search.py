@@ -12,12 +12,12 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame
 
-from kestrel.llm.vector_blocks import best_of_rows, nearest
+from kestrel.llm.vector_blocks import best_of_rows, nearest, paired_products
 
 # Number of segments, coarse to fine.
 RESOLUTIONS = (4, 16)
 SCALE = 64
-QUERIES_TOGETHER = 256
+QUERIES_TOGETHER = 128
 # Scaled components are kept within this bound, so that sums of products stay exact.
 LARGEST = 2 ** 26
 
@@ -59,9 +59,9 @@ def search_block(queries: np.ndarray, candidates: np.ndarray, own: np.ndarray, i
         least = -np.partition(-reached, min(k, first) - 1, axis=1)[:, min(k, first) - 1] if first >= k else np.full(len(reached), -np.inf)
         rows, columns = np.nonzero((bound >= least[:, None] - slack) & ~np.isneginf(bound))
         for left, right in levels[1:]:
-            finer = np.einsum("nd,nd->n", left[block][rows], right[columns])
-            rows, columns = rows[keep := finer >= least[rows] - slack], columns[keep]
-        scores = np.einsum("nd,nd->n", asked[block][rows], offered[columns]).astype(np.int64)
+            keep = (left[block] @ right.T)[rows, columns] >= least[rows] - slack
+            rows, columns = rows[keep], columns[keep]
+        scores = paired_products(asked[block], offered, rows, columns).astype(np.int64)
         best = best_of_rows(scores, rows, columns, k)
         found.append((rows[best] + start, columns[best], scores[best]))
     return tuple(np.concatenate(part) for part in zip(*found))

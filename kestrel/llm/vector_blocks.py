@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 QUERY_BLOCK = 4_096
 CANDIDATE_BLOCK = 8_192
+PAIRS_TOGETHER = 20_000
 
 # search(queries, candidates, candidate ids, own ids, k) -> (query positions, candidate positions, scores)
 Search = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -69,3 +70,10 @@ def best_of_rows(scores: np.ndarray, rows: np.ndarray, columns: np.ndarray, k: i
     ordered = rows[order]
     first = np.searchsorted(ordered, ordered, "left")
     return order[np.arange(len(order)) - first < k]
+
+
+def paired_products(left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Inner products of ``left[rows]`` with ``right[columns]``, row by row, a bounded number at a time."""
+    parts = [(left[rows[i:i + PAIRS_TOGETHER]] * right[columns[i:i + PAIRS_TOGETHER]]).sum(axis=1)
+             for i in range(0, len(rows), PAIRS_TOGETHER)]
+    return np.concatenate(parts) if parts else np.zeros(0, left.dtype)
