@@ -58,7 +58,7 @@ class WordIds:
         if new:
             if len(self.known) + 2 * len(new) > KEPT_WORDS // 2:
                 self.older, self.known, new = self.known, {}, set(words)
-            again = new.intersection(self.older)
+            again = {word for word in new if word in self.older}
             self.known.update(zip(again, map(self.older.__getitem__, again)))
             self._learn(new - again)
         return b"".join(map(self.known.__getitem__, words))
