@@ -11,7 +11,10 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +26,11 @@ WORD = re.compile(r" *[^ \n]+|\n| +")
 # Above 0, rarer pieces (longer ones, mostly) are drawn less often; 0 draws all segmentations alike.
 SHARPNESS = 0.7
 ROWS_TOGETHER = 128
+# Words of which a Python worker keeps the lattice, chosen over its first batches.
+COMMON_WORDS = 60_000
+LEARNING_BATCHES = 24
+# Edges (cumulative shares, starts, piece ids), and the end and size of every word among them.
+Lattice = tuple[tuple[np.ndarray, np.ndarray, np.ndarray], np.ndarray, np.ndarray]
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -72,11 +80,15 @@ class PieceSampler:
             found = [pieces.get(piece, (-1, 0.0)) for piece in begun]
             self.tables.append((hashes[order], np.array([f[0] for f in found])[order], np.array([f[1] for f in found])[order]))
         self.unknown = -sharpness * np.log(size) * 4
+        self.common: dict[str, int] = {}
+        self.common_lattice: Lattice | None = None
+        self.met: Counter = Counter()
+        self.batches = 0
 
     def _lattice(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Edges into every character end of the joined words: cumulative shares, starts and piece ids.
 
-        The shares of the edges into one end run from that end's number to the next. A character that no piece holds gets one edge with id -1, for its bytes.
+        Shares are in steps of 2^-32, with the end's number in the higher bits. A character that no piece holds gets one edge with id -1, for its bytes.
         """
         code = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
         sizes = np.fromiter(map(len, words), np.int64, len(words))
@@ -125,46 +137,78 @@ class PieceSampler:
         by_end = np.argsort(end, kind="stable")
         start, end, piece = start[by_end], end[by_end], piece[by_end]
         share = np.exp(value[by_end] - total[end])
-        offsets = np.searchsorted(end, np.arange(len(code) + 2))
-        running = np.cumsum(share)
-        before = np.concatenate([[0.0], running])[offsets[end]]
-        upper = end + np.minimum(running - before, 1.0)
-        last = offsets[1:][np.diff(offsets) > 0] - 1
-        upper[last] = end[last] + 1
-        return upper, start, piece
+        # Running sums within each end, in whole steps of 2^-32, so that they don't depend on the other words.
+        first = np.searchsorted(end, end)
+        rank = np.arange(len(end)) - first
+        running = share.copy()
+        for place_in_end in range(1, int(rank.max(initial=0)) + 1):
+            at = np.flatnonzero(rank == place_in_end)
+            running[at] += running[at - 1]
+        upper = np.minimum((running * 2.0 ** 32).astype(np.int64), 1 << 32)
+        upper[np.flatnonzero(np.concatenate([end[1:] != end[:-1], [True]]))] = 1 << 32
+        return (end << 32) + upper, start.astype(np.int32), piece.astype(np.int32)
+
+    def _draw(self, lattice: Lattice, words: np.ndarray, place: np.ndarray, seed: np.ndarray, chosen: np.ndarray) -> None:
+        """Sample all occurrences of ``words`` from end to start, writing piece ids to ``chosen`` at their places."""
+        (shares, starts, pieces), ends, sizes = lattice
+        # Occurrences of one word together: their lattices are then read from the cache.
+        order = np.argsort(words, kind="stable")
+        words = words[order]
+        at, size = ends[words], sizes[words]
+        stop = at - size
+        shift = place[order] - stop
+        seed = seed[order] - stop.astype(np.uint64) * BASE
+        while len(at):
+            draw = (_mix(seed + at.astype(np.uint64) * BASE) >> np.uint64(32)).astype(np.int64)
+            edge = np.searchsorted(shares, (at << 32) + draw, "right")
+            at = starts[edge].astype(np.int64)
+            chosen[at + shift] = pieces[edge] + 2
+            go = np.flatnonzero(at > stop)
+            at, stop, shift, seed = at[go], stop[go], shift[go], seed[go]
+
+    def _words(self, words: list[str]) -> Lattice:
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        return self._lattice(words), np.cumsum(sizes), sizes
+
+    def _learn_common(self, words: set[str]) -> None:
+        """Over the first batches, note words met more than once; then keep their lattice for good."""
+        self.met.update(words)
+        self.batches += 1
+        if self.batches == LEARNING_BATCHES:
+            common = [word for word, n in self.met.most_common(COMMON_WORDS) if n > 1 and len(word) < 64]
+            self.common = {word: i for i, word in enumerate(common)}
+            self.common_lattice = self._words(common) if common else None
+            self.met.clear()
 
     def sample(self, texts: list[str], keys: np.ndarray) -> list[np.ndarray]:
         """Piece ids of every text, drawn with the random numbers of its key (unsigned 64 bits)."""
         lists = [WORD.findall(text) for text in texts]
-        number: dict[str, int] = {}
-        occurrences = np.array([number.setdefault(word, len(number)) for words in lists for word in words], np.int64)
+        words = [word for found in lists for word in found]
         lengths = np.fromiter(map(len, texts), np.int64, len(texts))
-        chosen = np.zeros(int(lengths.sum()), np.int64)
-        if len(occurrences):
-            shares, starts, pieces = self._lattice(list(number))
-            sizes = np.fromiter(map(len, number), np.int64, len(number))
-            ends = np.cumsum(sizes)
-            # Where each occurrence lies among all texts' characters, less where its word lies in the lattice.
-            shift = np.cumsum(sizes[occurrences]) - ends[occurrences]
-            row = np.repeat(np.arange(len(texts)), [len(words) for words in lists])
-            seed = _mix(keys)[row] + (shift - (np.cumsum(lengths) - lengths)[row]).astype(np.uint64) * BASE
-            # Occurrences of one word together: their lattices are then read from the cache.
-            order = np.argsort(occurrences, kind="stable")
-            at, shift, seed = ends[occurrences[order]], shift[order], seed[order]
-            stop = at - sizes[occurrences[order]]
-            while len(at):
-                draw = (_mix(seed + at.astype(np.uint64) * BASE) >> np.uint64(32)) * 2.0 ** -32
-                edge = np.searchsorted(shares, at + draw, "right")
-                at = starts[edge]
-                chosen[at + shift] = pieces[edge] + 2
-                go = np.flatnonzero(at > stop)
-                at, stop, shift, seed = at[go], stop[go], shift[go], seed[go]
+        first = np.cumsum(lengths) - lengths
+        chosen = np.zeros(int(lengths.sum()), np.int32)
+        if words:
+            sizes = np.fromiter(map(len, words), np.int64, len(words))
+            place = np.cumsum(sizes) - sizes
+            row = np.repeat(np.arange(len(texts)), [len(found) for found in lists])
+            seed = _mix(keys)[row] + (place - first[row]).astype(np.uint64) * BASE
+            known = np.fromiter(map(self.common.get, words, repeat(-1)), np.int64, len(words))
+            rare, common = np.flatnonzero(known < 0), np.flatnonzero(known >= 0)
+            if len(common):
+                self._draw(self.common_lattice, known[common], place[common], seed[common], chosen)
+            if len(rare):
+                number: dict[str, int] = {}
+                for i in rare.tolist():
+                    known[i] = number.setdefault(words[i], len(number))
+                self._draw(self._words(list(number)), known[rare], place[rare], seed[rare], chosen)
+                if self.batches < LEARNING_BATCHES:
+                    self._learn_common(set(number))
         result = []
-        for text, low, size in zip(texts, np.cumsum(lengths) - lengths, lengths):
+        for text, low, size in zip(texts, first, lengths):
             marks = chosen[low:low + size]
             used = np.flatnonzero(marks)
             ids = marks[used] - 2
-            if (ids < 0).any():
+            if len(ids) and ids.min() < 0:
                 raw = [self.bytes[list(text[i].encode("utf-8", "surrogatepass"))] if p < 0 else [p]
                        for i, p in zip(used.tolist(), ids.tolist())]
                 ids = np.concatenate(raw)
@@ -176,6 +220,12 @@ class PieceSampler:
         return b"".join(map(self.text.__getitem__, ids.tolist())).decode("utf-8", "surrogatepass")
 
 
+@lru_cache(maxsize=1)
+def _sampler(path: str) -> PieceSampler:
+    """One sampler per Python worker, which keeps its common words from task to task."""
+    return PieceSampler(path)
+
+
 def sample_pieces(docs: DataFrame, model_path: str, with_ids: bool = True) -> DataFrame:
     """A sampled segmentation of every document, and whether decoding it gives back the text.
 
@@ -187,7 +237,7 @@ def sample_pieces(docs: DataFrame, model_path: str, with_ids: bool = True) -> Da
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sampler = PieceSampler(model_path)
+        sampler = _sampler(model_path)
         for batch in batches:
             for start in range(0, len(batch), ROWS_TOGETHER):
                 part = batch.slice(start, ROWS_TOGETHER)
