@@ -3,7 +3,7 @@
 A vector's direction from the centre is rotated at random and each coordinate
 reduced to its sign. From the packed signs and two numbers per vector, the inner
 product with any query can be estimated, with a known error. Candidates whose
-upper bound reaches the best lower bounds are compared with their full vectors.
+upper bound reaches the best true products so far are compared with their full vectors.
 """
 
 from __future__ import annotations
@@ -52,10 +52,18 @@ def search_block(queries: np.ndarray, candidates: np.ndarray, own: np.ndarray, i
         estimate = (turned[block] @ signs.T) * (norms / fit) + base[block][:, None]
         spread = lengths[block][:, None] * error
         other = own[block][:, None] != ids[None, :]
-        lower = np.where(other, estimate - spread, -np.inf)
-        last = min(k, len(ids)) - 1
-        least = -np.partition(-lower, last, axis=1)[:, last]
-        rows, columns = np.nonzero((estimate + spread >= least[:, None]) & other)
+        # The true products of the most promising candidates set what others must be able to reach.
+        estimate[~other] = -np.inf
+        first = min(len(ids), 4 * k)
+        promising = np.argpartition(-estimate, first - 1, axis=1)[:, :first]
+        reached = np.einsum("qd,qcd->qc", queries[block], candidates[promising])
+        reached[~np.take_along_axis(other, promising, 1)] = -np.inf
+        last = min(k, first) - 1
+        least = -np.partition(-reached, last, axis=1)[:, last]
+        least -= 1e-9 * np.abs(np.where(np.isinf(least), 0, least))
+        upper = estimate + spread
+        np.put_along_axis(upper, promising, np.inf, axis=1)
+        rows, columns = np.nonzero((upper >= least[:, None]) & other)
         scores = paired_products(queries[block], candidates, rows, columns)
         best = best_of_rows(scores, rows, columns, k)
         found.append((rows[best] + start, columns[best], scores[best]))

@@ -18,6 +18,8 @@ from kestrel.llm.vector_blocks import best_of_rows, nearest, paired_products
 RESOLUTIONS = (4, 16)
 SCALE = 64
 QUERIES_TOGETHER = 128
+# Share of surviving pairs from which multiplying whole matrices is quicker than pair by pair.
+MANY = 0.01
 # Scaled components are kept within this bound, so that sums of products stay exact.
 LARGEST = 2 ** 26
 
@@ -61,7 +63,12 @@ def search_block(queries: np.ndarray, candidates: np.ndarray, own: np.ndarray, i
         for left, right in levels[1:]:
             keep = (left[block] @ right.T)[rows, columns] >= least[rows] - slack
             rows, columns = rows[keep], columns[keep]
-        scores = paired_products(asked[block], offered, rows, columns).astype(np.int64)
+        if len(rows) > MANY * bound.size and exact is np.float64:
+            scores = (asked[block] @ offered.T)[rows, columns].astype(np.int64)
+        else:
+            scores = paired_products(asked[block], offered, rows, columns).astype(np.int64)
+        able = scores >= least[rows]
+        rows, columns, scores = rows[able], columns[able], scores[able]
         best = best_of_rows(scores, rows, columns, k)
         found.append((rows[best] + start, columns[best], scores[best]))
     return tuple(np.concatenate(part) for part in zip(*found))
