@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,17 @@ def _context(spark: SparkSession):
         return None
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers import this package from where the driver process found it.
+
+    Workers do not see changes that the driver process made to its import path.
+    On a cluster the package must be installed, or shipped, on every node.
+    """
+    context = _context(spark)
+    if context is not None:
+        context.environment.setdefault("PYTHONPATH", os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that the driver and all executors share for tables written between steps.
 
