@@ -6,9 +6,12 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.session import share_package
+
 
 def read_corpus(spark: SparkSession, root: str, table: str) -> DataFrame:
     """One corpus table (``documents``, ``labels``, ``embeddings``, ...) below ``root``."""
+    share_package(spark)
     return spark.read.parquet(f"{root.rstrip('/')}/{table}.parquet")
 
 
