@@ -79,16 +79,20 @@ def scan_inventory(tree_files: DataFrame, manifest_docs: DataFrame,
     return with_manifests(components, manifest_docs, config)
 
 
+def repository_column(config: CatalogConfig) -> Column:
+    """Name of the repository that holds a row's ``distribution``."""
+    return F.when(F.col("distribution") == "core", F.lit(config.repository_base)).otherwise(
+        F.concat(F.lit(config.repository_base + "-"), F.col("distribution")))
+
+
 def with_manifests(components: DataFrame, manifest_docs: DataFrame,
                    config: CatalogConfig = DEFAULT_CONFIG) -> DataFrame:
     """``current_components`` rows paired with their decoded manifests: the inventory."""
     with_manifest = attach_metadata(components.drop("version_key"), manifest_docs).withColumn(
         "version_key", parse_version(F.col("version")).getField("key"))
-    repository = F.when(F.col("distribution") == "core", F.lit(config.repository_base)).otherwise(
-        F.concat(F.lit(config.repository_base + "-"), F.col("distribution")))
     return with_manifest.select(
         "distribution", "version", "is_snapshot", "version_key", "scan_id",
-        repository.alias("repository"),
+        repository_column(config).alias("repository"),
         "component_type", "subtype", "name", "directory",
         "manifest_id", "has_metadata", "reason", "metadata", "manifest_json",
     )

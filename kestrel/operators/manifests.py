@@ -1,7 +1,7 @@
 """Decoding and normalizing component manifests.
 
 Spark has no YAML reader, so decoding is the one Python step of ingestion: a
-``mapInPandas`` that runs PyYAML's safe loader over Arrow batches and returns
+``mapInArrow`` that runs PyYAML's safe loader over Arrow batches and returns
 JSON text plus a failure reason. Everything after it is built-in Spark:
 ``from_json`` into the explicit schema of ``kestrel.schema`` and
 ``sort_array``/``transform_values`` for the normalization rules. A manifest that
@@ -16,7 +16,7 @@ import json
 import sys
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -163,14 +163,10 @@ def _typed_view(doc: dict) -> dict:
         for name, metric in (kept["metrics"] or {}).items():
             if isinstance(metric, dict):
                 metric = dict(metric)
-                for shape in ("sum", "gauge"):
+                for shape in ("sum", "gauge", "histogram"):
                     # A present key of another shape still names the instrument.
                     if shape in metric and not isinstance(metric[shape], dict):
                         metric[shape] = {}
-                if "histogram" in metric:
-                    # Kept as JSON text, so a present key is never null.
-                    metric["histogram"] = json.dumps(
-                        metric["histogram"], ensure_ascii=False, default=_json_default)
                 if "stability" in metric and not isinstance(metric["stability"], str):
                     metric["stability"] = json.dumps(
                         metric["stability"], ensure_ascii=False, default=_json_default)
@@ -191,20 +187,21 @@ def decode_manifest(text: str | None) -> tuple[str | None, str | None, str | Non
     if text is None:
         return "null", "content is null", None, None
     text = text.replace("\r\n", "\n")
+    if _is_blank(text):
+        # Tested before loading: tabs alone are no valid YAML.
+        return "blank", "manifest is empty", None, None
     try:
         doc = yaml.load(text, Loader=getattr(yaml, "CSafeLoader", yaml.SafeLoader))
     except yaml.YAMLError as exc:
-        return "malformed", f"invalid YAML: {exc}".splitlines()[0], None, None
+        return "malformed", f"invalid YAML: {exc}", None, None
     except Exception as exc:  # a loader failure is a bad manifest, not a failed task
-        return "malformed", f"{type(exc).__name__}: {exc}".splitlines()[0], None, None
+        return "malformed", f"{type(exc).__name__}: {exc}", None, None
     try:
         plain = _plain(doc)
         full = None if doc is None else json.dumps(plain, ensure_ascii=False, default=_json_default)
     except Exception as exc:
         return "other", f"{type(exc).__name__}: {exc}", None, None
     try:
-        if doc is None and _is_blank(text):
-            raise _Unusable("blank", "manifest is empty")
         if not isinstance(doc, dict):
             raise _Unusable("not_mapping", "manifest is not a mapping")
         if not any(k in doc for k in KEPT_MANIFEST_KEYS):
@@ -219,13 +216,15 @@ def decode_manifest(text: str | None) -> tuple[str | None, str | None, str | Non
 
 
 def _decoder(keep: tuple[str, ...]):
-    """A ``mapInPandas`` function decoding ``content`` and carrying the ``keep`` columns through."""
+    """A ``mapInArrow`` function decoding ``content`` and passing the ``keep`` columns on untouched."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            decoded = [decode_manifest(text) for text in batch["content"]]
-            out = pd.DataFrame(decoded, columns=["reason", "parse_error", "kept_json", "manifest_json"])
-            yield pd.concat([batch[list(keep)].reset_index(drop=True), out], axis=1)
+            decoded = [decode_manifest(text) for text in batch.column("content").to_pylist()]
+            fields = [pa.array([row[i] for row in decoded], pa.string()) for i in range(4)]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(name) for name in keep), *fields],
+                names=[*keep, "reason", "parse_error", "kept_json", "manifest_json"])
 
     return run
 
@@ -277,7 +276,7 @@ def decode_manifests(manifests: DataFrame, keep: tuple[str, ...] = ("manifest_id
     """
     source = manifests.select(*keep, "content")
     schema = StructType([source.schema[c] for c in keep] + list(_DECODED_FIELDS.fields))
-    decoded = python_ready(source, *keep).mapInPandas(_decoder(tuple(keep)), schema)
+    decoded = python_ready(source, *keep).mapInArrow(_decoder(tuple(keep)), schema)
     return decoded.select(
         *keep,
         F.col("reason").isNull().alias("has_metadata"),
@@ -314,14 +313,12 @@ def normalize_status(decoded: DataFrame) -> DataFrame:
 
 def normalize_attributes(decoded: DataFrame) -> DataFrame:
     """One row per attribute and resource attribute of every usable manifest."""
-    usable = decoded.where(F.col("has_metadata"))
-    rows = []
-    for kind, field in (("attribute", "attributes"), ("resource_attribute", "resource_attributes")):
-        rows.append(
-            usable.select("manifest_id", F.lit(kind).alias("kind"),
-                          F.explode(F.col(f"metadata.{field}")).alias("attribute", "a"))
-        )
-    both = rows[0].unionByName(rows[1])
+    def entries(kind: str, field: str) -> Column:
+        listed = F.transform(F.map_entries(F.col(f"metadata.{field}")), lambda e: F.struct(
+            F.lit(kind).alias("kind"), e["key"].alias("attribute"), e["value"].alias("a")))
+        return F.coalesce(listed, F.array())
+    both = decoded.where(F.col("has_metadata")).select("manifest_id", F.inline(F.concat(
+        entries("attribute", "attributes"), entries("resource_attribute", "resource_attributes"))))
     return both.select(
         "manifest_id", "kind", "attribute",
         F.col("a.description").alias("description"),
@@ -331,28 +328,27 @@ def normalize_attributes(decoded: DataFrame) -> DataFrame:
     )
 
 
-def normalize_metrics(decoded: DataFrame) -> DataFrame:
-    """One row per metric of every usable manifest, with its instrument shape."""
-    m = F.col("m")
+def metric_fields(m: Column) -> Column:
+    """The reported fields of one metric, with its instrument shape taken from the block that names it."""
     instrument = (
         F.when(m.getField("sum").isNotNull(), F.lit("sum"))
         .when(m.getField("gauge").isNotNull(), F.lit("gauge"))
         .when(m.getField("histogram").isNotNull(), F.lit("histogram"))
     )
-    shape = F.coalesce(m.getField("sum"), m.getField("gauge"))
+    shape = F.coalesce(m.getField("sum"), m.getField("gauge"), m.getField("histogram"))
+    return F.struct(
+        *(m.getField(name).alias(name) for name in ("description", "unit", "enabled")),
+        instrument.alias("instrument"),
+        *(shape.getField(name).alias(name) for name in ("value_type", "monotonic", "aggregation_temporality")),
+        *(m.getField(name).alias(name) for name in ("attributes", "stability")),
+    )
+
+
+def normalize_metrics(decoded: DataFrame) -> DataFrame:
+    """One row per metric of every usable manifest, with its instrument shape."""
     return (
         decoded.where(F.col("has_metadata"))
         .select("manifest_id", F.explode("metadata.metrics").alias("metric", "m"))
-        .select(
-            "manifest_id", "metric",
-            m.getField("description").alias("description"),
-            m.getField("unit").alias("unit"),
-            m.getField("enabled").alias("enabled"),
-            instrument.alias("instrument"),
-            shape.getField("value_type").alias("value_type"),
-            shape.getField("monotonic").alias("monotonic"),
-            shape.getField("aggregation_temporality").alias("aggregation_temporality"),
-            m.getField("attributes").alias("attributes"),
-            m.getField("stability").alias("stability"),
-        )
+        .select("manifest_id", "metric", metric_fields(F.col("m")).alias("f"))
+        .select("manifest_id", "metric", "f.*")
     )

@@ -31,7 +31,9 @@ MERGE_KEY = ["target_version", "component_type", "name"]
 def inventory_sides(inventory: DataFrame, resolutions: DataFrame) -> DataFrame:
     """Inventory rows of each target's resolved versions, experimental names dropped.
 
-    Targets where a tree resolves to no stored release give no rows.
+    Targets where a tree resolves to no stored release give no rows. Of the
+    metadata only the status goes on: no merged report reads attributes or
+    metrics, and a version's rows are repeated for every target it serves.
     """
     complete = (
         resolutions.groupBy("target_version")
@@ -41,7 +43,10 @@ def inventory_sides(inventory: DataFrame, resolutions: DataFrame) -> DataFrame:
     )
     chosen = resolutions.join(complete, "target_version", "left_semi").select(
         "target_version", "distribution", F.col("resolved_version").alias("version"))
-    return drop_experimental(inventory).join(chosen, ["distribution", "version"])
+    slim = drop_experimental(inventory).select(
+        "distribution", "version", "component_type", "subtype", "name", "directory",
+        F.when(F.col("metadata").isNotNull(), F.struct(F.col("metadata.status").alias("status"))).alias("metadata"))
+    return slim.join(chosen, ["distribution", "version"])
 
 
 def merge_sides(sides: DataFrame) -> DataFrame:

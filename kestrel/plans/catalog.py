@@ -19,11 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.config import DEFAULT_CONFIG, CatalogConfig
+from kestrel.functions.versions import parse_version
 from kestrel.operators import inventory as inv
 from kestrel.operators import merge as mrg
 from kestrel.operators import scans
 from kestrel.operators import versions as ver
 from kestrel.session import cut_lineage
+from kestrel.sources.store import CatalogStore
 from kestrel.sources.tables import Sources
 
 
@@ -31,11 +33,12 @@ class Catalog:
     """Derived frames of one input folder."""
 
     def __init__(self, spark: SparkSession, root: str, config: CatalogConfig = DEFAULT_CONFIG,
-                 materialize: bool = False):
+                 materialize: bool = False, store_root: str | None = None):
         self.spark = spark
         self.sources = Sources(spark, root)
         self.config = config
         self.materialize = materialize
+        self.store = CatalogStore(spark, store_root) if store_root else None
         self._resolutions: dict[int, DataFrame] = {}
 
     def keep(self, df: DataFrame) -> DataFrame:
@@ -59,7 +62,14 @@ class Catalog:
 
     @cached_property
     def stored(self) -> DataFrame:
-        """Stored versions: ``distribution, version, is_snapshot, version_key``."""
+        """Stored versions: ``distribution, version, is_snapshot, version_key``.
+
+        With a store these are its versions; without one, every listed version counts as stored.
+        """
+        if self.store:
+            return self.keep(self.store.versions().select(
+                "distribution", "version", "is_snapshot",
+                parse_version(F.col("version")).getField("key").alias("version_key"), "scan_id"))
         return self.scans.select("distribution", "version", "is_snapshot", "version_key", "scan_id")
 
     def _components_of(self, chosen_scans: DataFrame) -> DataFrame:
@@ -116,6 +126,8 @@ class Catalog:
         history.
         """
         wanted = versions.select("distribution", "version").distinct()
+        if self.store:
+            return self.store.inventory().join(wanted, ["distribution", "version"], "left_semi")
         chosen = self.scan_table.join(wanted, ["distribution", "version"], "left_semi")
         return inv.with_manifests(self._components_of(chosen), self._manifests_of(chosen), self.config)
 

@@ -26,7 +26,8 @@ from kestrel.operators import scans as scn
 from kestrel.operators import spelling as spl
 from kestrel.operators import versions as ver
 from kestrel.plans.catalog import Catalog
-from kestrel.session import work_folder
+from kestrel.schema import METADATA_DDL
+from kestrel.session import cut_lineage, work_folder
 from kestrel.sources import yaml_inventory as yml
 from kestrel.sources.store import CatalogStore
 from kestrel.sources.tables import read_table
@@ -252,9 +253,10 @@ def stability_matrix(spark: SparkSession, root: str, config: CatalogConfig = DEF
 
 
 def history_stability_matrix(spark: SparkSession, root: str,
-                             config: CatalogConfig = DEFAULT_CONFIG) -> DataFrame:
+                             config: CatalogConfig = DEFAULT_CONFIG,
+                             store_root: str | None = None) -> DataFrame:
     """The stability matrix with every stored contrib release as a target, in one job."""
-    catalog = Catalog(spark, root, config, materialize=True)
+    catalog = Catalog(spark, root, config, materialize=True, store_root=store_root)
     return ren.stability_matrix(catalog.merged(catalog.release_targets()), config).select(*MATRIX_COLUMNS)
 
 
@@ -269,9 +271,10 @@ def _rendered(catalog: Catalog, targets: DataFrame) -> DataFrame:
     return ren.render_tables(ren.stability_matrix(merged, catalog.config), complete, catalog.config)
 
 
-def render_tables(spark: SparkSession, root: str, config: CatalogConfig = DEFAULT_CONFIG) -> DataFrame:
+def render_tables(spark: SparkSession, root: str, config: CatalogConfig = DEFAULT_CONFIG,
+                  store_root: str | None = None) -> DataFrame:
     """Every Markdown table section of every publish target's merged catalog."""
-    catalog = Catalog(spark, root, config, materialize=True)
+    catalog = Catalog(spark, root, config, materialize=True, store_root=store_root)
     return _rendered(catalog, _publish_targets(catalog))
 
 
@@ -290,9 +293,10 @@ def _release_sides(catalog: Catalog) -> DataFrame:
     return catalog.keep(dif.paired_sides(catalog.merged(catalog.release_targets()), pairs))
 
 
-def release_changelog(spark: SparkSession, root: str) -> DataFrame:
+def release_changelog(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """All changes between each stored contrib release and the one before it."""
-    return dif.diff_sides(_release_sides(Catalog(spark, root, materialize=True))).select(*CHANGE_COLUMNS)
+    catalog = Catalog(spark, root, materialize=True, store_root=store_root)
+    return dif.diff_sides(_release_sides(catalog)).select(*CHANGE_COLUMNS)
 
 
 def added_components(spark: SparkSession, root: str) -> DataFrame:
@@ -315,9 +319,9 @@ def distribution_changes(spark: SparkSession, root: str) -> DataFrame:
     return dif.distribution_changes(_release_sides(Catalog(spark, root, materialize=True)))
 
 
-def changelog_markdown(spark: SparkSession, root: str) -> DataFrame:
+def changelog_markdown(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """One Markdown change summary per consecutive contrib release pair."""
-    catalog = Catalog(spark, root, materialize=True)
+    catalog = Catalog(spark, root, materialize=True, store_root=store_root)
     pairs = catalog.release_pairs()
     changes = dif.diff_sides(_release_sides(catalog))
     return ren.changelog_markdown(changes, pairs)
@@ -349,6 +353,8 @@ def diff_inventories(spark: SparkSession, root: str, old_version: str | None = N
         parsed_old, parsed_new = parse_version(F.col("old")), parse_version(F.col("new"))
         pairs = labels.select(parsed_old.getField("label").alias("old_version"),
                               parsed_new.getField("label").alias("new_version"))
+        if any(label is None for label in pairs.first()):
+            raise ValueError(f"not versions: {old_version!r}, {new_version!r}")
     targets = _labelled_targets(
         pairs.select(F.explode(F.array("old_version", "new_version")).alias("label")).distinct())
     changes = dif.diff_inventories(catalog.merged(targets), pairs)
@@ -392,37 +398,39 @@ def route_sections(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _patched_pages(catalog: Catalog) -> tuple[DataFrame, DataFrame]:
-    routed = _routed(catalog)
+    routed = catalog.keep(_routed(catalog))
     requested_at = catalog.sources.run_requests.select("request_id", "requested_at")
     updates = pg.section_updates(routed, requested_at)
     pages = pg.read_pages(catalog.sources.doc_pages)
     return routed, pg.rewrite_pages(pages, updates, catalog.config)
 
 
-def rewrite_pages(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+def rewrite_pages(spark: SparkSession, root: str, output_root: str | None = None,
+                  config: CatalogConfig = DEFAULT_CONFIG, store_root: str | None = None) -> DataFrame:
     """Patch every page of the publish requests and write the changed ones to ``output_root``.
 
     ``output_root`` must not exist; by default a new folder below the
     checkpoint root is used. Returns the written pages.
     """
-    catalog = Catalog(spark, root, materialize=True)
+    catalog = Catalog(spark, root, config, materialize=True, store_root=store_root)
     _, changed = _patched_pages(catalog)
     target = output_root or work_folder(spark, "pages")
     pg.write_pages(changed, target)
-    return spark.read.parquet(target).select("docs_root", "path", "content")
+    return pg.read_written(spark, target)
 
 
-def publish_component_docs(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+def publish_component_docs(spark: SparkSession, root: str, output_root: str | None = None,
+                           config: CatalogConfig = DEFAULT_CONFIG, store_root: str | None = None) -> DataFrame:
     """The publishing job: resolve, merge, render, route and patch, then write changed pages.
 
     Returns one row per publish request and table: its target, page, marker,
     routing status and whether the page was written.
     """
-    catalog = Catalog(spark, root, materialize=True)
+    catalog = Catalog(spark, root, config, materialize=True, store_root=store_root)
     routed, changed = _patched_pages(catalog)
     target = output_root or work_folder(spark, "pages")
     pg.write_pages(changed, target)
-    written = spark.read.parquet(target).select("docs_root", "path", F.lit(True).alias("written"))
+    written = pg.read_written(spark, target).select("docs_root", "path", F.lit(True).alias("written"))
     return routed.join(written, ["docs_root", "path"], "left").select(
         "request_id", "docs_root", "target_version", "table_key", "path", "marker_id", "status",
         (F.col("status") == "updated").alias("applied"),
@@ -470,7 +478,7 @@ def update_spelling_ignores(spark: SparkSession, root: str, output_root: str | N
     checkpoint root); the result has one row per page with findings.
     """
     catalog = Catalog(spark, root)
-    updates = _spelling_updates(catalog)
+    updates = cut_lineage(_spelling_updates(catalog))
     target = output_root or work_folder(spark, "spelling-pages")
     spl.write_rewritten(updates, target)
     return updates.select("docs_root", "path", "updated", "missing", "words_added", "content")
@@ -526,6 +534,17 @@ def stability_timeline(spark: SparkSession, root: str) -> DataFrame:
     return hist.stability_timeline(Catalog(spark, root).inventory)
 
 
+def maintainer_load(spark: SparkSession, root: str) -> DataFrame:
+    """Per release and code owner, the components they maintain, alone or not."""
+    return hist.maintainer_load(Catalog(spark, root).inventory)
+
+
+def metric_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Metrics that components gained, lost or redefined from one release to the next."""
+    catalog = Catalog(spark, root, materialize=True)
+    return hist.metric_changes(catalog.inventory, ver.release_pairs(catalog.stored))
+
+
 # ---------------------------------------------------------------------------
 # Refresh jobs over a stored catalog
 # ---------------------------------------------------------------------------
@@ -538,29 +557,56 @@ def ingest_latest_release(spark: SparkSession, root: str, store_root: str | None
     """Store each tree's newest tagged release unless it is stored already."""
     catalog = Catalog(spark, root, materialize=True)
     store = _new_store(spark, store_root)
-    return ref.ingest_latest_release(store, catalog.sources.repo_tags, catalog.scans, catalog.inventory)
+    return ref.ingest_latest_release(store, catalog.sources.repo_tags, catalog.scans, catalog.inventory_of)
 
 
 def nightly_refresh(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """The nightly run: newest release per tree, then one fresh snapshot per tree."""
     catalog = Catalog(spark, root, materialize=True)
     store = _new_store(spark, store_root)
-    return ref.nightly_refresh(store, catalog.sources.repo_tags, catalog.scans, catalog.inventory)
+    return ref.nightly_refresh(store, catalog.sources.repo_tags, catalog.scans, catalog.inventory_of)
 
 
 def scan_requested_versions(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Serve the specific-version scan requests in order."""
     catalog = Catalog(spark, root, materialize=True)
     store = _new_store(spark, store_root)
-    return ref.scan_requested_versions(store, catalog.sources.run_requests, catalog.scans, catalog.inventory)
+    return ref.scan_requested_versions(store, catalog.sources.run_requests, catalog.scans, catalog.inventory_of)
 
 
 def replace_snapshots(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Store every listed version, then keep only the newest snapshot of each tree."""
     catalog = Catalog(spark, root, materialize=True)
     store = _new_store(spark, store_root)
-    ref.backfill(store, catalog.scans, catalog.inventory)
-    return ref.replace_snapshots(store, catalog.scans, catalog.inventory)
+    ref.backfill(store, catalog.scans, catalog.inventory_of)
+    return ref.replace_snapshots(store, catalog.scans, catalog.inventory_of)
+
+
+def remove_snapshots(spark: SparkSession, root: str, distribution: str | None = None,
+                     store_root: str | None = None) -> DataFrame:
+    """Drop all stored snapshots of one tree (or every tree), from ``store_root`` or a new store of all listed versions."""
+    if store_root:
+        return ref.remove_snapshots(CatalogStore(spark, store_root), distribution)
+    catalog = Catalog(spark, root, materialize=True)
+    store = _new_store(spark, None)
+    ref.backfill(store, catalog.scans, catalog.components.select(
+        *INVENTORY_COLUMNS, "directory", F.lit(None).cast("boolean").alias("has_metadata"),
+        F.lit(None).cast(METADATA_DDL).alias("metadata"), F.lit(None).cast("string").alias("manifest_json"), "scan_id"))
+    return ref.remove_snapshots(store, distribution)
+
+
+def backfill_catalog(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Store every listed version not stored yet; all stored versions with their component counts.
+
+    Changelog, matrix and publish jobs read such a store when given its ``store_root``.
+    """
+    catalog = Catalog(spark, root, materialize=True)
+    store = _new_store(spark, store_root)
+    ref.backfill(store, catalog.scans, catalog.inventory_of)
+    usable = store.inventory().groupBy("distribution", "version").agg(F.count_if("has_metadata").alias("with_metadata"))
+    return store.versions().join(usable, ["distribution", "version"], "left").select(
+        "distribution", "version", inv.repository_column(catalog.config).alias("repository"),
+        "is_snapshot", "scan_id", "components", F.coalesce("with_metadata", F.lit(0)).cast("bigint").alias("with_metadata"))
 
 
 # ---------------------------------------------------------------------------

@@ -18,7 +18,7 @@ ATTRIBUTE_DDL = (
 
 METRIC_DDL = (
     "struct<description: string, unit: string, enabled: boolean,"
-    f" sum: {INSTRUMENT_DDL}, gauge: {INSTRUMENT_DDL}, histogram: string,"
+    f" sum: {INSTRUMENT_DDL}, gauge: {INSTRUMENT_DDL}, histogram: {INSTRUMENT_DDL},"
     " attributes: array<string>, stability: string>"
 )
 

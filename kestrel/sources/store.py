@@ -18,12 +18,14 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.schema import METADATA_DDL
+from kestrel.session import cut_lineage
 
 COMPONENT_COLUMNS = [
     "distribution", "version", "component_type", "subtype", "name", "directory",
@@ -56,10 +58,16 @@ class CatalogStore:
         return f"{self.root}/log"
 
     def log(self) -> DataFrame:
+        return self._read(self.log_path, LOG_SCHEMA)
+
+    def _read(self, path: str, schema: str) -> DataFrame:
+        """The table at ``path``, empty if nothing was written there yet; any other fault is raised."""
         try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], LOG_SCHEMA)
+            return self.spark.read.schema(schema).parquet(path)
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)
 
     def versions(self) -> DataFrame:
         """Stored versions with the commit holding their rows."""
@@ -72,10 +80,7 @@ class CatalogStore:
 
     def inventory(self) -> DataFrame:
         """Component rows of every stored version."""
-        try:
-            rows = self.spark.read.schema(COMPONENTS_SCHEMA).parquet(self.components_path)
-        except AnalysisException:
-            rows = self.spark.createDataFrame([], COMPONENTS_SCHEMA)
+        rows = self._read(self.components_path, COMPONENTS_SCHEMA)
         keys = self.versions().select("distribution", "version", "commit")
         return rows.join(keys, ["distribution", "version", "commit"], "left_semi")
 
@@ -83,14 +88,20 @@ class CatalogStore:
     def new_commit() -> str:
         return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
-    def store(self, inventory: DataFrame, versions: DataFrame, commit: str | None = None) -> str:
+    def store(self, inventory: DataFrame | Callable[[DataFrame], DataFrame], versions: DataFrame,
+              commit: str | None = None) -> str:
         """Store ``versions`` (``distribution, version, is_snapshot, scan_id``) with their rows.
 
-        ``inventory`` holds the component rows; versions without rows are
-        stored as empty. The rows are written first, then the log rows.
+        ``inventory`` holds the component rows, or is a function that makes
+        those of given ``distribution, version`` pairs, so that no others are
+        computed. Versions without rows are stored as empty. The rows are
+        written first, then the log rows.
         """
         commit = commit or self.new_commit()
+        versions = cut_lineage(versions)
         keys = versions.select("distribution", "version")
+        if callable(inventory):
+            inventory = inventory(keys)
         rows = inventory.join(keys, ["distribution", "version"], "left_semi").select(*COMPONENT_COLUMNS)
         rows.withColumn("commit", F.lit(commit)).write.mode("append").partitionBy("commit").parquet(
             self.components_path)

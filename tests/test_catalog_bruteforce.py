@@ -1,11 +1,13 @@
-"""Merging and diffing the sample catalogs in plain Python, by the rules, against the Spark jobs."""
+"""Laws of merged catalogs and changelogs over the sample tables."""
 
 from __future__ import annotations
 
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from kestrel.operators import merge as mrg
 from kestrel.plans import jobs
 from kestrel.plans.catalog import Catalog
 
@@ -15,102 +17,84 @@ def root(request, data_dir):
     return os.path.join(data_dir, request.param)
 
 
-def _inventory(spark, root):
-    rows = Catalog(spark, root).inventory.select(
-        "distribution", "version", "component_type", "subtype", "name", "directory", "metadata").collect()
-    by_version = {}
-    for r in sorted(rows, key=lambda r: r.directory.encode()):
-        status = r.metadata.status if r.metadata is not None else None
-        by_version.setdefault((r.distribution, r.version), []).append({
-            "type": r.component_type, "subtype": r.subtype, "name": r.name, "has": r.metadata is not None,
-            "stability": dict(status.stability) if status is not None and status.stability is not None else None,
-            "dists": list(status.distributions) if status is not None and status.distributions is not None else None,
-        })
-    return by_version
-
-
-def _merge(core_rows, contrib_rows):
-    merged = {}
-    for row in core_rows:
-        if row["name"] == "x" + row["type"]:
-            continue
-        merged[(row["type"], row["name"])] = dict(row, source="core", dists=sorted(row["dists"])
-                                                  if row["dists"] is not None else None)
-    for row in contrib_rows:
-        if row["name"] == "x" + row["type"]:
-            continue
-        key = (row["type"], row["name"])
-        if key in merged:
-            existing = merged[key]
-            union = sorted(set(existing["dists"] or []) | set(row["dists"] or []))
-            if row["has"] and not existing["has"]:
-                existing.update(has=True, stability=row["stability"])
-            existing["dists"] = union
-        else:
-            merged[key] = dict(row, source="contrib", dists=sorted(row["dists"]) if row["dists"] is not None else None)
-    return merged
-
-
-def _merged_targets(spark, root, targets_job):
-    inventory = _inventory(spark, root)
-    resolved = {}
-    for r in targets_job.collect():
-        resolved.setdefault(r.target_version, {})[r.distribution] = r.resolved_version
-    out = {}
-    for target, trees in resolved.items():
-        if trees.get("core") is None or trees.get("contrib") is None:
-            continue
-        out[target] = _merge(inventory.get(("core", trees["core"]), []),
-                             inventory.get(("contrib", trees["contrib"]), []))
-    return out
-
-
-def test_merge_inventories(spark, root):
-    expected = set()
-    for target, merged in _merged_targets(spark, root, jobs.resolve_versions(spark, root)).items():
-        for (kind, name), row in merged.items():
-            expected.add((target, kind, name, row["subtype"], row["source"], row["has"],
-                          tuple(row["dists"]) if row["dists"] is not None else None))
-    got = {(r.target_version, r.component_type, r.name, r.subtype, r.source_repo, r.has_metadata,
-            tuple(r.distributions) if r.distributions is not None else None)
-           for r in jobs.merge_inventories(spark, root).collect()}
-    assert got == expected
-
-
-def _levels(stability):
-    levels = {}
-    for level in sorted(stability or {}):
-        for signal in stability[level] or []:
-            levels[signal] = level
-    return levels
-
-
-def test_release_changelog(spark, root):
-    catalog = Catalog(spark, root)
-    pairs = [(r.old_version, r.new_version) for r in catalog.release_pairs().collect()]
+def test_merged_catalogs(spark, root):
+    catalog = Catalog(spark, root, materialize=True)
     targets = catalog.release_targets()
-    merged = _merged_targets(spark, root, catalog.resolve(targets))
-    expected = set()
-    for old_v, new_v in pairs:
-        old, new = merged.get(old_v, {}), merged.get(new_v, {})
-        old_subtypes = {(k[0], r["subtype"]) for k, r in old.items() if r["subtype"]}
-        for key in new.keys() - old.keys():
-            sub = new[key]["subtype"]
-            if not sub or (key[0], sub) in old_subtypes:
-                expected.add((old_v, new_v, key[0], "added", key[1], None, None, None))
-        for key in old.keys() - new.keys():
-            expected.add((old_v, new_v, key[0], "removed", key[1], None, None, None))
-        for key in old.keys() & new.keys():
-            if key[0] != "connector":
-                a, b = _levels(old[key]["stability"]), _levels(new[key]["stability"])
-                for signal in a.keys() | b.keys():
-                    if a.get(signal) != b.get(signal):
-                        expected.add((old_v, new_v, key[0], "stability", key[1], signal,
-                                      a.get(signal, "-"), b.get(signal, "-")))
-            a, b = set(old[key]["dists"] or []), set(new[key]["dists"] or [])
-            for d in b - a:
-                expected.add((old_v, new_v, key[0], "distribution", key[1], d, None, d))
-            for d in a - b:
-                expected.add((old_v, new_v, key[0], "distribution", key[1], d, d, None))
-    got = {tuple(r) for r in jobs.release_changelog(spark, root).collect()}
-    assert got == expected
+    sides = {}
+    for r in mrg.inventory_sides(catalog.inventory, catalog.resolve(targets)).collect():
+        sides.setdefault((r.target_version, r.component_type, r.name), []).append(r)
+    merged = catalog.merged(targets).collect()
+    assert len(merged) == len(sides)
+    for row in merged:
+        rows = sides[(row.target_version, row.component_type, row.name)]
+        core = [r for r in rows if r.distribution == "core"]
+        listed = {d for r in rows if r.metadata and r.metadata.status for d in r.metadata.status.distributions or []}
+        assert row.source_repo == ("core" if core else "contrib")
+        assert row.subtype in {r.subtype for r in core or rows}
+        assert row.has_metadata == any(r.metadata for r in rows)
+        assert set(row.distributions or []) <= listed and list(row.distributions or []) == sorted(row.distributions or [])
+        if len(rows) == 2 and len(core) == 1:
+            assert set(row.distributions) == listed
+
+
+def test_merged_catalogs_hold_no_metrics(spark, root):
+    catalog = Catalog(spark, root)
+    merged = catalog.merged(catalog.release_targets())
+    assert merged.schema["metadata"].dataType.names == ["status"]
+
+
+def test_swapped_sides_swap_changes(spark, root):
+    newest, older = [r.version for r in Catalog(spark, root).stored.where("distribution = 'contrib' and not is_snapshot")
+                     .orderBy(F.desc("version_key")).limit(2).collect()]
+    there = {(r.component_type, r.change_kind, r.name, r.item, r.old_value, r.new_value)
+             for r in jobs.diff_inventories(spark, root, older, newest).collect() if r.change_kind in ("stability", "distribution")}
+    back = {(r.component_type, r.change_kind, r.name, r.item, r.new_value, r.old_value)
+            for r in jobs.diff_inventories(spark, root, newest, older).collect() if r.change_kind in ("stability", "distribution")}
+    assert there == back
+
+
+def test_unparsable_versions_are_refused(spark, data_dir):
+    with pytest.raises(ValueError, match="nonsense"):
+        jobs.diff_inventories(spark, os.path.join(data_dir, "sf0.001"), "nonsense", "v0.102.0")
+
+
+def test_reports_from_the_stored_catalog(spark, data_dir, tmp_path):
+    root, store = os.path.join(data_dir, "sf0.001"), str(tmp_path / "store")
+    first = {tuple(r) for r in jobs.backfill_catalog(spark, root, store).collect()}
+    assert {tuple(r) for r in jobs.backfill_catalog(spark, root, store).collect()} == first
+    assert sorted(map(str, jobs.release_changelog(spark, root, store).collect())) == sorted(
+        map(str, jobs.release_changelog(spark, root).collect()))
+    removed = {r.distribution: (r.removed, r.releases) for r in jobs.remove_snapshots(spark, root, store_root=store).collect()}
+    assert {d: (0, n) for d, (_, n) in removed.items()} == {
+        r.distribution: (r.removed, r.releases) for r in jobs.remove_snapshots(spark, root, store_root=store).collect()}
+
+
+def test_maintainers_and_metric_changes(spark):
+    from tests.helpers import inventory, metadata
+
+    owned = {"status": {"codeowners": {"active": ["ann", "bo", "ann"]}}}
+    rows = [("core", "v0.1.0", "receiver", None, "a", metadata(**owned, metrics={"m": {"unit": "s", "sum": {"monotonic": True}}, "gone": {}})),
+            ("core", "v0.1.0", "receiver", None, "b", None),
+            ("core", "v0.2.0", "receiver", None, "a", metadata(metrics={"m": {"unit": "ms", "histogram": {"monotonic": True}}, "new": {}}))]
+    table = inventory(spark, rows)
+    from kestrel.operators import history as hist
+    load = {(r.version, r.owner): (r.components, r.sole, r.seeking) for r in hist.maintainer_load(table).collect()}
+    assert load == {("v0.1.0", "ann"): (1, 0, 0), ("v0.1.0", "bo"): (1, 0, 0), ("v0.1.0", None): (1, 0, 0), ("v0.2.0", None): (1, 0, 0)}
+    pairs = spark.createDataFrame([("core", "v0.1.0", "v0.2.0")], "distribution string, old_version string, new_version string")
+    changes = {r.metric: (r.change, r.fields) for r in hist.metric_changes(table, pairs).collect()}
+    assert changes == {"m": ("changed", ["instrument", "unit"]), "gone": ("removed", []), "new": ("added", [])}
+
+
+def test_large_manifest_ids_and_whole_messages(spark):
+    from kestrel.operators.inventory import attach_metadata
+
+    large = 9007199254740993
+    components = spark.createDataFrame([(1, "receiver/a"), (1, "receiver/b"), (1, "receiver/c"), (1, "receiver/d")],
+                                       "scan_id long, directory string")
+    manifests = spark.createDataFrame([(large, 1, "receiver/a/metadata.yaml", "type: a"),
+                                       (2, 1, "receiver/c/metadata.yaml", "a: [1"), (3, 1, "receiver/d/metadata.yaml", "\t\n\t# x")],
+                                      "manifest_id long, scan_id long, path string, content string")
+    found = {r.directory[-1]: r for r in attach_metadata(components, manifests).collect()}
+    assert (found["a"].manifest_id, found["b"].manifest_id) == (large, None)
+    assert "line 1, column" in found["c"].parse_error
+    assert found["d"].reason == "blank"

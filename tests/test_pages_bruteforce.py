@@ -1,18 +1,17 @@
-"""Routing, page rewriting and ignore lists in plain Python, by the rules, against the Spark jobs."""
+"""Publishing and spelling jobs: small inputs with results worked out by hand, and laws over the sample tables."""
 
 from __future__ import annotations
 
 import os
-import re
+from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from kestrel.config import DEFAULT_CONFIG
+from kestrel.operators import pages as pg
+from kestrel.operators import spelling as spl
 from kestrel.plans import jobs
-from kestrel.plans.catalog import Catalog
-
-TABLE_RANK = {"receiver": 1, "processor": 2, "exporter": 3, "connector": 4, "extension": 5,
-              "extension-footnotes": 99}
 
 
 @pytest.fixture(params=["sf0.001", "odd"])
@@ -20,94 +19,66 @@ def root(request, data_dir):
     return os.path.join(data_dir, request.param)
 
 
-def section_regex(marker_id, prefix="GENERATED"):
-    source = r"(?:\s+SOURCE:\s+[\w-]+)?"
-    return re.compile(re.escape(f"<!-- BEGIN {prefix}: {marker_id}") + source + re.escape(" -->") + ".*?"
-                      + re.escape(f"<!-- END {prefix}: {marker_id}") + source + re.escape(" -->"), re.DOTALL)
-
-
-def _requests(spark, root):
-    targets = Catalog(spark, root).publish_targets().collect()
-    at = {r.request_id: r.requested_at for r in spark.read.parquet(f"{root}/run_requests.parquet").collect()}
-    return [(r.request_id, r.docs_root, r.target_version, at[r.request_id]) for r in targets
-            if r.docs_root is not None and r.target_version is not None]
-
-
-def test_route_and_rewrite(spark, root):
-    pages = {(r.docs_root, r.path): r.content.replace("\r\n", "\n")
-             for r in spark.read.parquet(f"{root}/doc_pages.parquet").collect()}
-    tables = {}
-    for r in jobs.render_tables(spark, root).collect():
-        tables.setdefault(r.target_version, {})[r.table_key] = r.content
-    expected_routes = set()
-    updates = []
-    for request_id, docs_root, target, requested_at in _requests(spark, root):
-        for key, content in tables.get(target, {}).items():
-            path = "extension.md" if key.startswith("extension-") else f"{key}.md"
-            marker = f"{key}-table"
-            page = pages.get((docs_root, path))
-            if page is None:
-                status = "page_missing"
-            elif not section_regex(marker).search(page):
-                status = "marker_missing"
-            else:
-                status = "updated"
-                updates.append(((requested_at, request_id, TABLE_RANK.get(key, 50), key), docs_root, path,
-                                marker, content))
-            expected_routes.add((request_id, key, path, marker, status))
-    got_routes = {tuple(r) for r in jobs.route_sections(spark, root).collect()}
-    assert got_routes == expected_routes
-
-    source = DEFAULT_CONFIG.marker_source
-    text = dict(pages)
-    changed = set()
-    for _, docs_root, path, marker, content in sorted(updates, key=lambda u: u[0]):
-        section = (f"<!-- BEGIN GENERATED: {marker} SOURCE: {source} -->\n{content}\n"
-                   f"<!-- END GENERATED: {marker} SOURCE: {source} -->")
-        pattern = section_regex(marker)
-        if pattern.search(text[(docs_root, path)]):
-            changed.add((docs_root, path))
-            text[(docs_root, path)] = pattern.sub(lambda _m: section, text[(docs_root, path)])
-    expected_pages = {(d, p, text[(d, p)]) for d, p in changed}
-    got_pages = {tuple(r) for r in jobs.rewrite_pages(spark, root).collect()}
-    assert got_pages == expected_pages
-
-
-def _merge_words(content, words):
-    match = re.match(r"^---\n(.*?)\n---\n", content, re.DOTALL)
-    if not match:
-        return False, content
-    front = match.group(1)
-    line = re.search(r"cSpell:ignore:([^\n]*)", front)
-    if line:
-        merged = set(line.group(1).split()) | set(words)
-        new_line = "cSpell:ignore: " + " ".join(sorted(merged, key=lambda w: (w.lower(), w)))
-        front = front.replace(line.group(0), new_line)
-    else:
-        front = front + "\ncSpell:ignore: " + " ".join(sorted(set(words), key=lambda w: (w.lower(), w)))
-    return True, f"---\n{front}\n---\n" + content[match.end():]
-
-
-def test_update_spelling_ignores(spark, root):
-    pages = {(r.docs_root, r.path): r.content for r in spark.read.parquet(f"{root}/doc_pages.parquet").collect()}
-    names = {r.name for r in jobs.component_vocabulary(spark, root).collect()}
-    words = {}
-    for f in jobs.read_spell_report(spark, root).collect():
-        words.setdefault((f.docs_root, f.path), set())
-        if f.word in names:
-            words[(f.docs_root, f.path)].add(f.word)
-    expected = set()
-    for (docs_root, path), found in words.items():
-        page = pages.get((docs_root, path))
-        if page is None:
-            expected.add((docs_root, path, False, True, 0, None))
-        elif not found:
-            expected.add((docs_root, path, False, False, 0, None))
-        else:
-            updated, content = _merge_words(page, found)
-            expected.add((docs_root, path, updated, False, len(found), content if updated else None))
-    got = {tuple(r) for r in jobs.update_spelling_ignores(spark, root).collect()}
-    assert got == expected
+# Pages made up for the test.
+OLD = "top\n<!-- BEGIN GENERATED: receiver-table -->old<!-- END GENERATED: receiver-table -->\nend"
+PAGES = [(1, "2024", "receiver.md", OLD), (2, "2024", "exporter.md", "no markers"), (3, "other", "receiver.md", OLD)]
+
+
+def _publish(spark, config=DEFAULT_CONFIG):
+    pages = spark.createDataFrame(PAGES, "page_id long, docs_root string, path string, content string")
+    requests = spark.createDataFrame([(7, "2024", "v0.2.0"), (8, "2024", "v0.1.0")],
+                                     "request_id long, docs_root string, target_version string")
+    sections = spark.createDataFrame(
+        [(v, k, f"{k} of {v}") for v in ("v0.1.0", "v0.2.0") for k in ("receiver", "exporter", "connector")],
+        "target_version string, table_key string, content string")
+    times = spark.createDataFrame([(7, datetime(2024, 1, 2)), (8, datetime(2024, 1, 1))], "request_id long, requested_at timestamp")
+    routed = pg.route_sections(sections, requests, pages, config)
+    return routed, pg.section_updates(routed, times), pages
+
+
+def test_the_last_request_wins(spark):
+    routed, updates, pages = _publish(spark)
+    assert {(r.request_id, r.table_key): r.status for r in routed.collect()} == {
+        (i, k): s for i in (7, 8) for k, s in
+        (("receiver", "updated"), ("exporter", "marker_missing"), ("connector", "page_missing"))}
+    assert updates.count() == 1
+    written = pg.rewrite_pages(pages, updates).collect()
+    assert [(r.docs_root, r.path, r.content) for r in written] == [("2024", "receiver.md", (
+        "top\n<!-- BEGIN GENERATED: receiver-table SOURCE: kestrel -->\nreceiver of v0.2.0\n"
+        "<!-- END GENERATED: receiver-table SOURCE: kestrel -->\nend"))]
+
+
+def test_own_marker_source(spark):
+    config = DEFAULT_CONFIG.with_markers("GENERATED", "our-docs")
+    _, updates, pages = _publish(spark, config)
+    assert "SOURCE: our-docs -->" in pg.rewrite_pages(pages, updates, config).first().content
+
+
+def test_written_pages_keep_text_roots_and_may_be_none(spark, tmp_path):
+    _, updates, pages = _publish(spark)
+    changed = pg.rewrite_pages(pages, updates)
+    pg.write_pages(changed, str(tmp_path / "some"))
+    assert [r.docs_root for r in pg.read_written(spark, str(tmp_path / "some")).collect()] == ["2024"]
+    pg.write_pages(changed.limit(0), str(tmp_path / "none"))
+    assert pg.read_written(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_only_the_first_ignore_line_changes(spark):
+    page = "---\ntitle: x\ncSpell:ignore: foo\nnote: see cSpell:ignore: foobar\n---\ncSpell:ignore: foo\n"
+    row = spark.range(1).select(spl.merge_ignore_words(F.lit(page), F.array(F.lit("zed"))).alias("m")).first().m
+    assert row.updated
+    assert row.content == page.replace("ignore: foo\nnote", "ignore: foo zed\nnote")
+
+
+def test_spelling_updates_follow_known_words(spark, root):
+    words = {(r.docs_root, r.path): set(r.words) for r in jobs.known_words(spark, root).collect()}
+    for row in jobs.update_spelling_ignores(spark, root).collect():
+        found = words.pop((row.docs_root, row.path))
+        assert row.words_added == (0 if row.missing else len(found))
+        if row.updated:
+            line = next(x for x in row.content.split("\n") if "cSpell:ignore:" in x).partition("cSpell:ignore:")[2].split()
+            assert found <= set(line) and line == sorted(line, key=lambda w: (w.lower(), w))
+    assert not words
 
 
 def test_spelling_summary(spark, root):
