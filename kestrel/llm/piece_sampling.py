@@ -208,10 +208,14 @@ class PieceSampler:
             marks = chosen[low:low + size]
             used = np.flatnonzero(marks)
             ids = marks[used] - 2
-            if len(ids) and ids.min() < 0:
-                raw = [self.bytes[list(text[i].encode("utf-8", "surrogatepass"))] if p < 0 else [p]
-                       for i, p in zip(used.tolist(), ids.tolist())]
-                ids = np.concatenate(raw)
+            unknown = ids < 0
+            if unknown.any():
+                # Characters that no piece holds, as their bytes.
+                raw = [text[i].encode("utf-8", "surrogatepass") for i in used[unknown].tolist()]
+                sizes = np.ones(len(ids), np.int64)
+                sizes[unknown] = [len(character) for character in raw]
+                ids, unknown = np.repeat(ids, sizes), np.repeat(unknown, sizes)
+                ids[unknown] = self.bytes[np.frombuffer(b"".join(raw), np.uint8)]
             result.append(ids)
         return result
 
