@@ -26,7 +26,7 @@ from kestrel.session import cut_lineage
 CAPACITY = 4096
 END_ID = 1
 # Words whose ids a Python worker keeps; beyond that, those not met lately go.
-KEPT_WORDS = 800_000
+KEPT_WORDS = 1_200_000
 # Pieces of one length that are numbered by one task, on average.
 NUMBERED_TOGETHER = 100_000
 
