@@ -327,6 +327,32 @@ def changelog_markdown(spark: SparkSession, root: str, store_root: str | None =
     return ren.changelog_markdown(changes, pairs)
 
 
+def publish_change_summaries(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Per publish request, what changed since the contrib release before the published one.
+
+    The new side is the catalog merged for the request's target, the old side the
+    one merged for the release before the contrib version that the target uses.
+    ``summary`` is null when there is no such release or a tree stores none.
+    """
+    catalog = Catalog(spark, root, materialize=True, store_root=store_root)
+    requests = catalog.publish_targets().where(F.col("raw_version").isNull() | F.col("target_version").isNotNull())
+    used = catalog.resolve(_publish_targets(catalog)).where(F.col("distribution") == "contrib").select(
+        "target_version", F.col("resolved_version").alias("new_version"))
+    published = catalog.keep(used.join(catalog.release_pairs(), "new_version", "left"))
+    pairs = published.where(F.col("old_version").isNotNull()).select(
+        "old_version", F.col("target_version").alias("new_version"))
+    targets = _labelled_targets(pairs.select(F.explode(F.array("old_version", "new_version")).alias("label")).distinct())
+    incomplete = catalog.resolve(targets).where(F.col("resolved_version").isNull()).select("target_version")
+    complete = pairs
+    for side in ("old_version", "new_version"):
+        complete = complete.join(incomplete.withColumnRenamed("target_version", side), side, "left_anti")
+    changes = dif.diff_sides(catalog.keep(dif.paired_sides(catalog.merged(targets), complete)))
+    summaries = ren.changelog_markdown(changes, complete).select(
+        F.col("new_version").alias("target_version"), F.col("markdown").alias("summary"))
+    return requests.select("request_id", "target_version").join(published, "target_version", "left").join(
+        summaries, "target_version", "left").select("request_id", "target_version", "old_version", "new_version", "summary")
+
+
 def _labelled_targets(labels: DataFrame) -> DataFrame:
     parsed = parse_version(F.col("label"))
     return labels.select(parsed.getField("label").alias("target_version"),
@@ -545,6 +571,12 @@ def metric_changes(spark: SparkSession, root: str) -> DataFrame:
     return hist.metric_changes(catalog.inventory, ver.release_pairs(catalog.stored))
 
 
+def source_changes(spark: SparkSession, root: str) -> DataFrame:
+    """How many files of each component were added, removed, changed or kept from one release to the next."""
+    catalog = Catalog(spark, root, materialize=True)
+    return hist.source_changes(catalog.sources.tree_files, catalog.components, catalog.stored)
+
+
 # ---------------------------------------------------------------------------
 # Refresh jobs over a stored catalog
 # ---------------------------------------------------------------------------
@@ -574,6 +606,14 @@ def scan_requested_versions(spark: SparkSession, root: str, store_root: str | No
     return ref.scan_requested_versions(store, catalog.sources.run_requests, catalog.scans, catalog.inventory_of)
 
 
+def serve_scan_requests(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Serve nightly, release, snapshot and specific requests in order against one growing catalog."""
+    catalog = Catalog(spark, root, materialize=True)
+    store = _new_store(spark, store_root)
+    return ref.serve_scan_requests(store, catalog.sources.run_requests, catalog.sources.repo_tags, catalog.scans,
+                                   catalog.inventory_of)
+
+
 def replace_snapshots(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Store every listed version, then keep only the newest snapshot of each tree."""
     catalog = Catalog(spark, root, materialize=True)

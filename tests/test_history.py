@@ -104,3 +104,43 @@ def test_release_changelog_pairs_and_self_diff(spark, data_dir):
     assert all(r.markdown.endswith("\n") and not r.markdown.endswith("\n\n") for r in texts)
     newest = max((p[1] for p in pairs), key=key)
     assert jobs.diff_inventories(spark, root, newest, newest).count() == 0
+
+
+def test_source_changes(spark, root):
+    scans = {(r.distribution, r.version): r.scan_id for r in jobs.current_scans(spark, root).collect()}
+    files = {}
+    for r in spark.read.parquet(f"{root}/tree_files.parquet").orderBy("file_id").collect():
+        files.setdefault(r.scan_id, {})[r.path] = r.blob_sha
+    held = {}
+    for r in jobs.discover_components(spark, root).collect():
+        held.setdefault(r.scan_id, set()).add((r.component_type, None, r.name))
+    for r in jobs.discover_nested(spark, root).collect():
+        held.setdefault(r.scan_id, set()).add((r.component_type, r.subtype, r.name))
+    expected = {}
+    for pair in jobs.release_pairs(spark, root).collect():
+        a, b = (scans[(pair.distribution, v)] for v in (pair.old_version, pair.new_version))
+        for component in held.get(a, set()) | held.get(b, set()):
+            below = "/".join(x for x in component if x) + "/"
+            old, new = ({p: h for p, h in files[s].items() if p.startswith(below)} for s in (a, b))
+            same = [p for p in old if p in new and old[p] == new[p]]
+            expected[(pair.distribution, pair.old_version, pair.new_version, *component)] = (
+                len(new.keys() - old.keys()), len(old.keys() - new.keys()),
+                len(old.keys() & new.keys()) - len(same), len(same))
+    rows = jobs.source_changes(spark, root).collect()
+    assert len(rows) == len(expected)
+    assert {tuple(r)[:6]: tuple(r)[6:] for r in rows} == expected
+
+
+def test_publish_change_summaries(spark, root):
+    pairs = {r.new_version: r for r in jobs.changelog_markdown(spark, root).collect()}
+    requests = [r for r in jobs.version_mismatch_report(spark, root).where("distribution = 'contrib'").collect()
+                if r.rule != "invalid"]
+    got = {r.request_id: r for r in jobs.publish_change_summaries(spark, root).collect()}
+    assert got.keys() == {r.request_id for r in requests}
+    for r in requests:
+        row, pair = got[r.request_id], pairs.get(r.resolved_version)
+        assert (row.target_version, row.new_version) == (r.target_version, r.resolved_version)
+        assert row.old_version == (pair.old_version if pair else None)
+        assert (row.summary is None) == (pair is None)
+        if pair and r.target_version == r.resolved_version:
+            assert row.summary == pair.markdown

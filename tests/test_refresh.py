@@ -151,3 +151,66 @@ def test_validate_reports_bad_requests_without_failing(spark, root):
     assert {r.reason for r in rows} <= {"ok", "bad_version", "no_distribution", "unknown_distribution",
                                         "no_docs_root"}
     assert all(r.valid == (r.reason == "ok") for r in rows)
+
+
+def _serve_in_turn(requests, tags, listed, stored):
+    """The queue served one action after another; changes ``stored`` (tree -> versions)."""
+    served = {}
+    for r in sorted(requests, key=lambda r: (r.requested_at, r.request_id)):
+        both = [(a, t) for t in ("core", "contrib") for a in ("release", "snapshot")]
+        for action, tree in both if r.mode == "nightly" else [(r.mode, r.distribution)]:
+            mine = stored.setdefault(tree, set())
+            removed, version = 0, None
+            if action == "release":
+                version = max((v for t, v in tags if t == tree), key=key, default=None)
+            elif action == "snapshot":
+                version = max((v for t, v in listed if t == tree and v.endswith("-SNAPSHOT")), key=key, default=None)
+            elif tree is not None:
+                version = label(r.version)
+            if tree is None or (action == "specific" and version is None):
+                status = "error"
+                version = None
+            elif action == "release" and version is None:
+                status = "no_release"
+            elif (tree, version) not in listed:
+                status = "no_listing"
+            elif version in mine and action != "snapshot" and not (action == "specific" and r.force):
+                status = "skipped"
+            else:
+                status = "stored"
+                mine.add(version)
+                if action == "snapshot":
+                    old = {v for v in mine if v.endswith("-SNAPSHOT") and v != version}
+                    removed = len(old)
+                    mine -= old
+            served[(r.request_id, action, tree)] = (version, status, removed)
+    return served
+
+
+def test_serve_scan_requests(spark, root):
+    requests = spark.read.parquet(f"{root}/run_requests.parquet")
+    listed = _listed(spark, root)
+    # A queue made up for this test joins the given one, so that snapshots are requested between snapshot runs.
+    snapshots = sorted(v for d, v in listed if d == "core" and v.endswith("-SNAPSHOT"))
+    extra = spark.range(60).select(
+        (F.col("id") + 10**6).alias("request_id"),
+        F.element_at(F.array(*map(F.lit, ("specific", "specific", "specific", "snapshot", "release"))),
+                     (F.col("id") * 7 % 5 + 1).cast("int")).alias("mode"),
+        F.lit("core").alias("distribution"),
+        F.element_at(F.array(*map(F.lit, snapshots)), (F.col("id") * 11 % len(snapshots) + 1).cast("int")).alias("version"),
+        (F.col("id") % 9 == 0).alias("force"), F.lit(None).cast("string").alias("docs_root"),
+        F.timestamp_seconds(F.lit(1_700_000_000) + F.col("id") % 50).cast(requests.schema["requested_at"].dataType)
+        .alias("requested_at"))
+    catalog = Catalog(spark, root, materialize=True)
+    store = CatalogStore(spark, tempfile.mkdtemp(prefix="store-"))
+    tags = [(t.distribution, label(t.tag)) for t in catalog.sources.repo_tags.collect()
+            if label(t.tag) and not label(t.tag).endswith("-SNAPSHOT")]
+    stored = {}
+    for queue in (extra.unionByName(requests), extra):  # the second queue meets a store that holds versions
+        asked = queue.where(F.col("mode").isin("nightly", "release", "snapshot", "specific"))
+        expected = _serve_in_turn(asked.collect(), tags, listed, stored)
+        got = ref.serve_scan_requests(store, queue, catalog.sources.repo_tags, catalog.scans, catalog.inventory_of)
+        assert {(r.request_id, r.action, r.distribution): (r.version, r.status, r.removed)
+                for r in got.collect()} == expected
+        assert {(r.distribution, r.version) for r in store.versions().collect()} == {
+            (tree, v) for tree, versions in stored.items() for v in versions}
