@@ -66,12 +66,13 @@ class WordIds:
     def _learn(self, words: set[str]) -> None:
         """Encode words not yet known, by their lower-case form without a closing full stop or comma.
 
-        The vocabulary ignores case, and punctuation after a letter is always a token of its own.
+        The vocabulary ignores case, and punctuation after a letter is always a token of its own. A letter
+        whose lower-case form ends in a combining mark does not count, since marks join punctuation.
         """
         parts = {}
         for word in words:
             core, tail = word.lower() if word.isascii() else word, ""
-            if core[-1:] in (".", ",") and core[-2:-1].isalpha():
+            if core[-1:] in (".", ",") and core[-2:-1].lower().isalpha():
                 core, tail = core[:-1], core[-1]
             parts[word] = (core, tail)
         wanted = {part for pair in parts.values() for part in pair}.difference(self.known)

@@ -104,3 +104,14 @@ def test_odd_rows(spark):
     assert sum(r["doc_id"] == 3 for r in rows) == 2 and sum(r["doc_id"] is None for r in rows) == 1
     assert len({(r["sequence_id"], r["offset"]) for r in rows}) == len(rows)
     assert packing.pack_documents(odd_documents(spark).limit(0), PATH).count() == 0
+
+
+def test_word_ids_on_random_mixtures():
+    """Texts thrown together from odd parts encode word by word as they do whole."""
+    random.seed(4)
+    plain, words = Tokenizer.from_file(PATH), packing.WordIds(PATH)
+    parts = ["a", "The", "é", "İ", "aİ", "ß", "ſ", "ﬁ", "Ǆ", "漢", "한", "ำ", "\u0301", "'s", "'", "1", "²", ".", ",", "!", "_",
+             "😀", "\u00a0", "\u200b", "\t", "\x0b", "<|endoftext|>", "</w>"]
+    for _ in range(4000):
+        text = "".join(random.choice(parts) + random.choice(["", "", " ", "\n"]) for _ in range(random.randint(0, 12)))
+        assert words.encode(text) == np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes(), text
