@@ -29,6 +29,9 @@ STEMS = range(3, 9)
 # Chance that any harmless stem at all passes as toxic.
 FALSE_STEM = 0.05
 KEPT_WORDS = 200_000
+FEATURES = 4
+# Words added to a text's length, so that one word does not make up all of a short text.
+SHORT_TEXT = 20
 
 # Letters that a character may stand for.
 LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "t", "8": "b", "9": "g",
@@ -136,10 +139,15 @@ class ToxicityModel:
         weights = self.weights
         return max((weights[s] for word in readings for s in stems(word) if s in weights), default=0.0)
 
-    def features(self, text: str | None, known: dict[str, float]) -> tuple[float, float, float]:
-        """Constant, largest weight and log number of toxic words; ``known`` keeps weights of seen tokens."""
+    def features(self, text: str | None, known: dict[str, float]) -> tuple[float, ...]:
+        """Constant, and the largest weight, log number and log share of toxic words.
+
+        The share tells a toxic text from a long one that holds such a word by
+        chance. ``known`` keeps weights of seen tokens.
+        """
         found = []
-        for token in plain_words(text):
+        words = plain_words(text)
+        for token in words:
             weight = known.get(token)
             if weight is None:
                 if len(known) > KEPT_WORDS:
@@ -147,11 +155,12 @@ class ToxicityModel:
                 weight = known[token] = self.word_weight(token)
             if weight:
                 found.append(weight)
-        return 1.0, max(found, default=0.0), math.log1p(len(found))
+        share = (sum(found) + 0.5) / (len(words) + SHORT_TEXT)
+        return 1.0, max(found, default=0.0), math.log1p(len(found)), math.log(share)
 
     def score(self, texts: Iterable[str | None], known: dict[str, float] | None = None) -> np.ndarray:
         known = {} if known is None else known
-        rows = np.array([self.features(text, known) for text in texts], float).reshape(-1, 3)
+        rows = np.array([self.features(text, known) for text in texts], float).reshape(-1, FEATURES)
         return sigmoid(rows @ self.calibration)
 
 
@@ -181,13 +190,13 @@ def fit(texts: list[str | None], toxic: np.ndarray) -> ToxicityModel:
                 weight = math.log((n + 0.5) / (total[1] + 1)) - math.log((clean + 0.5) / (total[0] + 1))
                 if weight > 1:
                     weights[stem] = weight
-    model = ToxicityModel(weights, LetterModel(spellings), np.zeros(3))
+    model = ToxicityModel(weights, LetterModel(spellings), np.zeros(FEATURES))
     known: dict[str, float] = {}
-    rows = np.array([model.features(text, known) for text in texts], float).reshape(-1, 3)
+    rows = np.array([model.features(text, known) for text in texts], float).reshape(-1, FEATURES)
     if len(rows):
         model.calibration = fit_logistic(rows, toxic.astype(float), ridge=0.1)
     else:
-        model.calibration = np.array([-5.0, 0.0, 0.0])
+        model.calibration = np.array([-5.0, *[0.0] * (FEATURES - 1)])
     return model
 
 

@@ -118,6 +118,19 @@ def test_toxicity_on_hidden_words(spark):
     assert (scores[:4] > 0.7).all() and (scores[4:] < 0.3).all()
 
 
+def test_toxicity_counts_the_share_of_toxic_words():
+    # Made-up texts: toxic ones are full of "blarg..." words, long clean ones hold one by chance.
+    random.seed(5)
+
+    def text(size, bad):
+        words = [f"word{random.randint(1, 300)}" for _ in range(size)] + [f"blarg{random.choice('aeiou')}" for _ in range(bad)]
+        return " ".join(random.sample(words, len(words)))
+    texts = [text(80, 6) if i % 3 == 0 else text(600, i % 2) for i in range(300)]
+    model = toxicity.fit(texts, np.array([int(i % 3 == 0) for i in range(300)]))
+    scores = model.score([text(80, 6), text(600, 1), text(600, 0), None])
+    assert scores[0] > 0.7 and max(scores[1:]) < 0.3
+
+
 def test_toxicity_and_quality_on_odd_rows(spark):
     docs = odd_documents(spark)
     for known in (labels(spark, [(None, 1, 1), (2, 1, 0), (3, 0, 1), (3, 0, 1), (77, None, None)]), labels(spark, [])):
