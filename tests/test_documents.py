@@ -45,7 +45,7 @@ def test_round_trip_through_files(spark, data_dir, tmp_path):
     missing = sorted(tmp_path.glob("*/*/receiver.yaml"))[0]
     missing.unlink()
     dist, version = missing.parent.parent.name, missing.parent.name
-    key = ["distribution", "version", "component_type", "subtype", "name", "has_metadata"]
+    key = ["distribution", "version", "repository", "component_type", "subtype", "name", "has_metadata"]
     back = jobs.import_inventory_files(spark, str(tmp_path))
     assert back.where("error is not null").count() == 0
     got = sorted((tuple(r[c] for c in key) for r in back.collect()), key=repr)
