@@ -28,11 +28,12 @@ PATTERNS = {
     "ip": r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
-    "secret": r"(?:\G|(?<![A-Za-z0-9_]))[A-Za-z_]++[=:][A-Za-z0-9+/_-]{8,}+",
+    "secret": r"(?:\G|(?<![A-Za-z0-9_]))[A-Za-z_]++[\"']?+[ \t]*+[=:][ \t]*+"
+              r"(?:\"[A-Za-z0-9+/_-]{8,}+\"?+|'[A-Za-z0-9+/_-]{8,}+'?+|[A-Za-z0-9+/_-]{8,}+)",
     "key": r"(?<![A-Za-z0-9])(?=[0-9]*+[A-Z])[A-Z0-9]{16,}+(?![A-Za-z])",
 }
 # What a text must hold for a span of the kind; most texts are passed over by this.
-NEEDED = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9][ -]?[0-9]", "phone": r"\+[0-9]", "secret": "[A-Za-z_][=:]",
+NEEDED = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9][ -]?[0-9]", "phone": r"\+[0-9]", "secret": r"[A-Za-z_][\"']?[ \t]*+[=:]",
           "key": "[A-Z0-9]{16}"}
 
 # Known values: country calling codes' first digits, card issuers' first digits, names of credentials,
@@ -42,7 +43,7 @@ GAZETTEERS = {
     "ip": r"^(?!0|127\.|255\.)",
     "card": r"^[3-6]",
     "phone": r"^\+(?:1|7|20|27|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58])",
-    "secret": r"(?i)^(?:password|passwd|pwd|pass|secret|token|api_?key|access_?key|auth)[=:]",
+    "secret": r"(?i)^(?:password|passwd|pwd|pass|secret|token|api_?key|access_?key|auth)[\"']?[ \t]*[=:]",
     "key": r"^(?:AKIA|ASIA|AIZA|SK|PK)",
 }
 # Words shortly before a span that speak for its kind, in any case.
