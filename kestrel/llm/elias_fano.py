@@ -1,16 +1,14 @@
-"""A compact n-gram model: levels of word ids with Elias-Fano pointers and quantised probabilities.
+"""A compact trie of contexts and the words that follow them.
 
-Every level lists, for each n-gram of the level above, the words that may follow
-it, in order. A level stores the word ids, one byte for the probability, one for
-the back-off weight, and monotone pointers to where each parent's words start.
-All levels lie in one block of bytes, which readers map into memory.
+A trie lists its contexts by their hashes and, for each of them, the words that
+may follow it, in order. A word has one byte for its probability, a context one
+for its back-off weight, and monotone Elias-Fano pointers tell where each
+context's words start. All parts lie in one block of bytes.
 """
 
 from __future__ import annotations
 
 import json
-import mmap
-import tempfile
 
 import numpy as np
 
@@ -64,88 +62,57 @@ def quantise(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return code, total / np.maximum(np.bincount(code, minlength=BINS), 1)
 
 
-class NgramTrie:
-    """Log10 probabilities of word ids after up to ``order - 1`` preceding ids.
+class ContextTrie:
+    """What is known of the words after each of some contexts, one or more words long.
 
-    Probabilities are interpolated: an n-gram keeps its count less a discount,
-    and what its context loses goes to the next shorter context.
+    Probabilities are interpolated: a word keeps its count after the context less
+    a discount, and what the context loses goes to the next shorter context.
     """
 
     DISCOUNT = 0.75
+    # A word that follows a context less often is left to the shorter context, whatever the amount of text.
+    LEAST = 2
 
-    def __init__(self, levels: list[dict]):
-        self.levels = levels
+    def __init__(self, parts: dict[str, np.ndarray]):
+        self.parts = parts
+        self.starts = Pointers(parts["low"], parts["words"], parts["ranks"], int(parts["shift"][0]))
 
     @classmethod
-    def train(cls, unigrams: np.ndarray, ngrams: list[tuple[np.ndarray, np.ndarray]]) -> bytes:
-        """Bytes of the model of ``unigrams`` (counts by id) and, per higher order, sorted ``(ids, counts)``.
+    def train(cls, contexts: np.ndarray, words: np.ndarray, counts: np.ndarray, whole: np.ndarray) -> bytes:
+        """Bytes of the trie of distinct ``(context, word)`` pairs, sorted, with their counts.
 
-        ``ids`` has a row per n-gram. An n-gram whose context is not itself in
-        the level above is left out, so counts should be pruned consistently.
+        A context without any word that is kept stays only where ``whole`` is set.
         """
-        smooth = (unigrams + 0.1) / (unigrams.sum() + 0.1 * len(unigrams))
-        arrays: dict[str, np.ndarray] = {}
-        keys = np.arange(len(unigrams), dtype=np.int64)
-        parents, contexts, lower = keys, unigrams.astype(float), smooth
-        width = len(unigrams)
-        code, centres = quantise(np.log10(smooth))
-        arrays |= {"0.prob": code, "0.prob_at": centres}
-        probabilities = {1: (keys, smooth)}
-        for level, (ids, counts) in enumerate(ngrams, 1):
-            parent_key = _key(ids[:, :-1], width)
-            parent = np.searchsorted(parents, parent_key)
-            known = (parent < len(parents)) & (parents[np.minimum(parent, len(parents) - 1)] == parent_key)
-            ids, counts, parent = ids[known], counts[known].astype(float), parent[known]
-            total = np.maximum(contexts, np.bincount(parent, counts, len(parents)))
-            kept = np.bincount(parent, np.maximum(counts - cls.DISCOUNT, 0), len(parents))
-            backoff = np.where(total > 0, 1 - kept / np.maximum(total, 1), 1.0)
-            short_keys, short = probabilities[level]
-            short_at = np.searchsorted(short_keys, _key(ids[:, 1:], width))
-            short_at = np.minimum(short_at, len(short) - 1)
-            found = short_keys[short_at] == _key(ids[:, 1:], width) if len(short) else np.zeros(0, bool)
-            lower = np.where(found, short[short_at], smooth[ids[:, -1]]) if len(ids) else np.zeros(0)
-            p = np.maximum(counts - cls.DISCOUNT, 0) / np.maximum(total[parent], 1) + backoff[parent] * lower
-            code, centres = quantise(np.log10(np.maximum(p, 1e-30)))
-            back, back_at = quantise(np.log10(np.maximum(backoff, 1e-6)))
-            starts = np.searchsorted(parent, np.arange(len(parents) + 1))
-            arrays |= {f"{level}.ids": ids[:, -1].astype(np.uint16), f"{level}.prob": code, f"{level}.prob_at": centres,
-                       f"{level - 1}.back": back, f"{level - 1}.back_at": back_at}
-            arrays |= {f"{level}.{name}": value for name, value in Pointers.pack(starts).items()}
-            parents, contexts = _key(ids, width), counts
-            probabilities[level + 1] = (parents, p)
-        return _pack(arrays)
+        first = np.flatnonzero(np.concatenate([[True], contexts[1:] != contexts[:-1]])) if len(contexts) else np.zeros(0, int)
+        sizes = np.diff([*first, len(contexts)]) if len(first) else first
+        total = np.add.reduceat(counts, first) if len(first) else first
+        parent = np.repeat(np.arange(len(first)), sizes)
+        kept = counts >= cls.LEAST
+        share = np.where(kept, (counts - cls.DISCOUNT) / np.maximum(total, 1)[parent], 0.0)
+        backoff = 1 - np.bincount(parent, share, len(first))
+        follow = np.bincount(parent, kept, len(first)).astype(np.int64)
+        stay = (follow > 0) | whole[first]
+        prob, prob_at = quantise(np.log10(share[kept]))
+        back, back_at = quantise(np.log10(np.maximum(backoff[stay], 1e-6)))
+        starts = np.concatenate([[0], np.cumsum(follow[stay])])
+        return _pack({"contexts": contexts[first][stay], "total": total[stay].astype(np.int64), "ids": words[kept],
+                      "prob": prob, "prob_at": prob_at, "back": back, "back_at": back_at, **Pointers.pack(starts)})
 
     @classmethod
-    def mapped(cls, model: bytes) -> "NgramTrie":
-        """The model over a memory-mapped scratch file, which the system removes with its last reader."""
-        with tempfile.TemporaryFile() as file:
-            file.write(model)
-            file.flush()
-            return cls.read(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ))
-
-    @classmethod
-    def read(cls, buffer) -> "NgramTrie":
+    def read(cls, buffer: bytes) -> "ContextTrie":
         size = int.from_bytes(buffer[:8], "little")
-        levels: list[dict] = []
-        for name, kind, offset, length in json.loads(bytes(buffer[8:8 + size])):
-            level, field = name.split(".")
-            while len(levels) <= int(level):
-                levels.append({})
-            levels[int(level)][field] = np.frombuffer(buffer, kind, length, offset)
-        for level in levels[1:]:
-            level["starts"] = Pointers(level["low"], level["words"], level["ranks"], int(level["shift"][0]))
-        return cls(levels)
-
-    def find(self, level: int, parent: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """Positions of ``word`` among the words that follow ``parent`` in ``level``; -1 where absent.
+        return cls({name: np.frombuffer(buffer, kind, length, offset)
+                    for name, kind, offset, length in json.loads(bytes(buffer[8:8 + size]))})
+
+    def find(self, parent: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Positions of ``word`` among the words that follow ``parent``; -1 where absent.
 
         The search for the first id not below ``word`` stays within the parent's own range.
         """
-        stored = self.levels[level]
-        ids = stored["ids"]
+        ids = self.parts["ids"]
         if not len(ids) or not len(parent):
             return np.full(len(parent), -1, np.int64)
-        low, high = stored["starts"][parent], stored["starts"][parent + 1]
+        low, high = self.starts[parent], self.starts[parent + 1]
         end = high
         while np.any(low < high):
             middle = (low + high) >> 1
@@ -155,33 +122,21 @@ class NgramTrie:
         hit = (low < end) & (ids[np.minimum(low, len(ids) - 1)] == word)
         return np.where(hit, low, -1)
 
-    def score(self, words: np.ndarray, before: list[np.ndarray]) -> np.ndarray:
-        """Log10 probability of each of ``words``; ``before[k]`` holds the ids ``k + 1`` places earlier."""
-        first = self.levels[0]
-        result = first["prob_at"][first["prob"][words]]
-        for length in range(1, len(self.levels)):
-            # The context of this length, as a position in its level: oldest word first.
-            context = before[length - 1].astype(np.int64)
-            for back in range(length - 1, 0, -1):
-                known = context >= 0
-                step = np.full(len(context), -1, np.int64)
-                step[known] = self.find(length - back, context[known], before[back - 1][known])
-                context = step
-            known = np.flatnonzero(context >= 0)
-            at = self.find(length, context[known], words[known])
-            above, here = self.levels[length - 1], self.levels[length]
-            value = result[known] + above["back_at"][above["back"][context[known]]]
+    def look_up(self, contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each pair the word's own share, the context's back-off weight, and how often the context occurs."""
+        share, backoff = np.zeros(len(contexts), np.float32), np.ones(len(contexts), np.float32)
+        total = np.zeros(len(contexts), np.int64)
+        known = self.parts["contexts"]
+        if len(known):
+            parent = np.minimum(np.searchsorted(known, contexts), len(known) - 1)
+            met = np.flatnonzero(known[parent] == contexts)
+            parent = parent[met]
+            backoff[met] = 10 ** self.parts["back_at"][self.parts["back"][parent]]
+            total[met] = self.parts["total"][parent]
+            at = self.find(parent, words[met])
             hit = at >= 0
-            value[hit] = here["prob_at"][here["prob"][at[hit]]]
-            result[known] = value
-        return result
-
-
-def _key(ids: np.ndarray, width: int) -> np.ndarray:
-    key = np.zeros(len(ids), np.int64)
-    for column in range(ids.shape[1]):
-        key = key * width + ids[:, column]
-    return key
+            share[met[hit]] = 10 ** self.parts["prob_at"][self.parts["prob"][at[hit]]]
+        return share, backoff, total
 
 
 def _pack(arrays: dict[str, np.ndarray]) -> bytes:

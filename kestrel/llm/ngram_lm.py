@@ -1,35 +1,39 @@
 """Scoring documents with an n-gram language model trained on other documents.
 
-Word counts cover the whole training text. Words that make up at least a fixed
-share of it are few by definition, whatever the corpus, so they and the n-grams
-over them fit a compact model that every task maps into memory. All other words
-are looked up by a join, whose keys are evenly spread for the same reason.
+Every word of the training text takes part, and the model grows with the text.
+It lies in shards, by the hash of an n-gram's context; each shard is a compact
+trie that one task builds and reads. Documents are scored in portions: a portion
+asks every shard once for its distinct n-grams, so that common words and
+phrases weigh no more than others, and the answers meet again at the portion.
+
+Words and contexts are known by 63-bit hashes.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.elias_fano import NgramTrie
+from kestrel.llm.elias_fano import ContextTrie
 from kestrel.session import cut_lineage
 
-# Share of all training tokens from which a word is looked up in memory (at most 50,000 words),
-# enters n-grams (at most 5,000 words), and an n-gram of three or two words is kept (at most 5,000,000).
-LOOKED_UP = 2e-5
-IN_NGRAMS = 2e-4
-KEPT_NGRAMS = 2e-7
-ORDER = 3
-OTHER, END = 0, 1
-# Distinct words, and n-grams, that a task counts before it passes the counts on.
-COUNTED_WORDS = 400_000
-COUNTED_NGRAMS = 4_000_000
+# Tokens that a task takes together (unless one text has more), and training tokens for each shard.
+PORTION = 500_000
+SHARD_TOKENS = 1_000_000
+# N-grams that a shard's task gathers before it adds up equal ones.
+GATHERED = 2_000_000
+# Bits of the number of a word, or of a pair of words, within its portion. No text can hold more words.
+BITS = 31
+LAST = (1 << BITS) - 1
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -37,151 +41,154 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").lower().split()
 
 
-def word_key(word: bytes) -> bytes:
-    """The word itself, or a 16-byte digest of a word of 16 bytes or more."""
-    return word if len(word) < 16 else xxhash.xxh3_128_digest(word)
+class _Numbers(dict):
+    """Numbers words in the order in which they are met; the empty word, 0, ends a document."""
 
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        return number
 
-def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("text").cast("string").alias("text"))
 
+@dataclass
+class Portion:
+    """Some documents as n-grams: each document's id and size, the hashes of all words, and the n-grams.
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """``(word, n)`` over all texts; the empty word counts the ends of documents."""
+    ``pairs`` are distinct bigrams of word numbers that occur ``n_pairs`` times.
+    ``trigrams`` has a word's number and that of the pair after it for every token.
+    """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[bytes, int] = {}
+    ids: list
+    sizes: np.ndarray
+    hashes: np.ndarray
+    pairs: np.ndarray
+    n_pairs: np.ndarray
+    trigrams: np.ndarray
+
+    def entries(self, triples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the contexts and of the last words of all pairs, then of ``triples``."""
+        pairs, after = self.pairs, self.pairs[triples & LAST]
+        first, middle = self.hashes[triples >> BITS], self.hashes[after >> BITS]
+        mixed = (first ^ (first >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + middle
+        mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        mixed ^= mixed >> np.uint64(31)
+        # Contexts of one word are odd numbers, those of two words even ones.
+        contexts = np.concatenate([self.hashes[pairs >> BITS], mixed & ~np.uint64(1)])
+        return contexts, self.hashes[np.concatenate([pairs & LAST, after & LAST])]
+
+
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[Portion]:
+    """All documents of a task, some at a time."""
+    numbers, ids, codes, size = _Numbers({b"": 0}), [], [], 0
+
+    def portion() -> Portion:
+        code = np.concatenate(codes)
+        before = np.concatenate([[0], code[:-1]])
+        # A document starts after the end of another one, and nothing further back counts.
+        earlier = np.where(before == 0, 0, np.concatenate([[0], before[:-1]]))
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, numbers), np.uint64, len(numbers)) | np.uint64(1)
+        pairs, pair_at, n_pairs = np.unique(before << BITS | code, return_inverse=True, return_counts=True)
+        return Portion(ids, np.array([len(c) for c in codes]), hashes, pairs, n_pairs, earlier << BITS | pair_at)
+
+    for batch in batches:
+        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+            words = words_of(text.as_py())
+            if size and size + len(words) > PORTION:
+                yield portion()
+                numbers, ids, codes, size = _Numbers({b"": 0}), [], [], 0
+            words.append(b"")
+            codes.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
+            ids.append(doc_id)
+            size += len(words)
+    if size:
+        yield portion()
+
+
+def _by_shard(contexts: np.ndarray, shards: int) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
+    """An order of the contexts by shard, and ``(shard, from, to)`` of every shard that has any."""
+    shard = ((contexts >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.uint16 if shards < 65536 else np.int64)
+    order = np.argsort(shard, kind="stable")
+    sizes = np.bincount(shard, minlength=shards)
+    ends = np.cumsum(sizes)
+    return order, [(int(k), int(ends[k] - sizes[k]), int(ends[k])) for k in np.flatnonzero(sizes)]
+
+
+def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """Rows with binary values as views into the batch."""
+    for i in range(len(batch)):
+        yield tuple(column[i].as_buffer() if pa.types.is_binary(column.type) else column[i].as_py() for column in batch.columns)
 
-        def flush() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(map(word_key, counts), pa.binary()),
-                                               pa.array(counts.values(), pa.int64())], names=["word", "n"])
-        for batch in batches:
-            for text in batch.column("text"):
-                for word in words_of(text.as_py()):
-                    counts[word] = counts.get(word, 0) + 1
-                counts[b""] = counts.get(b"", 0) + 1
-                if len(counts) > COUNTED_WORDS:
-                    yield flush()
-                    counts = {}
-        yield flush()
 
-    return _texts(docs).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
 
 @dataclass
 class LanguageModel:
-    """A trained model: totals, the table of all word counts, frequent words and the n-gram levels."""
+    """A trained model: how many tokens and distinct words it has seen, and the table of its tries by shard."""
 
     tokens: int
     distinct: int
-    counts: DataFrame
-    frequent: dict[bytes, tuple[int, int]]
-    trie: bytes
-    other_tokens: int
-    other_distinct: int
+    shards: int
+    tries: DataFrame
+
+
+def _added_up(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs of context and word in order, with their summed counts."""
+    contexts, words, counts = (np.concatenate(column) for column in zip(*parts))
+    order = np.lexsort((words, contexts))
+    contexts, words, counts = contexts[order], words[order], counts[order].astype(np.int64)
+    first = np.flatnonzero(np.concatenate([[True], (contexts[1:] != contexts[:-1]) | (words[1:] != words[:-1])]))
+    return contexts[first], words[first], np.add.reduceat(counts, first)
 
 
 def train(docs: DataFrame) -> LanguageModel:
-    """Count all of ``docs`` and build the model. An empty table gives a model that knows no word."""
-    counts = cut_lineage(word_counts(docs))
-    totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    tokens, distinct = int(totals[0]), int(totals[1])
-    rows = counts.where((F.col("n") >= LOOKED_UP * tokens) | (F.length("word") == 0)).collect()
-    frequent = {bytes(r["word"]): (r["n"], OTHER) for r in rows}
-    inner = sorted((word for word, (n, _) in frequent.items() if word and n >= IN_NGRAMS * tokens))
-    ids = {b"": END, **{word: i for i, word in enumerate(inner, 2)}}
-    frequent |= {word: (frequent[word][0], i) for word, i in ids.items() if word in frequent}
-    unigrams = np.zeros(len(inner) + 2)
-    for n, i in frequent.values():
-        unigrams[i] += n if i else 0
-    unigrams[OTHER] = tokens - unigrams.sum()
-    least = max(2, int(np.ceil(KEPT_NGRAMS * tokens)))
-    kept = ngram_counts(docs, ids).where(F.col("n") >= least).toArrow()
-    key, n = kept["ngram"].to_numpy(), kept["n"].to_numpy()
-    order = np.argsort(key)
-    key, n = key[order], n[order]
-    width, levels = len(unigrams), []
-    for length in range(2, ORDER + 1):
-        part = key >> 56 == length
-        code = key[part] & ((1 << 56) - 1)
-        columns = [code // width ** back % width for back in range(length - 1, -1, -1)]
-        levels.append((np.stack(columns, axis=1), n[part]))
-    return LanguageModel(tokens, distinct, counts, frequent, NgramTrie.train(unigrams, levels),
-                         int(unigrams[OTHER]), max(0, distinct - len(ids)))
-
-
-def ngram_counts(docs: DataFrame, ids: dict[bytes, int]) -> DataFrame:
-    """``(ngram, n)`` for all n-grams of two to ``ORDER`` ids; the length is in the key's highest byte."""
-    width = len(ids) + 1
+    """Count all n-grams of ``docs`` and build the model. An empty table gives a model that knows no word."""
+    # Five bytes a word are close enough to size shards by.
+    size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+    shards = 1 + size // (5 * SHARD_TOKENS)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[np.ndarray] = []
-        size = 0
-
-        def flush() -> pa.RecordBatch:
-            keys, n = np.unique(np.concatenate(waiting or [np.zeros(0, np.int64)]), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n.astype(np.int64))], names=["ngram", "n"])
-        for batch in batches:
-            for text in batch.column("text"):
-                words = words_of(text.as_py())
-                code = np.full(len(words) + ORDER, END, np.int64)
-                code[ORDER - 1:-1] = [ids.get(word, OTHER) for word in words]
-                key = code[ORDER - 1:]
-                for length in range(2, ORDER + 1):
-                    key = key + code[ORDER - length:len(code) - length + 1] * width ** (length - 1)
-                    waiting.append(key | (length << 56))
-                    size += len(key)
-                if size > COUNTED_NGRAMS:
-                    yield flush()
-                    waiting, size = [], 0
-        yield flush()
-
-    return _texts(docs).mapInArrow(count, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n"))
-
-
-def _partial_scores(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """What each document's frequent words and n-grams contribute, and the keys of its other words."""
-    shared = docs.sparkSession.sparkContext.broadcast((model.frequent, model.trie))
-    other_total = np.log10(model.other_tokens + 0.1 * (model.other_distinct + 1))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, levels = shared.value
-        trie = NgramTrie.mapped(levels)
-        number = {word: i for i, word in enumerate(frequent, 1)}
-        logs = np.array([0.0, *(np.log10(n + 0.1) for n, _ in frequent.values())])
-        classes = np.array([OTHER, *(i for _, i in frequent.values())], np.int64)
-        end = number.get(b"", 0)
+        for portion in _portions(batches):
+            triples, n = np.unique(portion.trigrams, return_counts=True)
+            contexts, words = portion.entries(triples)
+            n = np.concatenate([portion.n_pairs, n]).astype(np.int32)
+            order, slices = _by_shard(contexts, shards)
+            columns = [column[order] for column in (contexts, words, n)]
+            for shard, low, high in slices:
+                yield pa.RecordBatch.from_pydict({"shard": pa.array([shard], pa.int32())} | {
+                    name: pa.array([column[low:high].tobytes()], pa.binary())
+                    for name, column in zip(("contexts", "words", "n"), columns)})
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, parts, gathered = None, [], 0
+
+        def trie() -> pa.RecordBatch:
+            contexts, words, n = _added_up(parts)
+            single = contexts & np.uint64(1) == 1
+            return pa.RecordBatch.from_pydict({
+                "shard": pa.array([current], pa.int32()), "tokens": pa.array([int(n[single].sum())], pa.int64()),
+                "distinct": pa.array([len(np.unique(contexts[single]))], pa.int64()),
+                "trie": pa.array([ContextTrie.train(contexts, words, n, single)], pa.binary())})
         for batch in batches:
-            for start in range(0, len(batch), 256):
-                part = batch.slice(start, 256)
-                codes, rare, sizes = [], [], []
-                for text in part.column("text"):
-                    words = words_of(text.as_py())
-                    code = [number.get(word, 0) for word in words]
-                    rare.append([word_key(word) for word, i in zip(words, code) if not i])
-                    if not end:
-                        rare[-1].append(b"")
-                    codes.append(np.array([*code, end], np.int64))
-                    sizes.append(len(code) + 1)
-                code = np.concatenate(codes)
-                first = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-                place = np.arange(len(code)) - np.repeat(first, sizes)
-                ids = classes[code]
-                ids[first + np.array(sizes) - 1] = END
-                before = [np.where(place >= back, np.roll(ids, back), END) for back in range(1, ORDER)]
-                value = trie.score(ids, before)
-                value += np.where(ids == OTHER, logs[code] - other_total, 0)
-                yield pa.RecordBatch.from_arrays([
-                    part.column("row"), part.column("doc_id"), pa.array(np.array(sizes, np.int64)),
-                    pa.array(np.add.reduceat((code > 0).astype(np.int64), first)),
-                    pa.array(np.add.reduceat(logs[code], first)), pa.array(np.add.reduceat(value, first)),
-                    pa.array(rare, pa.list_(pa.binary())),
-                ], names=["row", "doc_id", "n_tokens", "known", "base", "model", "rare"])
-
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
-                       F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(score, "row long, doc_id long, n_tokens long, known long, base double, model double,"
-                                  " rare array<binary>")
+            for shard, *columns in _rows(batch):
+                if shard != current and parts:
+                    yield trie()
+                    parts, gathered = [], 0
+                current = shard
+                parts.append(tuple(map(np.frombuffer, columns, (np.uint64, np.uint64, np.int32))))
+                gathered += len(parts[-1][0])
+                if gathered > GATHERED:
+                    parts = [_added_up(parts)]
+                    # What is distinct stays; the next sum waits for as many again.
+                    gathered = 0
+        if parts:
+            yield trie()
+
+    counted = _texts(docs).mapInArrow(count, "shard int, contexts binary, words binary, n binary")
+    tries = cut_lineage(counted.repartitionById(shards, F.col("shard")).sortWithinPartitions("shard").mapInArrow(
+        build, "shard int, tokens long, distinct long, trie binary"))
+    totals = tries.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
+    return LanguageModel(int(totals[0]), int(totals[1]), shards, tries.select("shard", "trie"))
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -193,14 +200,79 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     are scored like any other, an empty table gives an empty one, and other
     columns are ignored.
     """
-    partial = cut_lineage(_partial_scores(docs, model))
-    rare = partial.select("row", F.explode("rare").alias("word")).join(model.counts, "word", "left")
-    looked_up = rare.groupBy("row").agg(
-        F.count("n").alias("rare_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("rare_base"))
-    total = float(np.log10(model.tokens + 0.1 * (model.distinct + 1)))
-    rare_known, rare_base = F.coalesce("rare_known", F.lit(0)), F.coalesce("rare_base", F.lit(0.0))
-    return partial.drop("rare").join(looked_up, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("known") + rare_known).alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("base") + rare_base - F.col("n_tokens") * F.lit(total)).alias("base_score"),
-        (F.col("model") + rare_base).alias("score"))
+    shards, tokens, all_words = model.shards, model.tokens, model.tokens + 0.1 * (model.distinct + 1)
+    # Shard -1 holds a portion's own notes, portion -1 a shard's trie; both sort before what needs them.
+    message = "portion long, shard int, data binary"
+
+    def row(portion: int, shard: int, data: bytes) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([portion], pa.int64()), pa.array([shard], pa.int32()),
+                                           pa.array([data], pa.binary())], names=["portion", "shard", "data"])
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        start = TaskContext.get().partitionId() << 32
+        for number, portion in enumerate(_portions(batches), start):
+            triples, triple_of = np.unique(portion.trigrams, return_inverse=True)
+            contexts, words = portion.entries(triples)
+            order, slices = _by_shard(contexts, shards)
+            contexts, words = contexts[order], words[order]
+            yield row(number, -1, pickle.dumps((portion.ids, portion.sizes, portion.pairs, (triples & LAST).astype(np.int32),
+                                                triple_of.astype(np.int32), order.astype(np.int32))))
+            for shard, low, high in slices:
+                yield row(number, shard, contexts[low:high].tobytes() + words[low:high].tobytes())
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, trie = None, None
+        for portion, shard, data in chain.from_iterable(map(_rows, batches)):
+            if portion < 0:
+                current, trie = shard, ContextTrie.read(memoryview(data))
+                continue
+            contexts, words = np.frombuffer(data, np.uint64).reshape(2, -1)
+            if shard == current:
+                found = trie.look_up(contexts, words)
+            else:
+                found = np.zeros(len(words), np.float32), np.ones(len(words), np.float32), np.zeros(len(words), np.int64)
+            yield row(portion, shard, b"".join(column.tobytes() for column in found))
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        notes, answers = None, []
+
+        def scores() -> pa.RecordBatch:
+            ids, sizes, pairs, pair_of, triple_of, order = pickle.loads(notes)
+            share, backoff, total = np.empty(len(order)), np.empty(len(order)), np.empty(len(order), np.int64)
+            at = 0
+            for data in answers:
+                n = len(data) // 16
+                place = order[at:at + n]
+                share[place], backoff[place] = np.frombuffer(data, np.float32, 2 * n).reshape(2, n)
+                total[place] = np.frombuffer(data, np.int64, n, 8 * n)
+                at += n
+            # Every word is also the context of what follows it, which tells how often it occurs.
+            counts = np.zeros(int((pairs >> BITS).max()) + 1, np.int64)
+            counts[pairs >> BITS] = total[:len(pairs)]
+            single = (counts + 0.1) / all_words
+            double = share[:len(pairs)] + backoff[:len(pairs)] * single[pairs & LAST]
+            triple = np.log10(share[len(pairs):] + backoff[len(pairs):] * double[pair_of])
+            word = (pairs & LAST)[pair_of][triple_of]
+            first = np.cumsum(sizes) - sizes
+            return pa.RecordBatch.from_arrays([
+                pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
+                pa.array(np.add.reduceat((counts > 0).astype(np.int64)[word], first)),
+                pa.array(np.full(len(sizes), tokens, np.int64)), pa.array(np.add.reduceat(np.log10(single)[word], first)),
+                pa.array(np.add.reduceat(triple[triple_of], first)),
+            ], names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+        for _, shard, data in chain.from_iterable(map(_rows, batches)):
+            if shard >= 0:
+                answers.append(data)
+                continue
+            if notes:
+                yield scores()
+            notes, answers = data, []
+        if notes:
+            yield scores()
+
+    asked = cut_lineage(_texts(docs).mapInArrow(ask, message))
+    tries = model.tries.select(F.lit(-1).cast("long").alias("portion"), "shard", F.col("trie").alias("data"))
+    answers = asked.where("shard >= 0").union(tries).repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "portion") \
+        .mapInArrow(answer, message)
+    return asked.where("shard < 0").union(answers).repartition(2 * shards, "portion").sortWithinPartitions("portion", "shard").mapInArrow(
+        finish, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kestrel.llm import chat, ngram_lm, quality, queries, toxicity
-from kestrel.llm.elias_fano import NgramTrie, Pointers
+from kestrel.llm.elias_fano import ContextTrie, Pointers
 from kestrel.llm.piece_sampling import PieceSampler, sample_pieces
 from tests.llm.helpers import documents, labels, odd_documents
 
@@ -32,17 +32,21 @@ def test_pointers_give_back_their_values():
 def test_trie_probabilities_sum_to_one():
     rng = np.random.default_rng(2)
     words = rng.integers(0, 9, 4000)
-    unigrams = np.bincount(words, minlength=9).astype(float)
-    levels = []
-    for order in (2, 3):
+    unigrams = np.bincount(words, minlength=9) / len(words)
+    every = np.arange(9, dtype=np.uint64)
+
+    def trie(order):
         grams = Counter(zip(*(words[i:len(words) - order + 1 + i].tolist() for i in range(order))))
-        kept = sorted((g, n) for g, n in grams.items() if n > 1)
-        levels.append((np.array([g for g, _ in kept]), np.array([n for _, n in kept])))
-    trie = NgramTrie.mapped(NgramTrie.train(unigrams, levels))
-    every = np.arange(9)
+        rows = sorted((sum(9 ** i * w for i, w in enumerate(gram[:-1])), gram[-1], n) for gram, n in grams.items())
+        contexts, last, counts = np.array(rows).T
+        return ContextTrie.read(ContextTrie.train(contexts.astype(np.uint64), last.astype(np.uint64), counts, contexts >= 0))
+    short, long = trie(2), trie(3)
     for a, b in ((0, 1), (5, 5), (8, 2)):
-        total = (10.0 ** trie.score(every, [np.full(9, b), np.full(9, a)])).sum()
-        assert abs(total - 1) < 0.1
+        share, backoff, total = short.look_up(np.full(9, b, np.uint64), every)
+        assert (total == (words[:-1] == b).sum()).all()
+        after_one = share + backoff * unigrams
+        share, backoff, _ = long.look_up(np.full(9, a + 9 * b, np.uint64), every)
+        assert abs(after_one.sum() - 1) < 0.1 and abs((share + backoff * after_one).sum() - 1) < 0.1
 
 
 def test_base_score_and_model(spark):
@@ -67,6 +71,23 @@ def test_base_score_and_model(spark):
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
 
 
+def test_rare_phrases_are_learned_from_any_amount_of_text(spark, monkeypatch):
+    # Two words that always come together, but make up a tiny share of a text full of common words.
+    random.seed(6)
+    common = [" ".join(random.choices(["the", "of", "and", "to", "in", "is"], k=3000)) for _ in range(30)]
+    taught = documents(spark, [*common, *["quokka wombat of the"] * 3])
+    asked = documents(spark, ["quokka wombat", "wombat quokka"])
+    found = []
+    for tokens in (ngram_lm.SHARD_TOKENS, 5000):
+        monkeypatch.setattr(ngram_lm, "SHARD_TOKENS", tokens)
+        model = ngram_lm.train(taught)
+        found.append({r["doc_id"]: r for r in ngram_lm.score_documents(asked, model).collect()})
+        assert found[-1][0]["score"] > found[-1][0]["base_score"] + 3
+        assert found[-1][0]["score"] > found[-1][1]["score"] + 3
+    assert model.shards > 10
+    assert all(math.isclose(found[0][i]["score"], found[1][i]["score"], abs_tol=0.2) for i in (0, 1))
+
+
 def test_language_model_on_odd_rows(spark):
     docs = odd_documents(spark)
     rows = ngram_lm.score_documents(docs, ngram_lm.train(docs.limit(0))).collect()
