@@ -252,7 +252,8 @@ def sample_pieces(docs: DataFrame, model_path: str, with_ids: bool = True) -> Da
                            pa.array([zlib.crc32(ids.astype("<u4").tobytes()) for ids in found], pa.int64()),
                            pa.array([sampler.decode(ids) == text for ids, text in zip(found, texts)])]
                 if with_ids:
-                    columns.append(pa.array([ids.astype(np.int32) for ids in found], pa.list_(pa.int32())))
+                    ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+                    columns.append(pa.ListArray.from_arrays(ends, np.concatenate(found).astype(np.int32)))
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
     schema = "doc_id long, n_pieces long, ids_crc32 long, lossless boolean" + (", ids array<int>" if with_ids else "")

@@ -61,9 +61,8 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sampled_pieces(spark: SparkSession, root: str) -> DataFrame:
-    """A sampled segmentation of every document, as a digest, with the result of decoding it."""
-    return piece_sampling.sample_pieces(read_corpus(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"),
-                                        with_ids=False)
+    """A sampled segmentation of every document, with the result of decoding it."""
+    return piece_sampling.sample_pieces(read_corpus(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"))
 
 
 def _queries(vectors: DataFrame) -> DataFrame:

@@ -108,6 +108,13 @@ def test_sampled_pieces_decode_and_repeat(spark):
     assert found.count() == 8 and found.where("not lossless").count() == 0
 
 
+def test_segmentations_of_a_corpus_give_back_its_texts(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    sampler = PieceSampler(PIECES)
+    rows = queries.sampled_pieces(spark, root).join(queries.read_corpus(spark, root, "documents"), "doc_id").collect()
+    assert rows and all(sampler.decode(np.array(r["ids"], np.int64)) == (r["text"] or "") for r in rows)
+
+
 def test_sampling_follows_the_weights_of_segmentations():
     sampler = PieceSampler(PIECES)
     n = 20000
