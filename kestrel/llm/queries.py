@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm import (ngram_lm, one_bit_search, packing, piece_sampling, pii, quality, segment_search,
-                         simhash_dedup, toxicity)
+from kestrel.llm import (filter_audit, ngram_lm, one_bit_search, packing, piece_sampling, pii, quality, segment_search,
+                         simhash_dedup, token_counts, toxicity)
 from kestrel.llm.corpus import read_corpus
 
 # One row in this many is kept from training to measure models on; one vector in QUERY_STEP is a query.
@@ -91,3 +91,14 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = read_corpus(spark, root, "documents")
     model = ngram_lm.train(docs.where(_fold(LM_FOLDS) != LM_HELD))
     return ngram_lm.score_documents(docs, model).withColumn("held_out", _fold(LM_FOLDS) == LM_HELD)
+
+
+def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Size of every document in tokens, and whether it is over the limit of one training sequence."""
+    return token_counts.count_tokens(read_corpus(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What every filter removes from each language in every order of the filters."""
+    return filter_audit.audit_filters(filter_audit.text_failures(read_corpus(spark, root, "documents")),
+                                      read_corpus(spark, root, "labels"))
