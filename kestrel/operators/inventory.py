@@ -11,7 +11,6 @@ the typed metadata and never shuffle.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.types import ArrayType, MapType, StructType
 from pyspark.sql import functions as F
 
 from kestrel.config import DEFAULT_CONFIG, CatalogConfig
@@ -25,33 +24,16 @@ MANIFEST_NAME = "metadata.yaml"
 def attach_metadata(components: DataFrame, manifest_docs: DataFrame) -> DataFrame:
     """Pair components with the manifest ``{directory}/metadata.yaml`` of the same scan.
 
-    One pass: each component is left-joined to its manifest row and the joined
-    rows are decoded in one Python step that carries the component's columns
-    through, so the components (an aggregation of the whole listing) are
-    computed once. Manifests of stale scans and of directories that are not
-    components never reach the decoder.
+    Manifests are decoded first, where they lie, so their text is moved once and
+    by size alone. What meets the components is the decoded rows, and of these
+    only the columns that the caller goes on to use.
     """
     keyed = components.withColumn("manifest_path", F.concat("directory", F.lit("/" + MANIFEST_NAME)))
-    wanted = manifest_docs.select("manifest_id", "scan_id", F.col("path").alias("manifest_path"), "content")
-    joined = keyed.join(wanted, ["scan_id", "manifest_path"], "left")
-    flat = [f.name for f in joined.schema.fields if f.name != "content" and _is_flat(f.dataType)]
-    nested = [f.name for f in joined.schema.fields if f.name != "content" and not _is_flat(f.dataType)]
-    if nested:
-        raise ValueError(f"components must have flat columns only, not {nested}")
-    decoded = decode_manifests(joined, tuple(flat))
-    present = F.col("manifest_id").isNotNull()
-    return decoded.select(
-        *[c for c in flat if c != "manifest_path"],
-        (present & F.col("has_metadata")).alias("has_metadata"),
-        F.when(present, F.col("reason")).alias("reason"),
-        F.when(present, F.col("parse_error")).alias("parse_error"),
-        "manifest_json",
-        "metadata",
-    )
-
-
-def _is_flat(data_type) -> bool:
-    return not isinstance(data_type, (StructType, ArrayType, MapType))
+    decoded = decode_manifests(
+        manifest_docs.where(F.col("path").endswith("/" + MANIFEST_NAME)).withColumnRenamed("path", "manifest_path"),
+        ("manifest_id", "scan_id", "manifest_path"))
+    return keyed.join(decoded, ["scan_id", "manifest_path"], "left").drop("manifest_path").withColumn(
+        "has_metadata", F.coalesce("has_metadata", F.lit(False)))
 
 
 def current_components(components: DataFrame, scans: DataFrame) -> DataFrame:

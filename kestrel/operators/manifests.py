@@ -276,7 +276,7 @@ def decode_manifests(manifests: DataFrame, keep: tuple[str, ...] = ("manifest_id
     """
     source = manifests.select(*keep, "content")
     schema = StructType([source.schema[c] for c in keep] + list(_DECODED_FIELDS.fields))
-    decoded = python_ready(source, *keep).mapInArrow(_decoder(tuple(keep)), schema)
+    decoded = python_ready(source).mapInArrow(_decoder(tuple(keep)), schema)
     return decoded.select(
         *keep,
         F.col("reason").isNull().alias("has_metadata"),

@@ -90,11 +90,21 @@ class Catalog:
     @cached_property
     def components(self) -> DataFrame:
         """Inventory rows without manifests: enough for name-only reports."""
+        if self.store:
+            return self._stored_inventory()
         return self._components_of(self.scan_table)
 
+    def _stored_inventory(self, wanted: DataFrame | None = None) -> DataFrame:
+        """Inventory rows of the store, of all versions or the ``wanted`` ones."""
+        version = parse_version(F.col("version"))
+        return self.store.inventory(wanted).withColumns({
+            "version_key": version.getField("key"), "is_snapshot": version.getField("is_snapshot")})
+
     @cached_property
     def inventory(self) -> DataFrame:
         """Inventory rows with their decoded manifests."""
+        if self.store:
+            return self._stored_inventory()
         return self.keep(inv.with_manifests(self.components, self._manifests_of(self.scan_table), self.config))
 
     def release_targets(self) -> DataFrame:
@@ -127,7 +137,7 @@ class Catalog:
         """
         wanted = versions.select("distribution", "version").distinct()
         if self.store:
-            return self.store.inventory().join(wanted, ["distribution", "version"], "left_semi")
+            return self._stored_inventory(wanted)
         chosen = self.scan_table.join(wanted, ["distribution", "version"], "left_semi")
         return inv.with_manifests(self._components_of(chosen), self._manifests_of(chosen), self.config)
 

@@ -29,6 +29,7 @@ from kestrel.plans.catalog import Catalog
 from kestrel.schema import METADATA_DDL
 from kestrel.session import cut_lineage, work_folder
 from kestrel.sources import yaml_inventory as yml
+from kestrel.sources.files import read_files, write_files
 from kestrel.sources.store import CatalogStore
 from kestrel.sources.tables import read_table
 
@@ -110,7 +111,7 @@ def scan_inventory(spark: SparkSession, root: str) -> DataFrame:
 def manifest_error_summary(spark: SparkSession, root: str) -> DataFrame:
     """Unusable manifests of the counting scans per tree, version and reason."""
     catalog = Catalog(spark, root)
-    counting = catalog.scans.select("scan_id", "distribution", "version")
+    counting = catalog.scan_table.select("scan_id", "distribution", "version")
     manifests = catalog.sources.manifest_docs.select("manifest_id", "scan_id", "content").join(
         counting, "scan_id")
     decoded = man.decode_manifests(manifests, ("manifest_id", "distribution", "version"))
@@ -121,40 +122,42 @@ def manifest_error_summary(spark: SparkSession, root: str) -> DataFrame:
 # Row-local views of the inventory
 # ---------------------------------------------------------------------------
 
-def drop_experimental(spark: SparkSession, root: str) -> DataFrame:
+def drop_experimental(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Inventory rows without the experimental ``x{type}`` components."""
-    return inv.drop_experimental(Catalog(spark, root).components).select(*INVENTORY_COLUMNS)
+    return inv.drop_experimental(Catalog(spark, root, store_root=store_root).components).select(*INVENTORY_COLUMNS)
 
 
-def flag_unmaintained(spark: SparkSession, root: str) -> DataFrame:
+def flag_unmaintained(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Every inventory row with whether its stability has an ``unmaintained`` level."""
-    return inv.flag_unmaintained(Catalog(spark, root).inventory).select(*INVENTORY_COLUMNS, "unmaintained")
+    catalog = Catalog(spark, root, store_root=store_root)
+    return inv.flag_unmaintained(catalog.inventory).select(*INVENTORY_COLUMNS, "unmaintained")
 
 
-def filter_subtype(spark: SparkSession, root: str, subtype: str | None = None) -> DataFrame:
+def filter_subtype(spark: SparkSession, root: str, subtype: str | None = None,
+                   store_root: str | None = None) -> DataFrame:
     """Inventory rows of one subtype; ``None`` selects rows without one."""
-    return inv.filter_subtype(Catalog(spark, root).components, subtype).select(*INVENTORY_COLUMNS)
+    return inv.filter_subtype(Catalog(spark, root, store_root=store_root).components, subtype).select(*INVENTORY_COLUMNS)
 
 
-def signal_stability(spark: SparkSession, root: str) -> DataFrame:
+def signal_stability(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """One level per signal of every inventory component."""
-    return inv.signal_stability(Catalog(spark, root).inventory)
+    return inv.signal_stability(Catalog(spark, root, store_root=store_root).inventory)
 
 
-def subtype_coverage(spark: SparkSession, root: str) -> DataFrame:
+def subtype_coverage(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Distinct subtypes per inventory and component type, with component counts."""
-    return inv.subtype_coverage(Catalog(spark, root).components)
+    return inv.subtype_coverage(Catalog(spark, root, store_root=store_root).components)
 
 
-def inventory_counts(spark: SparkSession, root: str) -> DataFrame:
+def inventory_counts(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Component counts per tree, version and type, with subtotals."""
-    catalog = Catalog(spark, root, materialize=True)
-    return inv.inventory_counts(catalog.inventory, catalog.stored)
+    catalog = Catalog(spark, root, store_root=store_root)
+    return inv.inventory_counts(catalog.inventory, catalog.stored if store_root else catalog.scan_table)
 
 
-def component_vocabulary(spark: SparkSession, root: str) -> DataFrame:
+def component_vocabulary(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """All distinct component names across the history."""
-    return inv.component_vocabulary(Catalog(spark, root).components)
+    return inv.component_vocabulary(Catalog(spark, root, store_root=store_root).components)
 
 
 # ---------------------------------------------------------------------------
@@ -177,19 +180,20 @@ def next_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return ver.next_snapshot(read_table(spark, root, "repo_tags"))
 
 
-def list_versions(spark: SparkSession, root: str) -> DataFrame:
+def list_versions(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Stored versions, newest first, with their position."""
-    return ver.list_versions(Catalog(spark, root).stored)
+    return ver.list_versions(Catalog(spark, root, store_root=store_root).stored)
 
 
-def filter_versions(spark: SparkSession, root: str, kind: str = "release") -> DataFrame:
+def filter_versions(spark: SparkSession, root: str, kind: str = "release", store_root: str | None = None) -> DataFrame:
     """Stored releases only (``kind='release'``) or snapshots only (``kind='snapshot'``)."""
-    return ver.filter_versions(Catalog(spark, root).stored, kind)
+    return ver.filter_versions(Catalog(spark, root, store_root=store_root).stored, kind)
 
 
-def release_pairs(spark: SparkSession, root: str) -> DataFrame:
+def release_pairs(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Each stored release with the stored release before it."""
-    return ver.release_pairs(Catalog(spark, root).stored).select("distribution", "old_version", "new_version")
+    pairs = ver.release_pairs(Catalog(spark, root, store_root=store_root).stored)
+    return pairs.select("distribution", "old_version", "new_version")
 
 
 def _publish_targets(catalog: Catalog) -> DataFrame:
@@ -197,21 +201,21 @@ def _publish_targets(catalog: Catalog) -> DataFrame:
         "target_version", "target_key").distinct()
 
 
-def resolve_versions(spark: SparkSession, root: str) -> DataFrame:
+def resolve_versions(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Stored version each tree uses for every requested publish target."""
-    catalog = Catalog(spark, root, materialize=True)
+    catalog = Catalog(spark, root, materialize=True, store_root=store_root)
     return catalog.resolve(_publish_targets(catalog))
 
 
-def pending_versions(spark: SparkSession, root: str) -> DataFrame:
+def pending_versions(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Specific-version requests that still need a scan."""
-    catalog = Catalog(spark, root)
+    catalog = Catalog(spark, root, store_root=store_root)
     return ver.pending_versions(catalog.sources.run_requests, catalog.stored)
 
 
-def unscanned_releases(spark: SparkSession, root: str) -> DataFrame:
+def unscanned_releases(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Tagged releases without a listing."""
-    catalog = Catalog(spark, root)
+    catalog = Catalog(spark, root, store_root=store_root)
     return ver.unscanned_releases(catalog.sources.repo_tags, catalog.stored)
 
 
@@ -221,9 +225,9 @@ def validate_requests(spark: SparkSession, root: str) -> DataFrame:
     return ref.validate_requests(catalog.sources.run_requests, catalog.sources.tree_files)
 
 
-def version_mismatch_report(spark: SparkSession, root: str) -> DataFrame:
+def version_mismatch_report(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Per publish request and tree, the version used and the rule that chose it."""
-    catalog = Catalog(spark, root, materialize=True)
+    catalog = Catalog(spark, root, materialize=True, store_root=store_root)
     targets = catalog.publish_targets()
     return hist.version_mismatch_report(targets, catalog.resolve(_publish_targets(catalog)))
 
@@ -232,23 +236,24 @@ def version_mismatch_report(spark: SparkSession, root: str) -> DataFrame:
 # Merged catalogs, matrices and tables
 # ---------------------------------------------------------------------------
 
-def merge_inventories(spark: SparkSession, root: str) -> DataFrame:
+def merge_inventories(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """The merged core and contrib catalog of every publish target."""
-    catalog = Catalog(spark, root, materialize=True)
+    catalog = Catalog(spark, root, materialize=True, store_root=store_root)
     return catalog.merged(_publish_targets(catalog)).select(*MERGED_COLUMNS)
 
 
-def display_distributions(spark: SparkSession, root: str) -> DataFrame:
+def display_distributions(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Displayed distributions of every merged component."""
-    catalog = Catalog(spark, root, materialize=True)
+    catalog = Catalog(spark, root, materialize=True, store_root=store_root)
     return catalog.merged(_publish_targets(catalog)).select(
         "target_version", "component_type", "name",
         ren.display_distributions(F.col("distributions")).alias("display"))
 
 
-def stability_matrix(spark: SparkSession, root: str, config: CatalogConfig = DEFAULT_CONFIG) -> DataFrame:
+def stability_matrix(spark: SparkSession, root: str, config: CatalogConfig = DEFAULT_CONFIG,
+                     store_root: str | None = None) -> DataFrame:
     """The stability matrix of every publish target."""
-    catalog = Catalog(spark, root, config, materialize=True)
+    catalog = Catalog(spark, root, config, materialize=True, store_root=store_root)
     return ren.stability_matrix(catalog.merged(_publish_targets(catalog)), config).select(*MATRIX_COLUMNS)
 
 
@@ -278,9 +283,9 @@ def render_tables(spark: SparkSession, root: str, config: CatalogConfig = DEFAUL
     return _rendered(catalog, _publish_targets(catalog))
 
 
-def unmaintained_report(spark: SparkSession, root: str) -> DataFrame:
+def unmaintained_report(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Unmaintained components in each publish target's merged catalog."""
-    catalog = Catalog(spark, root, materialize=True)
+    catalog = Catalog(spark, root, materialize=True, store_root=store_root)
     return hist.unmaintained_report(catalog.merged(_publish_targets(catalog)))
 
 
@@ -299,24 +304,24 @@ def release_changelog(spark: SparkSession, root: str, store_root: str | None = N
     return dif.diff_sides(_release_sides(catalog)).select(*CHANGE_COLUMNS)
 
 
-def added_components(spark: SparkSession, root: str) -> DataFrame:
+def added_components(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Components new in each contrib release."""
-    return dif.added_components(_release_sides(Catalog(spark, root, materialize=True)))
+    return dif.added_components(_release_sides(Catalog(spark, root, materialize=True, store_root=store_root)))
 
 
-def removed_components(spark: SparkSession, root: str) -> DataFrame:
+def removed_components(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Components gone in each contrib release."""
-    return dif.removed_components(_release_sides(Catalog(spark, root, materialize=True)))
+    return dif.removed_components(_release_sides(Catalog(spark, root, materialize=True, store_root=store_root)))
 
 
-def stability_changes(spark: SparkSession, root: str) -> DataFrame:
+def stability_changes(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Signals whose stability level changed in each contrib release."""
-    return dif.stability_changes(_release_sides(Catalog(spark, root, materialize=True)))
+    return dif.stability_changes(_release_sides(Catalog(spark, root, materialize=True, store_root=store_root)))
 
 
-def distribution_changes(spark: SparkSession, root: str) -> DataFrame:
+def distribution_changes(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Distributions gained and lost in each contrib release."""
-    return dif.distribution_changes(_release_sides(Catalog(spark, root, materialize=True)))
+    return dif.distribution_changes(_release_sides(Catalog(spark, root, materialize=True, store_root=store_root)))
 
 
 def changelog_markdown(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
@@ -360,13 +365,13 @@ def _labelled_targets(labels: DataFrame) -> DataFrame:
 
 
 def diff_inventories(spark: SparkSession, root: str, old_version: str | None = None,
-                     new_version: str | None = None) -> DataFrame:
+                     new_version: str | None = None, store_root: str | None = None) -> DataFrame:
     """All changes between two merged inventories.
 
     Without arguments the newest stored contrib release is compared with the
     release before it, which is what a release's changelog shows.
     """
-    catalog = Catalog(spark, root, materialize=True)
+    catalog = Catalog(spark, root, materialize=True, store_root=store_root)
     if old_version is None and new_version is None:
         pairs = (
             ver.release_pairs(catalog.stored).where(F.col("distribution") == "contrib")
@@ -409,25 +414,30 @@ def marker_audit(spark: SparkSession, root: str) -> DataFrame:
     return pg.marker_audit(read_table(spark, root, "doc_pages"))
 
 
-def _routed(catalog: Catalog) -> DataFrame:
+def _routed(catalog: Catalog, pages: DataFrame) -> DataFrame:
     requests = catalog.publish_targets().where(
         F.col("target_version").isNotNull() & F.col("docs_root").isNotNull())
     sections = _rendered(catalog, requests.select("target_version", "target_key").distinct())
-    pages = pg.read_pages(catalog.sources.doc_pages)
     return pg.route_sections(sections, requests.select("request_id", "docs_root", "target_version"), pages,
                              catalog.config)
 
 
-def route_sections(spark: SparkSession, root: str) -> DataFrame:
+def route_sections(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Page and marker of each rendered table of each publish request, with its status."""
-    return _routed(Catalog(spark, root, materialize=True)).select("request_id", "table_key", "path", "marker_id", "status")
+    catalog = Catalog(spark, root, materialize=True, store_root=store_root)
+    return _routed(catalog, pg.read_pages(catalog.sources.doc_pages)).select(
+        "request_id", "table_key", "path", "marker_id", "status")
+
+
+def _updates(catalog: Catalog, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Where each table of each publish request goes, and the updates of pages that follow."""
+    routed = catalog.keep(_routed(catalog, pages))
+    return routed, pg.section_updates(routed, catalog.sources.run_requests.select("request_id", "requested_at"))
 
 
 def _patched_pages(catalog: Catalog) -> tuple[DataFrame, DataFrame]:
-    routed = catalog.keep(_routed(catalog))
-    requested_at = catalog.sources.run_requests.select("request_id", "requested_at")
-    updates = pg.section_updates(routed, requested_at)
     pages = pg.read_pages(catalog.sources.doc_pages)
+    routed, updates = _updates(catalog, pages)
     return routed, pg.rewrite_pages(pages, updates, catalog.config)
 
 
@@ -478,18 +488,18 @@ def _known(catalog: Catalog) -> DataFrame:
     return spl.known_words(findings, vocabulary, catalog.sources.doc_pages)
 
 
-def known_words(spark: SparkSession, root: str) -> DataFrame:
+def known_words(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Per page with findings, the flagged words that are component names."""
-    return _known(Catalog(spark, root))
+    return _known(Catalog(spark, root, store_root=store_root))
 
 
 def _spelling_updates(catalog: Catalog) -> DataFrame:
     return spl.update_spelling_ignores(_known(catalog), catalog.sources.doc_pages)
 
 
-def merge_ignore_words(spark: SparkSession, root: str) -> DataFrame:
+def merge_ignore_words(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Pages with flagged component names, their ignore lists merged."""
-    catalog = Catalog(spark, root)
+    catalog = Catalog(spark, root, store_root=store_root)
     known = _known(catalog).where(F.size("words") > 0)
     pages = catalog.sources.doc_pages.select("page_id", "docs_root", "path", "content")
     merged = spl.merge_ignore_words(F.col("content"), F.col("words"))
@@ -497,36 +507,69 @@ def merge_ignore_words(spark: SparkSession, root: str) -> DataFrame:
         "page_id", merged["updated"].alias("updated"), merged["content"].alias("content"))
 
 
-def update_spelling_ignores(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+def update_spelling_ignores(spark: SparkSession, root: str, output_root: str | None = None,
+                            store_root: str | None = None) -> DataFrame:
     """Add flagged component names to the pages' ignore lists and write the rewritten pages.
 
     Rewritten pages go to ``output_root`` (by default a new folder below the
-    checkpoint root); the result has one row per page with findings.
+    checkpoint root), and the summary of each docs root to ``{output_root}.report``.
+    The result has one row per page with findings.
     """
-    catalog = Catalog(spark, root)
+    catalog = Catalog(spark, root, store_root=store_root)
     updates = cut_lineage(_spelling_updates(catalog))
     target = output_root or work_folder(spark, "spelling-pages")
     spl.write_rewritten(updates, target)
+    spl.spelling_summary(updates, spl.read_spell_report(catalog.sources.spell_report)).write.parquet(f"{target}.report")
     return updates.select("docs_root", "path", "updated", "missing", "words_added", "content")
 
 
-def spelling_summary(spark: SparkSession, root: str) -> DataFrame:
+def spelling_summary(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Per docs root, pages updated and words added, then what is left flagged."""
-    catalog = Catalog(spark, root)
+    catalog = Catalog(spark, root, store_root=store_root)
     findings = spl.read_spell_report(catalog.sources.spell_report)
     return spl.spelling_summary(_spelling_updates(catalog), findings)
 
 
+def update_docs_site(spark: SparkSession, root: str, output_root: str | None = None, config: CatalogConfig = DEFAULT_CONFIG,
+                     store_root: str | None = None) -> DataFrame:
+    """The whole documentation update: publish tables, then add flagged component names to ignore lists.
+
+    Every page in which a section was found or an ignore list merged is written as
+    a file ``{output_root}/{docs_root}/{path}``. A table beside that folder,
+    ``{output_root}.report``, has per docs root the pages updated, the words added,
+    and the findings and pages left. Neither may exist yet; by default they are new
+    and below the checkpoint root. Returns the written pages, with the numbers of
+    sections replaced and words added.
+    """
+    catalog = Catalog(spark, root, config, materialize=True, store_root=store_root)
+    pages = pg.read_pages(pg.latest_pages(catalog.sources.doc_pages))
+    sections = pg.replace_sections(pages, _updates(catalog, pages)[1], config)
+    findings = spl.read_spell_report(catalog.sources.spell_report)
+    spelled = catalog.sources.run_requests.where((F.col("mode") == "spelling") & F.col("docs_root").isNotNull()).select("docs_root")
+    known = spl.known_words(findings.join(spelled.distinct(), "docs_root", "left_semi"),
+                            inv.component_vocabulary(catalog.components), pages)
+    changed = cut_lineage(spl.changed_pages(pages, sections, known))
+    target = output_root or work_folder(spark, "site")
+    write_files(changed.select(F.concat_ws("/", "docs_root", "path").alias("path"), "content"), target)
+    spl.spelling_summary(changed.withColumn("updated", F.lit(True)), findings).write.parquet(f"{target}.report")
+    return changed.select("docs_root", "path", "sections", "words_added", "content")
+
+
 # ---------------------------------------------------------------------------
 # Inventory documents
 # ---------------------------------------------------------------------------
 
-def export_inventory_yaml(spark: SparkSession, root: str) -> DataFrame:
+def export_inventory_yaml(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """One YAML document per stored tree, version and component type."""
-    catalog = Catalog(spark, root, materialize=True)
+    catalog = Catalog(spark, root, materialize=True, store_root=store_root)
     return yml.export_inventory(catalog.inventory, catalog.stored, catalog.config)
 
 
+def export_inventory_files(spark: SparkSession, root: str, folder: str, store_root: str | None = None) -> None:
+    """Write the exported documents as files below ``folder``, which must not exist yet."""
+    write_files(export_inventory_yaml(spark, root, store_root), folder)
+
+
 def import_inventory_yaml(spark: SparkSession, root: str) -> DataFrame:
     """Component rows read back from the exported documents."""
     documents = export_inventory_yaml(spark, root)
@@ -549,25 +592,25 @@ def import_inventory_files(spark: SparkSession, folder: str) -> DataFrame:
 # History reports
 # ---------------------------------------------------------------------------
 
-def component_lifetimes(spark: SparkSession, root: str) -> DataFrame:
+def component_lifetimes(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """First and last release of every component, with release and gap counts."""
-    catalog = Catalog(spark, root)
+    catalog = Catalog(spark, root, store_root=store_root)
     return hist.component_lifetimes(catalog.components, catalog.stored)
 
 
-def stability_timeline(spark: SparkSession, root: str) -> DataFrame:
+def stability_timeline(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Runs of consecutive releases with the same level, per component signal."""
-    return hist.stability_timeline(Catalog(spark, root).inventory)
+    return hist.stability_timeline(Catalog(spark, root, store_root=store_root).inventory)
 
 
-def maintainer_load(spark: SparkSession, root: str) -> DataFrame:
+def maintainer_load(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Per release and code owner, the components they maintain, alone or not."""
-    return hist.maintainer_load(Catalog(spark, root).inventory)
+    return hist.maintainer_load(Catalog(spark, root, store_root=store_root).inventory)
 
 
-def metric_changes(spark: SparkSession, root: str) -> DataFrame:
+def metric_changes(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Metrics that components gained, lost or redefined from one release to the next."""
-    catalog = Catalog(spark, root, materialize=True)
+    catalog = Catalog(spark, root, materialize=True, store_root=store_root)
     return hist.metric_changes(catalog.inventory, ver.release_pairs(catalog.stored))
 
 
@@ -631,7 +674,8 @@ def remove_snapshots(spark: SparkSession, root: str, distribution: str | None =
     store = _new_store(spark, None)
     ref.backfill(store, catalog.scans, catalog.components.select(
         *INVENTORY_COLUMNS, "directory", F.lit(None).cast("boolean").alias("has_metadata"),
-        F.lit(None).cast(METADATA_DDL).alias("metadata"), F.lit(None).cast("string").alias("manifest_json"), "scan_id"))
+        F.lit(None).cast(METADATA_DDL).alias("metadata"), F.lit(None).cast("string").alias("manifest_json"), "scan_id",
+        inv.repository_column(catalog.config).alias("repository")))
     return ref.remove_snapshots(store, distribution)
 
 
@@ -643,10 +687,17 @@ def backfill_catalog(spark: SparkSession, root: str, store_root: str | None = No
     catalog = Catalog(spark, root, materialize=True)
     store = _new_store(spark, store_root)
     ref.backfill(store, catalog.scans, catalog.inventory_of)
-    usable = store.inventory().groupBy("distribution", "version").agg(F.count_if("has_metadata").alias("with_metadata"))
-    return store.versions().join(usable, ["distribution", "version"], "left").select(
-        "distribution", "version", inv.repository_column(catalog.config).alias("repository"),
-        "is_snapshot", "scan_id", "components", F.coalesce("with_metadata", F.lit(0)).cast("bigint").alias("with_metadata"))
+    return ref.stored_counts(store).select(
+        "distribution", "version", F.coalesce("repository", inv.repository_column(catalog.config)).alias("repository"),
+        "is_snapshot", "scan_id", "components", "with_metadata")
+
+
+def restore_catalog(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Build the stored catalog from inventory files ``{folder}/{distribution}/{version}/{type}.yaml`` alone.
+
+    Returns every restored version with its repository and the numbers of its files and components.
+    """
+    return ref.restore(_new_store(spark, store_root), yml.parse_documents(read_files(spark, folder, ".yaml")))
 
 
 # ---------------------------------------------------------------------------

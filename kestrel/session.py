@@ -15,7 +15,8 @@ def build_session(app_name: str = "kestrel", master: str | None = None,
     Adaptive execution coalesces small shuffle partitions, splits skewed join
     partitions and turns a sort-merge join into a broadcast join only after it
     has measured the smaller side, which is how the operators in this package
-    expect broadcasts to be chosen.
+    expect broadcasts to be chosen. Small partitions are kept apart where cores
+    are free, because decoding manifests costs far more than its bytes suggest.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -23,6 +24,7 @@ def build_session(app_name: str = "kestrel", master: str | None = None,
     builder = (
         builder.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
@@ -88,17 +90,12 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def python_ready(df: DataFrame, *keys: str) -> DataFrame:
-    """Spread rows over enough tasks before a CPU-heavy Python step.
+def python_ready(df: DataFrame) -> DataFrame:
+    """Spread rows evenly over tasks before a CPU-heavy Python step.
 
     A small input (one Parquet row group, or a join result that adaptive
-    execution coalesced) would otherwise reach ``mapInPandas`` as one task and
-    use one core. An explicit partition count is kept by adaptive execution; it
-    is the larger of the shuffle partition setting and the cluster's cores, so
-    the step stays spread out as the data grows.
+    execution coalesced) would otherwise reach the step as one task and use one
+    core. Rebalancing lets adaptive execution choose the number of tasks by the
+    size of the rows, so that tasks stay alike however much data there is.
     """
-    spark = df.sparkSession
-    context = _context(spark)
-    cores = context.defaultParallelism if context is not None else 0
-    count = max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores)
-    return df.repartition(count, *keys)
+    return df.hint("rebalance")

@@ -32,6 +32,16 @@ def test_no_python_after_materialized_ingestion(spark, data_dir):
 
 
 def test_manifest_decoding_is_spread(spark, data_dir):
-    root = os.path.join(data_dir, "sf0.001")
-    decoded = jobs.ingest_manifests(spark, root)
+    """Tasks follow the size of the text: all cores are used once there is enough of it for each."""
+    decoded = jobs.ingest_manifests(spark, os.path.join(data_dir, "sf0.1"))
     assert decoded.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
+def test_manifest_text_is_moved_once(spark, data_dir):
+    paired = jobs.attach_metadata(spark, os.path.join(data_dir, "sf0.01"))
+    paired.count()
+    moved = [line for line in _plan(paired).split("== Initial Plan ==")[0].split("\n") if "Exchange" in line]
+    assert sum("REBALANCE" in line for line in moved) == 1
+    tree = paired._jdf.queryExecution().sparkPlan().toString()
+    # What meets the components are the decoder's results: no join is above a column with the text.
+    assert "content" not in "".join(line for line in tree.split("\n") if "Join" in line or "Project" in line and "has_metadata" in line)

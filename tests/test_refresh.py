@@ -7,12 +7,16 @@ import re
 import tempfile
 
 import pytest
+import yaml
 from pyspark.sql import functions as F
 
 from kestrel.operators import refresh as ref
 from kestrel.plans import jobs
 from kestrel.plans.catalog import Catalog
+from kestrel.sources.files import write_files
 from kestrel.sources.store import CatalogStore
+from tests.conftest import rows_of
+from tests.helpers import inventory, metadata
 
 VERSION = re.compile(r"[0-9]+\.[0-9]+\.[0-9]+")
 
@@ -214,3 +218,56 @@ def test_serve_scan_requests(spark, root):
                 for r in got.collect()} == expected
         assert {(r.distribution, r.version) for r in store.versions().collect()} == {
             (tree, v) for tree, versions in stored.items() for v in versions}
+
+
+def test_dropped_partitions_are_not_read(spark, tmp_path):
+    """Only partitions of live versions are listed: reports on the store never open those of dropped ones."""
+    rows = inventory(spark, [(tree, version, "receiver", None, f"r{i}", metadata({"beta": ["logs"]}))
+                             for tree in ("core", "co=n/t%") for version in ("v1.0.0", "v1.0.1-SNAPSHOT") for i in range(3)])
+    rows = rows.withColumns({"manifest_json": F.lit("{}"), "scan_id": F.lit(1).cast("long"), "repository": F.lit("repo")})
+    store = CatalogStore(spark, f"{tmp_path}/store")
+    versions = rows.select("distribution", "version", "is_snapshot", "scan_id").distinct()
+    store.store(rows, versions)
+    assert store.inventory().count() == 12 and len(store.inventory().inputFiles()) == 4
+    assert {r.repository for r in store.versions().collect()} == {"repo"}
+    removed = ref.remove_snapshots(store, "core").collect()
+    assert [(r.distribution, r.removed, r.releases) for r in removed] == [("core", 1, 1)]
+    left = store.inventory()
+    assert left.count() == 9 and not [f for f in left.inputFiles() if "distribution=core/version=v1.0.1-SNAPSHOT" in f]
+    # Other partitions may even be gone or damaged.
+    for file in (tmp_path / "store" / "components").glob("*/distribution=core/version=v1.0.1-SNAPSHOT/*.parquet"):
+        file.write_bytes(b"no parquet")
+    wanted = spark.createDataFrame([("core", "v1.0.0")], "distribution string, version string")
+    assert store.inventory().count() == 9 and store.inventory(wanted).count() == 3
+
+
+def test_restore_from_files(spark, tmp_path):
+    """Records without a name are set aside, other folders skipped, and the first repository counts."""
+    def document(kind, repository, components):
+        return yaml.safe_dump({"component_type": kind, "repository": repository, "components": components})
+
+    good = {"name": "a", "metadata": {"status": {"stability": {"beta": ["logs"]}}}}
+    files = {"core/v1.0.0/connector.yaml": document("connector", "", [good]),
+             "core/v1.0.0/exporter.yaml": document("exporter", "first", []),
+             "core/v1.0.0/receiver.yaml": document("receiver", "second", [good, {"has_metadata": False}, {"name": "b", "has_metadata": False}]),
+             "core/0.9.0/receiver.yaml": document("receiver", None, [good]), "core/latest/receiver.yaml": document("receiver", "x", [good])}
+    write_files(spark.createDataFrame(list(files.items()), "path string, content string"), f"{tmp_path}/in")
+    for _ in range(2):
+        rows = {tuple(r) for r in jobs.restore_catalog(spark, f"{tmp_path}/in", f"{tmp_path}/store").collect()}
+        assert rows == {("core", "v1.0.0", "first", 3, 3, 2), ("core", "v0.9.0", "", 1, 1, 1)}
+    rejected = spark.read.parquet(f"{tmp_path}/store/rejected").distinct().collect()
+    assert [(r.version, r.component_type, r.ordinal) for r in rejected] == [("v1.0.0", "receiver", 1)]
+
+
+@pytest.mark.parametrize("job", ["merge_inventories", "unmaintained_report", "stability_changes", "component_lifetimes",
+                                 "diff_inventories", "inventory_counts", "export_inventory_yaml"])
+def test_reports_from_the_store_equal_those_from_the_tables(spark, data_dir, shared_store, job):
+    root = os.path.join(data_dir, "sf0.001")
+    assert rows_of(getattr(jobs, job)(spark, root, store_root=shared_store)) == rows_of(getattr(jobs, job)(spark, root))
+
+
+@pytest.fixture(scope="module")
+def shared_store(spark, data_dir):
+    folder = tempfile.mkdtemp(prefix="store-") + "/store"
+    jobs.backfill_catalog(spark, os.path.join(data_dir, "sf0.001"), folder)
+    return folder
