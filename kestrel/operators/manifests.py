@@ -89,55 +89,54 @@ def _is_blank(text: str) -> bool:
     return all(not line.strip() or line.lstrip().startswith("#") for line in text.split("\n"))
 
 
-def _check_sortable(values: object) -> None:
-    if isinstance(values, list):
-        sorted(values)
+# Places whose values the catalog puts in order; ``*`` stands for every entry of a mapping.
+ORDERED = (
+    "status.stability", "status.stability.*", "status.distributions", "status.unsupported_platforms",
+    "attributes", "attributes.*.enum", "resource_attributes", "resource_attributes.*.enum",
+    "metrics", "metrics.*.attributes",
+)
+# Those of them that hold named entries, and whether an empty value of another kind will do.
+NAMED_ENTRIES = {"status.stability": False, "attributes": True, "resource_attributes": True, "metrics": True}
+STATUS_FIELDS = ("class", "stability", "distributions", "codeowners", "unsupported_platforms")
 
 
-def _check_entries(entries: object, list_field: str) -> None:
-    """Attributes and metrics: key order and the one sorted list of each entry."""
-    if not entries:
-        return
-    sorted(entries.keys())
-    for entry in entries.values():
-        if isinstance(entry, dict) and list_field in entry:
-            _check_sortable(entry[list_field])
+def _values_at(value: object, place: list[str]) -> Iterator[object]:
+    """What a document has at ``place``: nothing where a mapping on the way lacks the name or is none."""
+    if not place:
+        yield value
+    elif isinstance(value, dict):
+        for name in value if place[0] == "*" else [place[0]] if place[0] in value else []:
+            yield from _values_at(value[name], place[1:])
 
 
-# Status fields the catalog reads; a text status that contains one of these
-# names is indexed like a mapping and fails.
-STATUS_FIELDS = ("class", "stability", "distributions", "codeowners", "unsupported_platforms")
+def _has_order(value: object) -> bool:
+    """Whether the items of a list, or the names of a mapping, can be compared with each other."""
+    try:
+        return not isinstance(value, (list, dict)) or sorted(value) is not None
+    except TypeError:
+        return False
 
 
-def _validate(doc: dict) -> None:
-    """Raise ``_Unusable`` when normalizing the raw document would fail.
+def _check_shape(doc: dict) -> None:
+    """Raise ``_Unusable`` for a document that the catalog cannot hold.
 
-    Runs on the document as loaded, before keys become text, so mixed key types
-    (which cannot be sorted) are caught as they would be when sorting.
+    A usable document has a status with fields, and an order wherever the catalog
+    keeps one. The document must be as it was loaded: once its keys are text, they
+    can always be compared.
     """
-    if "status" in doc:
-        status = doc["status"]
-        if status is None:
-            raise _Unusable("null_status", "status is null")
-        if isinstance(status, (bool, int, float)):
-            raise _Unusable("other", "status is a scalar")
-        if isinstance(status, str) and any(field in status for field in STATUS_FIELDS):
-            raise _Unusable("other", "status is text, not a mapping")
-        if isinstance(status, dict):
-            if "stability" in status:
-                stability = status["stability"]
-                if stability is None:
-                    raise _Unusable("null_stability", "status.stability is null")
-                for level in sorted(stability.keys()):
-                    _check_sortable(stability[level])
-            for key in ("distributions", "unsupported_platforms"):
-                if key in status:
-                    _check_sortable(status[key])
-    for key in ("attributes", "resource_attributes"):
-        if key in doc:
-            _check_entries(doc[key], "enum")
-    if "metrics" in doc:
-        _check_entries(doc["metrics"], "attributes")
+    for place, reason in (("status", "null_status"), ("status.stability", "null_stability")):
+        if None in list(_values_at(doc, place.split("."))):
+            raise _Unusable(reason, f"{place} is null")
+    status = doc.get("status", {})
+    # A text that merely mentions no field is an unused remark, not a failed status.
+    if isinstance(status, (bool, int, float)) or isinstance(status, str) and any(map(status.__contains__, STATUS_FIELDS)):
+        raise _Unusable("other", "status has no fields")
+    for place in ORDERED:
+        for value in _values_at(doc, place.split(".")):
+            if place in NAMED_ENTRIES and not isinstance(value, dict) and (value or not NAMED_ENTRIES[place]):
+                raise _Unusable("other", f"{place} has no named entries")
+            if not _has_order(value):
+                raise _Unusable("other", f"{place} holds values of kinds that have no common order")
 
 
 def _typed_view(doc: dict) -> dict:
@@ -206,7 +205,7 @@ def decode_manifest(text: str | None) -> tuple[str | None, str | None, str | Non
             raise _Unusable("not_mapping", "manifest is not a mapping")
         if not any(k in doc for k in KEPT_MANIFEST_KEYS):
             raise _Unusable("no_kept_keys", "manifest has none of the kept keys")
-        _validate(doc)
+        _check_shape(doc)
         kept = json.dumps(_typed_view(plain), ensure_ascii=False, default=_json_default)
     except _Unusable as exc:
         return exc.reason, str(exc), None, full

@@ -132,3 +132,14 @@ def test_display_distributions(spark):
     df = spark.createDataFrame([(None,), ([],), (["k8S", "contrib", "core", "core"],)], "d array<string>")
     shown = [r.s for r in df.select(ren.display_distributions(F.col("d")).alias("s")).collect()]
     assert shown == ["contrib", "contrib", "contrib, core, core, K8s"]
+
+
+def test_unchanged_components_go_no_further(spark):
+    same, other = metadata({"beta": ["logs"], "alpha": ["traces"]}, ["core"]), metadata({"beta": ["logs"]}, ["core"])
+    rows = inventory(spark, [(tree, version, "receiver", None, name, text) for tree in ("core", "contrib") for version, texts in (
+        ("v1.0.0", {"same": same, "less": same, "none": None}), ("v1.1.0", {"same": same, "less": other, "none": None}))
+        for name, text in texts.items()])
+    merged = mrg.merge_inventories(rows, resolutions(spark, [(v, tree, v) for v in ("v1.0.0", "v1.1.0") for tree in ("core", "contrib")]))
+    sides = dif.paired_sides(merged, spark.createDataFrame([("v1.0.0", "v1.1.0")], "old_version string, new_version string"))
+    assert {r["name"] for r in sides.where("changed").collect()} == {"less"}
+    assert [tuple(r)[3:] for r in dif.diff_sides(sides).collect()] == [("stability", "less", "traces", "alpha", "-")]
