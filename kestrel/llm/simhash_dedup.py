@@ -125,15 +125,15 @@ def _keys(fp: pd.Series) -> pd.DataFrame:
 
 
 def linked_fingerprints(groups: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """Pairs ``(a, b)`` of ``groups(fp, first_id)`` ids whose fingerprints differ in 1 to ``max_distance`` bits."""
+    """Pairs ``(a, b)`` of the distinct fingerprints ``groups(fp)`` that differ in 1 to ``max_distance`` bits."""
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"the keys find fingerprints up to {MAX_DISTANCE} bits apart, not {max_distance}")
     keys = F.pandas_udf(_keys, "struct<own: array<long>, near: array<long>>")
-    keyed = cut_lineage(groups.select("fp", "first_id", keys("fp").alias("keys")))
-    own = keyed.select(F.explode("keys.own").alias("key"), "fp", F.col("first_id").alias("a"))
-    near = keyed.select(F.explode("keys.near").alias("key"), F.col("fp").alias("other"), F.col("first_id").alias("b"))
-    distance = F.bit_count(F.col("fp").bitwiseXOR(F.col("other")))
-    return own.join(near, "key").where((F.col("fp") != F.col("other")) & (distance <= max_distance)).select("a", "b")
+    keyed = cut_lineage(groups.select("fp", keys("fp").alias("keys")))
+    own = keyed.select(F.explode("keys.own").alias("key"), F.col("fp").alias("a"))
+    near = keyed.select(F.explode("keys.near").alias("key"), F.col("fp").alias("b"))
+    distance = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
+    return own.join(near, "key").where((F.col("a") != F.col("b")) & (distance <= max_distance)).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -144,16 +144,17 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = MAX_D
     first reduced to one row, so copies are never expanded into pairs.
 
     Null and empty texts have fingerprint zero and link like any other. Rows
-    with a null id are kept; they join the component of their fingerprint and
-    never name one. Repeated rows are repeated in the result, an empty table
+    with a null id link like any other, but never name a component; one without
+    any id has none. Repeated rows are repeated in the result, an empty table
     gives an empty one, and other columns of ``docs`` are not looked at.
     """
     prints = cut_lineage(fingerprints(docs, shingle))
     groups = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
-    found = smallest_reachable(linked_fingerprints(groups.where("first_id is not null"), max_distance))
-    components = groups.join(found, F.col("first_id") == F.col("node"), "left").select(
-        "fp", F.coalesce("component", "first_id").alias("component_id"))
-    return prints.join(components, "fp").select(
+    found = smallest_reachable(linked_fingerprints(groups, max_distance))
+    members = groups.join(found, F.col("fp") == F.col("node"), "left").select(
+        "fp", "first_id", F.coalesce("component", "fp").alias("component"))
+    components = members.join(members.groupBy("component").agg(F.min("first_id").alias("component_id")), "component")
+    return prints.join(components.select("fp", "component_id"), "fp").select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
 
 

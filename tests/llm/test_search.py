@@ -69,3 +69,18 @@ def test_few_and_no_candidates(spark, search):
     assert [(r["rank"], r["vec_id"]) for r in search(few.where("vec_id = 0"), few).orderBy("rank").collect()] == [(1, 3), (2, 4)]
     assert search(few.limit(0), few.limit(0)).count() == 0
     assert search(few.where("vec_id = 0"), few.where("vec_id = 0")).count() == 0
+
+
+def test_large_components_stay_exact(spark):
+    """Neighbouring large numbers, which are equal once rounded, keep their order."""
+    rng = np.random.default_rng(9)
+    for size in (2.0 ** 21, 2.0 ** 24 - 8):
+        points = np.concatenate([np.full((60, 4), size), np.zeros((60, 4))], axis=1) + rng.integers(0, 3, (60, 8))
+        rows = [(i, v.tolist()) for i, v in enumerate(points)]
+        whole = [(i, [int(np.floor(64 * x)) for x in v]) for i, v in rows]
+        found = segment_search.search(*(spark.createDataFrame([r for r in rows if r[0] % step == 0], "vec_id long, embedding array<double>")
+                                        for step in (20, 1)))
+        assert results(found) == expected(whole, lambda a, b: sum(x * y for x, y in zip(a, b)))
+    huge = spark.createDataFrame([(0, [2.0 ** 40]), (1, [2.0 ** 40])], "vec_id long, embedding array<double>")
+    with pytest.raises(Exception, match="does not fit"):
+        segment_search.search(huge, huge).collect()

@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from kestrel.llm import simhash_dedup as sd
 from kestrel.llm.components import smallest_reachable
@@ -74,3 +75,16 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] or 0 for r in kept.select("doc_id").collect()) == [0, 1, 3, 3, 4, 5]
     assert sd.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_rows_without_an_id_link_others(spark):
+    prints = [(7, 0b0000), (None, 0b0011), (5, 0b1111), (None, 1 << 40), (None, 1 << 60), (9, 1 << 60)]
+    docs = spark.createDataFrame([(i, str(fp)) for i, fp in prints], "doc_id long, text string")
+    given = docs.select("doc_id", F.col("text").cast("long").alias("fp"))
+    original, sd.fingerprints = sd.fingerprints, lambda *_: given
+    try:
+        rows = sd.near_duplicates(docs).collect()
+    finally:
+        sd.fingerprints = original
+    assert sorted((int(r["fingerprint"], 16), r["component_id"] or -1) for r in rows) == [
+        (0, 5), (0b0011, 5), (0b1111, 5), (1 << 40, 5), (1 << 60, 5), (1 << 60, 5)]
