@@ -598,6 +598,12 @@ def component_lifetimes(spark: SparkSession, root: str, store_root: str | None =
     return hist.component_lifetimes(catalog.components, catalog.stored)
 
 
+def removal_notice(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """For each component removed in a contrib release, how many releases before had announced it."""
+    catalog = Catalog(spark, root, materialize=True, store_root=store_root)
+    return hist.removal_notice(catalog.merged(catalog.release_targets()), catalog.stored)
+
+
 def stability_timeline(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Runs of consecutive releases with the same level, per component signal."""
     return hist.stability_timeline(Catalog(spark, root, store_root=store_root).inventory)

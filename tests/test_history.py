@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 from kestrel.functions.versions import parse_version
 from kestrel.plans import jobs
 from kestrel.plans.catalog import Catalog
+from kestrel.operators import history as hist
+from kestrel.operators import merge as mrg
 from kestrel.operators import render as ren
+from tests.conftest import rows_of
+from tests.helpers import inventory, metadata, resolutions
 from tests.test_refresh import key
 
 
@@ -144,3 +148,24 @@ def test_publish_change_summaries(spark, root):
         assert (row.summary is None) == (pair is None)
         if pair and r.target_version == r.resolved_version:
             assert row.summary == pair.markdown
+
+
+def test_removal_notice(spark):
+    """Runs of marked releases before a removal, with gaps, returns and missing manifests."""
+    going, fine = metadata({"deprecated": []}), metadata({"beta": ["logs"]})
+    history = {"announced": [fine, going, metadata({"unmaintained": ["logs"]}), ""], "sudden": [going, fine, "", ""],
+               "twice": [going, "", going, ""], "unknown": [going, None, going, ""], "kept": [going] * 4}
+    rows = inventory(spark, [(tree, f"v1.{n}.0", "receiver", None, name, text) for name, texts in history.items()
+                             for n, text in enumerate(texts) if text != "" for tree in ("core", "contrib")])
+    merged = mrg.merge_inventories(rows, resolutions(spark, [(f"v1.{n}.0", tree, f"v1.{n}.0") for n in range(4) for tree in ("core", "contrib")]))
+    stored = rows.select("distribution", "version", "is_snapshot", "version_key").distinct()
+    found = {(r["name"], r["old_version"], r["new_version"], r["notice"], r["notice_from"]) for r in hist.removal_notice(merged, stored).collect()}
+    assert found == {("announced", "v1.2.0", "v1.3.0", 2, "v1.1.0"), ("sudden", "v1.1.0", "v1.2.0", 0, None),
+                     ("twice", "v1.0.0", "v1.1.0", 1, "v1.0.0"), ("twice", "v1.2.0", "v1.3.0", 1, "v1.2.0"),
+                     ("unknown", "v1.2.0", "v1.3.0", 1, "v1.2.0")}
+
+
+def test_every_removal_has_a_notice(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    key = ["old_version", "new_version", "component_type", "name"]
+    assert rows_of(jobs.removal_notice(spark, root), key) == rows_of(jobs.removed_components(spark, root), key)
