@@ -12,7 +12,8 @@ import json
 
 import numpy as np
 
-BINS = 256
+# The least probability told apart from zero is ten to the power of minus this.
+DEPTH = 16.0
 
 
 class Pointers:
@@ -51,15 +52,14 @@ class Pointers:
         return ((word * 64 + place - at) << self.shift) | self.low[at]
 
 
-def quantise(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One byte per value, and the mean of each of the equally filled bins it names."""
-    if not len(values):
-        return np.zeros(0, np.uint8), np.zeros(BINS)
-    order = np.argsort(values, kind="stable")
-    code = np.empty(len(values), np.uint8)
-    code[order] = np.arange(len(values)) * BINS // len(values)
-    total = np.bincount(code, values, BINS)
-    return code, total / np.maximum(np.bincount(code, minlength=BINS), 1)
+def quantise(values: np.ndarray) -> np.ndarray:
+    """One byte for each probability. The steps are the same in every trie, and finer for likely words."""
+    depth = np.minimum(-np.log10(np.maximum(values, 10 ** -DEPTH)), DEPTH)
+    return np.rint(255 * np.sqrt(np.maximum(depth, 0) / DEPTH)).astype(np.uint8)
+
+
+# The probability that each byte stands for.
+PROBABILITIES = (10 ** (-DEPTH * (np.arange(256) / 255) ** 2)).astype(np.float32)
 
 
 class ContextTrie:
@@ -78,10 +78,10 @@ class ContextTrie:
         self.starts = Pointers(parts["low"], parts["words"], parts["ranks"], int(parts["shift"][0]))
 
     @classmethod
-    def train(cls, contexts: np.ndarray, words: np.ndarray, counts: np.ndarray, whole: np.ndarray) -> bytes:
+    def train(cls, contexts: np.ndarray, words: np.ndarray, counts: np.ndarray, whole: bool) -> bytes:
         """Bytes of the trie of distinct ``(context, word)`` pairs, sorted, with their counts.
 
-        A context without any word that is kept stays only where ``whole`` is set.
+        A context without any word that is kept stays only if ``whole`` is set.
         """
         first = np.flatnonzero(np.concatenate([[True], contexts[1:] != contexts[:-1]])) if len(contexts) else np.zeros(0, int)
         sizes = np.diff([*first, len(contexts)]) if len(first) else first
@@ -91,15 +91,15 @@ class ContextTrie:
         share = np.where(kept, (counts - cls.DISCOUNT) / np.maximum(total, 1)[parent], 0.0)
         backoff = 1 - np.bincount(parent, share, len(first))
         follow = np.bincount(parent, kept, len(first)).astype(np.int64)
-        stay = (follow > 0) | whole[first]
-        prob, prob_at = quantise(np.log10(share[kept]))
-        back, back_at = quantise(np.log10(np.maximum(backoff[stay], 1e-6)))
+        stay = (follow > 0) | whole
         starts = np.concatenate([[0], np.cumsum(follow[stay])])
-        return _pack({"contexts": contexts[first][stay], "total": total[stay].astype(np.int64), "ids": words[kept],
-                      "prob": prob, "prob_at": prob_at, "back": back, "back_at": back_at, **Pointers.pack(starts)})
+        total = total[stay]
+        return _pack({"contexts": contexts[first][stay], "total": total.astype(np.min_scalar_type(total.max(initial=0))),
+                      "ids": words[kept], "prob": quantise(share[kept]), "back": quantise(backoff[stay]), **Pointers.pack(starts)})
 
     @classmethod
     def read(cls, buffer: bytes) -> "ContextTrie":
+        """The trie in a block of bytes, which may be a file mapped into memory: nothing is copied."""
         size = int.from_bytes(buffer[:8], "little")
         return cls({name: np.frombuffer(buffer, kind, length, offset)
                     for name, kind, offset, length in json.loads(bytes(buffer[8:8 + size]))})
@@ -110,17 +110,20 @@ class ContextTrie:
         The search for the first id not below ``word`` stays within the parent's own range.
         """
         ids = self.parts["ids"]
-        if not len(ids) or not len(parent):
-            return np.full(len(parent), -1, np.int64)
-        low, high = self.starts[parent], self.starts[parent + 1]
-        end = high
-        while np.any(low < high):
-            middle = (low + high) >> 1
-            below = (low < high) & (ids[np.minimum(middle, len(ids) - 1)] < word)
-            high = np.where(below | (low >= high), high, middle)
-            low = np.where(below, middle + 1, low)
-        hit = (low < end) & (ids[np.minimum(low, len(ids) - 1)] == word)
-        return np.where(hit, low, -1)
+        low, end = self.starts[parent], self.starts[parent + 1]
+        high = end.copy()
+        unsettled = np.flatnonzero(low < high)
+        while len(unsettled):
+            middle = (low[unsettled] + high[unsettled]) >> 1
+            below = ids[middle] < word[unsettled]
+            low[unsettled[below]] = middle[below] + 1
+            high[unsettled[~below]] = middle[~below]
+            unsettled = unsettled[low[unsettled] < high[unsettled]]
+        there = np.flatnonzero(low < end)
+        at = np.full(len(parent), -1, np.int64)
+        hit = there[ids[low[there]] == word[there]]
+        at[hit] = low[hit]
+        return at
 
     def look_up(self, contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each pair the word's own share, the context's back-off weight, and how often the context occurs."""
@@ -131,11 +134,11 @@ class ContextTrie:
             parent = np.minimum(np.searchsorted(known, contexts), len(known) - 1)
             met = np.flatnonzero(known[parent] == contexts)
             parent = parent[met]
-            backoff[met] = 10 ** self.parts["back_at"][self.parts["back"][parent]]
+            backoff[met] = PROBABILITIES[self.parts["back"][parent]]
             total[met] = self.parts["total"][parent]
             at = self.find(parent, words[met])
             hit = at >= 0
-            share[met[hit]] = 10 ** self.parts["prob_at"][self.parts["prob"][at[hit]]]
+            share[met[hit]] = PROBABILITIES[self.parts["prob"][at[hit]]]
         return share, backoff, total
 
 

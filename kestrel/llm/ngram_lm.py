@@ -1,39 +1,42 @@
 """Scoring documents with an n-gram language model trained on other documents.
 
 Every word of the training text takes part, and the model grows with the text.
-It lies in shards, by the hash of an n-gram's context; each shard is a compact
-trie that one task builds and reads. Documents are scored in portions: a portion
-asks every shard once for its distinct n-grams, so that common words and
-phrases weigh no more than others, and the answers meet again at the portion.
-
-Words and contexts are known by 63-bit hashes.
+It has two levels: the words that follow one word, and those that follow two.
+Each level lies in shards, by ranges of the hash of an n-gram's context. A shard
+is a compact trie in a file of its own in the shared folder. Tasks that score
+documents map these files into memory and read only the pages they need, so that
+neither texts nor n-grams are moved for scoring.
+
+The shared folder should be mounted on all nodes. Files in another store that
+pyarrow can open work too, but are then read whole.
 """
 
 from __future__ import annotations
 
-import pickle
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import TaskContext
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm.elias_fano import ContextTrie
-from kestrel.session import cut_lineage
+from kestrel.session import work_folder
 
-# Tokens that a task takes together (unless one text has more), and training tokens for each shard.
-PORTION = 500_000
-SHARD_TOKENS = 1_000_000
+# Tokens that a task takes together (unless one text has more), and training tokens for each shard of a level.
+PORTION = 1_000_000
+SHARD_TOKENS = 2_000_000
 # N-grams that a shard's task gathers before it adds up equal ones.
 GATHERED = 2_000_000
 # Bits of the number of a word, or of a pair of words, within its portion. No text can hold more words.
 BITS = 31
 LAST = (1 << BITS) - 1
+# Bits that tell the two-word contexts of one shard apart.
+CONTEXT_BITS = 40
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -64,16 +67,16 @@ class Portion:
     n_pairs: np.ndarray
     trigrams: np.ndarray
 
-    def entries(self, triples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of the contexts and of the last words of all pairs, then of ``triples``."""
+    def levels(self, triples: np.ndarray, shards: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Hashes of the contexts and of the last words: of all pairs, then of ``triples``."""
         pairs, after = self.pairs, self.pairs[triples & LAST]
+        short = (self.hashes >> np.uint64(32)).astype(np.uint32)
+        yield self.hashes[pairs >> BITS], short[pairs & LAST]
         first, middle = self.hashes[triples >> BITS], self.hashes[after >> BITS]
         mixed = (first ^ (first >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + middle
         mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-        mixed ^= mixed >> np.uint64(31)
-        # Contexts of one word are odd numbers, those of two words even ones.
-        contexts = np.concatenate([self.hashes[pairs >> BITS], mixed & ~np.uint64(1)])
-        return contexts, self.hashes[np.concatenate([pairs & LAST, after & LAST])]
+        unused = np.uint64(max(0, 64 - CONTEXT_BITS - shards.bit_length()))
+        yield (mixed ^ (mixed >> np.uint64(31))) >> unused << unused, short[after & LAST]
 
 
 def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[Portion]:
@@ -85,7 +88,7 @@ def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[Portion]:
         before = np.concatenate([[0], code[:-1]])
         # A document starts after the end of another one, and nothing further back counts.
         earlier = np.where(before == 0, 0, np.concatenate([[0], before[:-1]]))
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, numbers), np.uint64, len(numbers)) | np.uint64(1)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, numbers), np.uint64, len(numbers))
         pairs, pair_at, n_pairs = np.unique(before << BITS | code, return_inverse=True, return_counts=True)
         return Portion(ids, np.array([len(c) for c in codes]), hashes, pairs, n_pairs, earlier << BITS | pair_at)
 
@@ -104,37 +107,80 @@ def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[Portion]:
 
 
 def _by_shard(contexts: np.ndarray, shards: int) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
-    """An order of the contexts by shard, and ``(shard, from, to)`` of every shard that has any."""
-    shard = ((contexts >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.uint16 if shards < 65536 else np.int64)
-    order = np.argsort(shard, kind="stable")
-    sizes = np.bincount(shard, minlength=shards)
-    ends = np.cumsum(sizes)
-    return order, [(int(k), int(ends[k] - sizes[k]), int(ends[k])) for k in np.flatnonzero(sizes)]
+    """An order of the contexts, and ``(shard, from, to)`` in that order of every shard that has any."""
+    order = np.argsort(contexts)
+    starts = -(-(np.arange(1, shards) << 32) // shards)
+    edges = [0, *np.searchsorted(contexts[order], starts.astype(np.uint64) << np.uint64(32)).tolist(), len(order)]
+    return order, [(k, low, high) for k, (low, high) in enumerate(zip(edges, edges[1:])) if low < high]
+
+
+def _planes(values: np.ndarray) -> bytes:
+    """The values' lowest bytes, then their second bytes and so on, so that leading zeros compress."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
 
 
-def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
-    """Rows with binary values as views into the batch."""
-    for i in range(len(batch)):
-        yield tuple(column[i].as_buffer() if pa.types.is_binary(column.type) else column[i].as_py() for column in batch.columns)
+def squeeze(contexts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> bytes:
+    """Counted n-grams in order of their contexts as few bytes: each context once, as the step from the one before."""
+    new = np.concatenate([[True], contexts[1:] != contexts[:-1]])
+    steps = np.diff(contexts[new], prepend=np.uint64(0))
+    data = b"".join([_planes(steps), np.packbits(new).tobytes(), _planes(counts.astype(np.int32)), words.tobytes()])
+    return np.array([len(words), len(steps)], np.int64).tobytes() + pa.compress(data, "zstd", asbytes=True)
+
+
+def unsqueeze(data: pa.Buffer) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The contexts, words and counts that ``squeeze`` was given."""
+    n, distinct = np.frombuffer(data, np.int64, 2).tolist()
+    flags = -(-n // 8)
+    raw = np.frombuffer(pa.decompress(data[16:], 8 * distinct + flags + 8 * n, "zstd"), np.uint8)
+    steps, new, counts, words = np.split(raw, np.cumsum([8 * distinct, flags, 4 * n]))
+    contexts = np.cumsum(np.ascontiguousarray(steps.reshape(8, -1).T).view(np.uint64).reshape(-1), dtype=np.uint64)
+    return (contexts[np.cumsum(np.unpackbits(new, count=n), dtype=np.int64) - 1], np.frombuffer(words.tobytes(), np.uint32),
+            np.ascontiguousarray(counts.reshape(4, -1).T).view(np.int32).reshape(-1))
 
 
 def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
 
+def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder that Spark names, and the folder's path in it."""
+    if folder.startswith("file:"):
+        folder = "/" + folder.removeprefix("file:").lstrip("/")
+    files, path = fs.FileSystem.from_uri(folder)
+    return (fs.LocalFileSystem(use_mmap=True) if isinstance(files, fs.LocalFileSystem) else files), path
+
+
 @dataclass
 class LanguageModel:
-    """A trained model: how many tokens and distinct words it has seen, and the table of its tries by shard."""
+    """A trained model: how many tokens and distinct words it has seen, and the folder of its tries.
+
+    Shard ``k`` of the words after one word is file ``2 k``, that of the words after two is file ``2 k + 1``.
+    """
 
     tokens: int
     distinct: int
     shards: int
-    tries: DataFrame
+    folder: str
+
+    def look_up(self, level: int, contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each word's own share after its context, the context's back-off weight, and how often it occurs."""
+        files, path = _open_folder(self.folder)
+        order, slices = _by_shard(contexts, self.shards)
+        found = np.empty(len(order), np.float32), np.empty(len(order), np.float32), np.empty(len(order), np.int64)
+        for shard, low, high in slices:
+            with files.open_input_file(f"{path}/{2 * shard + level}") as file:
+                trie = ContextTrie.read(file.read_buffer())
+            part = order[low:high]
+            for column, values in zip(found, trie.look_up(contexts[part], words[part])):
+                column[part] = values
+        return found
 
 
 def _added_up(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct pairs of context and word in order, with their summed counts."""
     contexts, words, counts = (np.concatenate(column) for column in zip(*parts))
+    if not len(contexts):
+        return contexts, words, counts
     order = np.lexsort((words, contexts))
     contexts, words, counts = contexts[order], words[order], counts[order].astype(np.int64)
     first = np.flatnonzero(np.concatenate([[True], (contexts[1:] != contexts[:-1]) | (words[1:] != words[:-1])]))
@@ -143,52 +189,62 @@ def _added_up(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, np.ndarr
 
 def train(docs: DataFrame) -> LanguageModel:
     """Count all n-grams of ``docs`` and build the model. An empty table gives a model that knows no word."""
+    spark = docs.sparkSession
     # Five bytes a word are close enough to size shards by.
     size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
     shards = 1 + size // (5 * SHARD_TOKENS)
+    folder = work_folder(spark, "language-model")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in _portions(batches):
-            triples, n = np.unique(portion.trigrams, return_counts=True)
-            contexts, words = portion.entries(triples)
-            n = np.concatenate([portion.n_pairs, n]).astype(np.int32)
-            order, slices = _by_shard(contexts, shards)
-            columns = [column[order] for column in (contexts, words, n)]
-            for shard, low, high in slices:
-                yield pa.RecordBatch.from_pydict({"shard": pa.array([shard], pa.int32())} | {
-                    name: pa.array([column[low:high].tobytes()], pa.binary())
-                    for name, column in zip(("contexts", "words", "n"), columns)})
+            triples, n_triples = np.unique(portion.trigrams, return_counts=True)
+            for level, (contexts, words) in enumerate(portion.levels(triples, shards)):
+                order, slices = _by_shard(contexts, shards)
+                contexts, words, n = contexts[order], words[order], (n_triples if level else portion.n_pairs)[order]
+                yield pa.RecordBatch.from_pydict({
+                    "file": pa.array([2 * shard + level for shard, _, _ in slices], pa.int32()),
+                    "grams": pa.array([squeeze(contexts[low:high], words[low:high], n[low:high]) for _, low, high in slices],
+                                      pa.binary())})
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, parts, gathered = None, [], 0
+        files, path = _open_folder(folder)
+        files.create_dir(path)
+        nothing = np.zeros(0, np.uint64), np.zeros(0, np.uint32), np.zeros(0, np.int64)
+        current, parts, gathered = None, [nothing], 0
 
-        def trie() -> pa.RecordBatch:
+        def write() -> pa.RecordBatch:
             contexts, words, n = _added_up(parts)
-            single = contexts & np.uint64(1) == 1
-            return pa.RecordBatch.from_pydict({
-                "shard": pa.array([current], pa.int32()), "tokens": pa.array([int(n[single].sum())], pa.int64()),
-                "distinct": pa.array([len(np.unique(contexts[single]))], pa.int64()),
-                "trie": pa.array([ContextTrie.train(contexts, words, n, single)], pa.binary())})
+            single = current % 2 == 0
+            # A task that is run twice writes the same file again, and nobody sees half of it.
+            draft = f"{path}/{current}-{uuid.uuid4().hex}"
+            with files.open_output_stream(draft) as file:
+                file.write(ContextTrie.train(contexts, words, n, single))
+            files.move(draft, f"{path}/{current}")
+            return pa.RecordBatch.from_pydict({"tokens": pa.array([int(n.sum()) * single], pa.int64()),
+                                               "distinct": pa.array([len(np.unique(contexts)) * single], pa.int64())})
         for batch in batches:
-            for shard, *columns in _rows(batch):
-                if shard != current and parts:
-                    yield trie()
-                    parts, gathered = [], 0
-                current = shard
-                parts.append(tuple(map(np.frombuffer, columns, (np.uint64, np.uint64, np.int32))))
-                gathered += len(parts[-1][0])
+            for number, grams in zip(batch.column("file").to_pylist(), batch.column("grams")):
+                if number != current and current is not None:
+                    yield write()
+                    parts, gathered = [nothing], 0
+                current = number
+                if grams.is_valid:
+                    parts.append(unsqueeze(grams.as_buffer()))
+                    gathered += len(parts[-1][0])
                 if gathered > GATHERED:
                     parts = [_added_up(parts)]
                     # What is distinct stays; the next sum waits for as many again.
                     gathered = 0
-        if parts:
-            yield trie()
+        if current is not None:
+            yield write()
 
-    counted = _texts(docs).mapInArrow(count, "shard int, contexts binary, words binary, n binary")
-    tries = cut_lineage(counted.repartitionById(shards, F.col("shard")).sortWithinPartitions("shard").mapInArrow(
-        build, "shard int, tokens long, distinct long, trie binary"))
-    totals = tries.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
-    return LanguageModel(int(totals[0]), int(totals[1]), shards, tries.select("shard", "trie"))
+    # One row without n-grams for each file, so that all files exist.
+    every = spark.range(2 * shards).select(F.col("id").cast("int").alias("file"), F.lit(None).cast("binary").alias("grams"))
+    counted = _texts(docs).mapInArrow(count, "file int, grams binary").unionByName(every)
+    built = counted.repartitionById(2 * shards, F.col("file")).sortWithinPartitions("file").mapInArrow(
+        build, "tokens long, distinct long")
+    totals = built.agg(F.sum("tokens"), F.sum("distinct")).first()
+    return LanguageModel(int(totals[0]), int(totals[1]), shards, folder)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -200,79 +256,28 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     are scored like any other, an empty table gives an empty one, and other
     columns are ignored.
     """
-    shards, tokens, all_words = model.shards, model.tokens, model.tokens + 0.1 * (model.distinct + 1)
-    # Shard -1 holds a portion's own notes, portion -1 a shard's trie; both sort before what needs them.
-    message = "portion long, shard int, data binary"
+    tokens, all_words = model.tokens, model.tokens + 0.1 * (model.distinct + 1)
 
-    def row(portion: int, shard: int, data: bytes) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([portion], pa.int64()), pa.array([shard], pa.int32()),
-                                           pa.array([data], pa.binary())], names=["portion", "shard", "data"])
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        start = TaskContext.get().partitionId() << 32
-        for number, portion in enumerate(_portions(batches), start):
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in _portions(batches):
             triples, triple_of = np.unique(portion.trigrams, return_inverse=True)
-            contexts, words = portion.entries(triples)
-            order, slices = _by_shard(contexts, shards)
-            contexts, words = contexts[order], words[order]
-            yield row(number, -1, pickle.dumps((portion.ids, portion.sizes, portion.pairs, (triples & LAST).astype(np.int32),
-                                                triple_of.astype(np.int32), order.astype(np.int32))))
-            for shard, low, high in slices:
-                yield row(number, shard, contexts[low:high].tobytes() + words[low:high].tobytes())
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, trie = None, None
-        for portion, shard, data in chain.from_iterable(map(_rows, batches)):
-            if portion < 0:
-                current, trie = shard, ContextTrie.read(memoryview(data))
-                continue
-            contexts, words = np.frombuffer(data, np.uint64).reshape(2, -1)
-            if shard == current:
-                found = trie.look_up(contexts, words)
-            else:
-                found = np.zeros(len(words), np.float32), np.ones(len(words), np.float32), np.zeros(len(words), np.int64)
-            yield row(portion, shard, b"".join(column.tobytes() for column in found))
-
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        notes, answers = None, []
-
-        def scores() -> pa.RecordBatch:
-            ids, sizes, pairs, pair_of, triple_of, order = pickle.loads(notes)
-            share, backoff, total = np.empty(len(order)), np.empty(len(order)), np.empty(len(order), np.int64)
-            at = 0
-            for data in answers:
-                n = len(data) // 16
-                place = order[at:at + n]
-                share[place], backoff[place] = np.frombuffer(data, np.float32, 2 * n).reshape(2, n)
-                total[place] = np.frombuffer(data, np.int64, n, 8 * n)
-                at += n
+            pairs, pair_of = portion.pairs, triples & LAST
+            (share, backoff, total), (share_3, backoff_3, _) = (
+                model.look_up(level, *grams) for level, grams in enumerate(portion.levels(triples, model.shards)))
             # Every word is also the context of what follows it, which tells how often it occurs.
-            counts = np.zeros(int((pairs >> BITS).max()) + 1, np.int64)
-            counts[pairs >> BITS] = total[:len(pairs)]
+            counts = np.zeros(len(portion.hashes), np.int64)
+            counts[pairs >> BITS] = total
             single = (counts + 0.1) / all_words
-            double = share[:len(pairs)] + backoff[:len(pairs)] * single[pairs & LAST]
-            triple = np.log10(share[len(pairs):] + backoff[len(pairs):] * double[pair_of])
+            double = share + backoff * single[pairs & LAST]
+            triple = np.log10(share_3 + backoff_3 * double[pair_of])
             word = (pairs & LAST)[pair_of][triple_of]
-            first = np.cumsum(sizes) - sizes
-            return pa.RecordBatch.from_arrays([
-                pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
+            first = np.cumsum(portion.sizes) - portion.sizes
+            yield pa.RecordBatch.from_arrays([
+                pa.array(portion.ids, pa.int64()), pa.array(portion.sizes, pa.int64()),
                 pa.array(np.add.reduceat((counts > 0).astype(np.int64)[word], first)),
-                pa.array(np.full(len(sizes), tokens, np.int64)), pa.array(np.add.reduceat(np.log10(single)[word], first)),
+                pa.array(np.full(len(first), tokens, np.int64)), pa.array(np.add.reduceat(np.log10(single)[word], first)),
                 pa.array(np.add.reduceat(triple[triple_of], first)),
             ], names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-        for _, shard, data in chain.from_iterable(map(_rows, batches)):
-            if shard >= 0:
-                answers.append(data)
-                continue
-            if notes:
-                yield scores()
-            notes, answers = data, []
-        if notes:
-            yield scores()
-
-    asked = cut_lineage(_texts(docs).mapInArrow(ask, message))
-    tries = model.tries.select(F.lit(-1).cast("long").alias("portion"), "shard", F.col("trie").alias("data"))
-    answers = asked.where("shard >= 0").union(tries).repartitionById(shards, F.col("shard")).sortWithinPartitions("shard", "portion") \
-        .mapInArrow(answer, message)
-    return asked.where("shard < 0").union(answers).repartition(2 * shards, "portion").sortWithinPartitions("portion", "shard").mapInArrow(
-        finish, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+
+    return _texts(docs).mapInArrow(
+        score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -10,11 +10,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from kestrel.llm import chat, ngram_lm, quality, queries, toxicity
-from kestrel.llm.elias_fano import ContextTrie, Pointers
+from kestrel.llm.elias_fano import PROBABILITIES, ContextTrie, Pointers, quantise
 from kestrel.llm.piece_sampling import PieceSampler, sample_pieces
 from tests.llm.helpers import documents, labels, odd_documents
 
@@ -39,7 +40,7 @@ def test_trie_probabilities_sum_to_one():
         grams = Counter(zip(*(words[i:len(words) - order + 1 + i].tolist() for i in range(order))))
         rows = sorted((sum(9 ** i * w for i, w in enumerate(gram[:-1])), gram[-1], n) for gram, n in grams.items())
         contexts, last, counts = np.array(rows).T
-        return ContextTrie.read(ContextTrie.train(contexts.astype(np.uint64), last.astype(np.uint64), counts, contexts >= 0))
+        return ContextTrie.read(ContextTrie.train(contexts.astype(np.uint64), last.astype(np.uint64), counts, True))
     short, long = trie(2), trie(3)
     for a, b in ((0, 1), (5, 5), (8, 2)):
         share, backoff, total = short.look_up(np.full(9, b, np.uint64), every)
@@ -71,6 +72,44 @@ def test_base_score_and_model(spark):
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
 
 
+def test_counted_ngrams_pack_and_unpack():
+    rng = np.random.default_rng(3)
+    contexts = np.sort(rng.integers(0, 2 ** 64 - 1, 500, np.uint64).repeat(rng.integers(1, 4, 500)))
+    given = contexts, rng.integers(0, 2 ** 32, len(contexts), np.uint32), rng.integers(1, 10 ** 6, len(contexts))
+    for size in (len(contexts), 1):
+        cut = [column[:size] for column in given]
+        assert all((a == b).all() for a, b in zip(cut, ngram_lm.unsqueeze(pa.py_buffer(ngram_lm.squeeze(*cut)))))
+
+
+def test_scores_equal_those_counted_by_hand(spark, monkeypatch):
+    monkeypatch.setattr(ngram_lm, "SHARD_TOKENS", 300)
+    monkeypatch.setattr(ngram_lm, "GATHERED", 50)
+    random.seed(8)
+    texts = [" ".join(random.choices("a b c d e f G h".split(), k=random.randint(0, 40))) for _ in range(120)]
+    model = ngram_lm.train(documents(spark, texts[:100]))
+    rows = ngram_lm.score_documents(documents(spark, texts), model).collect()
+    assert model.shards > 1 and len(rows) == 120
+
+    def tokens(text):
+        return ["", "", *text.lower().split(), ""]
+    # Texts start after two ends of text.
+    grams = [Counter(tuple(t[i - n:i + 1]) for text in texts[:100] for t in [tokens(text)] for i in range(2, len(t)))
+             for n in range(3)]
+    total = sum(grams[0].values())
+
+    def probability(gram):
+        if len(gram) == 1:
+            return (grams[0][gram] + 0.1) / (total + 0.1 * (len(grams[0]) + 1))
+        after = [n for g, n in grams[len(gram) - 1].items() if g[:-1] == gram[:-1]]
+        shares = [(n - 0.75) / sum(after) for n in after if n > 1]
+        own = (grams[len(gram) - 1][gram] - 0.75) / max(1, sum(after)) if grams[len(gram) - 1][gram] > 1 else 0
+        own, rest = (float(PROBABILITIES[quantise(np.array([p]))[0]]) if p else 0.0 for p in (own, 1 - sum(shares)))
+        return own + (rest if shares or len(gram) == 2 and after else 1) * probability(gram[1:])
+    for row in rows:
+        t = tokens(texts[row["doc_id"]])
+        assert math.isclose(row["score"], sum(math.log10(probability(tuple(t[i - 2:i + 1]))) for i in range(2, len(t))), rel_tol=1e-4)
+
+
 def test_rare_phrases_are_learned_from_any_amount_of_text(spark, monkeypatch):
     # Two words that always come together, but make up a tiny share of a text full of common words.
     random.seed(6)
@@ -85,7 +124,7 @@ def test_rare_phrases_are_learned_from_any_amount_of_text(spark, monkeypatch):
         assert found[-1][0]["score"] > found[-1][0]["base_score"] + 3
         assert found[-1][0]["score"] > found[-1][1]["score"] + 3
     assert model.shards > 10
-    assert all(math.isclose(found[0][i]["score"], found[1][i]["score"], abs_tol=0.2) for i in (0, 1))
+    assert all(math.isclose(found[0][i]["score"], found[1][i]["score"], abs_tol=1e-3) for i in (0, 1))
 
 
 def test_language_model_on_odd_rows(spark):
