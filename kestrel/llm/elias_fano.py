@@ -13,7 +13,7 @@ import json
 import numpy as np
 
 # The least probability told apart from zero is ten to the power of minus this.
-DEPTH = 16.0
+DEPTH = 12.0
 
 
 class Pointers:
