@@ -56,6 +56,9 @@ CONTEXT = 24
 
 LABELERS = 4
 ROUNDS = 25
+# Between which bounds a labeler's reliability is estimated. The format check comes first: a number with
+# a wrong check digit is no card, however often such numbers occur where cards are expected.
+RELIABLE = ((0.97, 0.99), *[(0.5, 0.9)] * (LABELERS - 1))
 FEATURES, BUCKETS = 3, 16
 
 
@@ -114,7 +117,7 @@ def _candidates(text: Column) -> Column:
             known = value.rlike(GAZETTEERS[kind])
             inside = span["before"].rlike(r"[\p{L}\p{N}]$") | span["after"].rlike(r"^[\p{L}\p{N}]")
             votes = F.array(_vote(valid, ~valid), _vote(known, ~known),
-                            _vote(before.rlike(CUES[kind]), before.rlike(AGAINST)), _vote(~inside, inside))
+                            _vote(before.rlike(CUES[kind]), before.rlike(AGAINST)), _vote(F.lit(False), inside))
             digits = F.length(F.regexp_replace(value, "[^0-9]", ""))
             buckets = (F.least(F.length(value) / 4, F.lit(BUCKETS - 1)), digits * (BUCKETS - 1) / F.length(value),
                        F.when(before.rlike(r"[=:]\s*$"), 0).when(before.rlike(r"[.,;]\s*$"), 1).otherwise(2))
@@ -150,10 +153,10 @@ def _estimate(patterns: Column) -> Column:
     """Prior and labeler log-odds of one kind from its vote patterns, by expectation-maximisation.
 
     ``patterns`` is an array of ``(votes, n)``. Each labeler is right with its own
-    probability whenever it votes. The starting point takes all as right in four of five cases.
+    probability, within ``RELIABLE``, whenever it votes. The upper bounds are the starting point.
     """
-    def odds(p: Column) -> Column:
-        bounded = F.greatest(F.least(p, F.lit(0.99)), F.lit(0.5))
+    def odds(p: Column, low: float, high: float) -> Column:
+        bounded = F.greatest(F.least(p, F.lit(high)), F.lit(low))
         return F.log(bounded / (1 - bounded))
 
     def total(values: Column) -> Column:
@@ -170,12 +173,12 @@ def _estimate(patterns: Column) -> Column:
             agreed = total(F.transform(judged, lambda p: F.when(F.get(p["votes"], F.lit(i)) == 1, p["n"] * p["q"])
                                        .when(F.get(p["votes"], F.lit(i)) == -1, p["n"] * (1 - p["q"])).otherwise(F.lit(0.0))))
             cast = total(F.transform(judged, lambda p: F.abs(F.get(p["votes"], F.lit(i))) * p["n"]))
-            return odds((agreed + 4) / (cast + 5))
+            return odds((agreed + 4) / (cast + 5), *RELIABLE[i])
 
         share = (total(F.transform(judged, lambda p: p["n"] * p["q"])) + 1) / (total(F.transform(judged, lambda p: p["n"])) + 2)
         return F.struct(F.log(share / (1 - share)).alias("prior"), F.array(*map(right, range(LABELERS))).alias("weights"))
 
-    start = F.struct(F.lit(0.0).alias("prior"), F.array(*[F.lit(math.log(4.0))] * LABELERS).alias("weights"))
+    start = F.struct(F.lit(0.0).alias("prior"), F.array(*(F.lit(math.log(high / (1 - high))) for _, high in RELIABLE)).alias("weights"))
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, improve)
 
 
