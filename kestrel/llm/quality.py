@@ -3,26 +3,35 @@
 One classifier sees what a text consists of (characters and words), the other how
 the page is laid out and where it comes from. Starting from labelled documents,
 each labels the unlabelled ones it is surest of for the other, over some rounds.
-Their calibrated outputs are then combined.
+All unlabelled documents take part: Spark scores them in every round and adds up
+what a classifier learns from those chosen. Their calibrated outputs are then
+combined.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm.corpus import fit_logistic, labelled_sample, sigmoid
+from kestrel.session import cut_lineage
 
-# At most this many labelled documents of each class, and unlabelled ones, train the classifiers.
+# At most this many labelled documents of each class train the classifiers.
 LABELLED_ROWS = {0: 6_000, 1: 12_000}
-UNLABELLED_ROWS = 10_000
-ROUNDS = 5
+# In round n each view hands over n times this share of the unlabelled documents, which weigh together
+# as much as the same share of the labelled ones. Log-odds nearer to zero than SURE are never handed over.
+ROUNDS, STEPS = 5, 2
 EXCHANGED = 0.05
+SURE = 2.0
+# Log-odds are told apart in steps of a tenth when the surest documents are chosen.
+LEVELS = 10
 BINS = 8
 SOURCES = 16
 KEEP = 0.5
@@ -66,23 +75,21 @@ def page_features(text: str, lang: str | None, source: str | None) -> list[float
 
 @dataclass
 class BinnedLogistic:
-    """Logistic regression on features cut into equally filled bins."""
+    """Logistic regression on features cut into equally filled bins, which are known by their numbers."""
 
     edges: np.ndarray
     beta: np.ndarray
 
-    @classmethod
-    def fit(cls, x: np.ndarray, y: np.ndarray, edges: np.ndarray) -> "BinnedLogistic":
-        model = cls(edges, np.zeros(0))
-        model.beta = fit_logistic(model.expand(x), y)
-        return model
+    def bins(self, x: np.ndarray) -> np.ndarray:
+        return (x[:, :, None] > self.edges.T[None, :, :]).sum(axis=2).astype(np.uint8)
 
-    def expand(self, x: np.ndarray) -> np.ndarray:
-        steps = (x[:, :, None] > self.edges.T[None, :, :]).reshape(len(x), self.edges.size)
-        return np.hstack([np.ones((len(x), 1)), steps.astype(float)])
+    def expand(self, bins: np.ndarray) -> np.ndarray:
+        """A constant, then for every distinct edge whether the feature lies above it."""
+        edge, column = np.nonzero(np.diff(self.edges, axis=0, prepend=-np.inf) > 0)
+        return np.hstack([np.ones((len(bins), 1)), bins[:, column] > edge])
 
     def logit(self, x: np.ndarray) -> np.ndarray:
-        return self.expand(x) @ self.beta
+        return self.expand(self.bins(x)) @ self.beta
 
 
 def bin_edges(x: np.ndarray) -> np.ndarray:
@@ -105,32 +112,95 @@ class QualityModel:
         return sigmoid(views @ self.calibration)
 
 
-def co_train(content: np.ndarray, page: np.ndarray, quality: np.ndarray) -> QualityModel:
-    """Train both views; ``quality`` is 0, 1 or -1 (unlabelled).
+def slopes(x: np.ndarray, y: np.ndarray, beta: np.ndarray) -> np.ndarray:
+    """How many rows there are, then the gradient and the curvature of their log-likelihood at ``beta``."""
+    p = sigmoid(x @ beta)
+    return np.concatenate([[len(x)], x.T @ (y - p), ((x * (p * (1 - p))[:, None]).T @ x).ravel()])
 
-    A third of the labelled rows is kept back to calibrate and combine the
-    views. In each round a view hands over the ``EXCHANGED`` share of the pool
-    that it is surest of, good and bad in the proportion of the labels.
+
+def surest(levels: dict[int, int], part: float, good: float) -> tuple[float, float]:
+    """The levels up to which, and from which on, documents count as surely bad and surely good.
+
+    ``levels`` counts documents by level. At least ``part`` of them all is taken, good
+    ones making up the share ``good`` of it, as long as they are sure enough.
+    """
+    order = np.array(sorted(levels))
+    n = np.array([levels[k] for k in order.tolist()], float)
+    if not len(order):
+        return -np.inf, np.inf
+    low = order[min(np.searchsorted(np.cumsum(n), part * (1 - good) * n.sum()), len(n) - 1)]
+    high = order[::-1][min(np.searchsorted(np.cumsum(n[::-1]), part * good * n.sum()), len(n) - 1)]
+    return min(low, -SURE * LEVELS), max(high, SURE * LEVELS)
+
+
+def _pool_levels(pool: DataFrame, models: list[BinnedLogistic]) -> list[dict[int, int]]:
+    """For each view, how many unlabelled documents it puts on each level."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for views in _binned(batches, models):
+            for view, (model, bins) in enumerate(zip(models, views)):
+                level, n = np.unique(np.rint(model.expand(bins) @ model.beta * LEVELS).astype(np.int32), return_counts=True)
+                yield pa.RecordBatch.from_pydict({"view": pa.array(np.full(len(n), view, np.int32)), "level": level, "n": n})
+    rows = pool.mapInArrow(count, "view int, level int, n long").groupBy("view", "level").agg(F.sum("n").alias("n")).collect()
+    return [{r["level"]: r["n"] for r in rows if r["view"] == view} for view in range(len(models))]
+
+
+def _pool_slopes(pool: DataFrame, teachers: list[BinnedLogistic], limits: list[tuple[float, float]],
+                 pupils: list[BinnedLogistic]) -> list[np.ndarray]:
+    """For each view the summed ``slopes`` over the documents that the other view labels."""
+    sizes = [1 + len(m.beta) + len(m.beta) ** 2 for m in pupils]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = [np.zeros(size) for size in sizes]
+        for views in _binned(batches, pupils):
+            x = [model.expand(bins) for model, bins in zip(pupils, views)]
+            for pupil, teacher in ((0, 1), (1, 0)):
+                level = np.rint(x[teacher] @ teachers[teacher].beta * LEVELS)
+                low, high = limits[teacher]
+                chosen = (level <= low) | (level >= high)
+                sums[pupil] += slopes(x[pupil][chosen], (level[chosen] > 0).astype(float), pupils[pupil].beta)
+        yield pa.RecordBatch.from_pydict({"sums": pa.array([np.concatenate(sums)], pa.list_(pa.float64()))})
+    rows = pool.mapInArrow(add_up, "sums array<double>").select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col").alias("sum"))
+    total = np.zeros(sum(sizes))
+    for row in rows.collect():
+        total[row["pos"]] = row["sum"]
+    return np.split(total, np.cumsum(sizes)[:-1])
+
+
+def _binned(batches: Iterator[pa.RecordBatch], models: list[BinnedLogistic]) -> Iterator[list[np.ndarray]]:
+    """The bin numbers of both views, from the bytes in which ``train`` keeps them."""
+    widths = [model.edges.shape[1] for model in models]
+    for batch in batches:
+        raw = b"".join(batch.column("bins").to_pylist())
+        yield np.split(np.frombuffer(raw, np.uint8).reshape(-1, sum(widths)), [widths[0]], axis=1)
+
+
+def co_train(content: np.ndarray, page: np.ndarray, quality: np.ndarray, pool_of=None) -> QualityModel:
+    """Train both views on labelled rows (``quality`` 0 or 1) and on a pool of unlabelled ones.
+
+    ``pool_of`` gives the pool's table of bin numbers for the two views' models. A
+    third of the labelled rows is kept back to calibrate and combine the views. In
+    each round a view labels the documents of the pool that it is surest of, good
+    and bad in the proportion of the labels, and the other one learns from them too.
     """
-    labelled, pool = np.flatnonzero(quality >= 0), np.flatnonzero(quality < 0)
-    held = labelled[::3] if len(labelled) >= 30 else labelled
-    taught = np.setdiff1d(labelled, held) if len(labelled) >= 30 else labelled
-    views, edges = (content, page), (bin_edges(content), bin_edges(page))
-    rows = [taught.copy(), taught.copy()]
-    targets = [quality[taught].astype(float), quality[taught].astype(float)]
-    share = quality[taught].mean() if len(taught) else 1.0
-    for _ in range(ROUNDS if len(taught) else 0):
-        models = [BinnedLogistic.fit(v[r], t, e) for v, r, t, e in zip(views, rows, targets, edges)]
-        for teacher, pupil in ((0, 1), (1, 0)):
-            free = np.setdiff1d(pool, rows[pupil])
-            certain = models[teacher].logit(views[teacher][free])
-            order, n = np.argsort(certain, kind="stable"), int(EXCHANGED * len(pool))
-            bad, good = int(n * (1 - share)), int(n * share)
-            chosen = np.concatenate([order[:bad], order[max(bad, len(order) - good):]])
-            chosen = chosen[np.abs(certain[chosen]) > 2]
-            rows[pupil] = np.concatenate([rows[pupil], free[chosen]])
-            targets[pupil] = np.concatenate([targets[pupil], (certain[chosen] > 0).astype(float)])
-    models = [BinnedLogistic.fit(v[r], t, e) for v, r, t, e in zip(views, rows, targets, edges)]
+    rows = np.arange(len(quality))
+    held, taught = (rows[::3], np.setdiff1d(rows, rows[::3])) if len(rows) >= 30 else (rows, rows)
+    views, y = (content, page), quality[taught].astype(float)
+    models = [BinnedLogistic(bin_edges(view), np.zeros(0)) for view in views]
+    known = [model.expand(model.bins(view[taught])) for model, view in zip(models, views)]
+    for model, x in zip(models, known):
+        model.beta = fit_logistic(x, y)
+    pool = pool_of(models) if pool_of and len(taught) else None
+    for number in range(1, ROUNDS + 1 if pool is not None else 1):
+        part = EXCHANGED * number
+        teachers = [BinnedLogistic(m.edges, m.beta.copy()) for m in models]
+        limits = [surest(levels, part, y.mean()) for levels in _pool_levels(pool, teachers)]
+        for _ in range(STEPS):
+            for model, x, sums in zip(models, known, _pool_slopes(pool, teachers, limits, models)):
+                own, size = slopes(x, y, model.beta), len(model.beta)
+                own += sums * (part * len(y) / max(1.0, sums[0]))
+                penalty = np.r_[1e-6, np.ones(size - 1)]
+                step = np.linalg.solve(own[1 + size:].reshape(size, size) + np.diag(penalty), own[1:1 + size] - penalty * model.beta)
+                model.beta = model.beta + step * min(1.0, 5.0 / (np.abs(step).max() + 1e-12))
     model = QualityModel(models[0], models[1], np.array([5.0, 0.0, 0.0]))
     if len(held):
         combined = np.stack([np.ones(len(held)), *(m.logit(v[held]) for m, v in zip(models, views))], axis=1)
@@ -156,23 +226,29 @@ def _inputs(docs: DataFrame) -> list[Column]:
 
 
 def train(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Co-train on a bounded sample of ``docs``, by the ``quality`` column of ``labels``.
+    """Co-train on ``docs``, by the ``quality`` column of ``labels``.
 
-    Only the features of the sampled rows reach the Spark driver. Without any
-    labelled row, every document scores as good.
+    Of the labelled rows a bounded sample is used, and only its features reach the
+    Spark driver. All rows without a label, those without an id among them, form
+    the pool; they are kept as one byte for each feature. Without any labelled
+    row, every document scores as good.
     """
     rows = docs.select("doc_id", *(c.alias(n) for c, n in zip(_inputs(docs), ("text", "lang", "source"))))
-    known = labelled_sample(rows, labels, "quality", LABELLED_ROWS)
-    pool = (rows.select("doc_id").join(labels.select("doc_id"), "doc_id", "left_anti").where("doc_id is not null")
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(UNLABELLED_ROWS).distinct())
-    unlabelled = rows.join(F.broadcast(pool), "doc_id").withColumn("label", F.lit(-1))
     views = F.pandas_udf(_views, "struct<content: array<double>, page: array<double>>")
-    sample = known.unionByName(unlabelled).select("doc_id", "label", views("text", "lang", "source").alias("v")) \
+    sample = labelled_sample(rows, labels, "quality", LABELLED_ROWS).select("doc_id", "label", views("text", "lang", "source").alias("v")) \
         .select("doc_id", "label", "v.content", "v.page").toPandas().sort_values(["doc_id", "label"])
-    width = [len(v) for v in _features(pd.Series([""]), pd.Series([None]), pd.Series([None])) for v in v]
+    width = [v.shape[1] for v in _features(pd.Series([""]), pd.Series([None]), pd.Series([None]))]
     content = np.array(sample["content"].tolist(), float).reshape(-1, width[0])
     page = np.array(sample["page"].tolist(), float).reshape(-1, width[1])
-    return co_train(content, page, sample["label"].to_numpy(int))
+
+    def pool_of(models: list[BinnedLogistic]) -> DataFrame:
+        @F.pandas_udf("binary")
+        def bins(text: pd.Series, lang: pd.Series, source: pd.Series) -> pd.Series:
+            both = [model.bins(view) for model, view in zip(models, _features(text, lang, source))] if len(text) else [[], []]
+            return pd.Series([a.tobytes() + b.tobytes() for a, b in zip(*both)], dtype=object)
+        known = labels.where(F.col("quality").isNotNull()).select("doc_id").distinct()
+        return cut_lineage(rows.select("doc_id", bins("text", "lang", "source").alias("bins")).join(known, "doc_id", "left_anti").select("bins"))
+    return co_train(content, page, sample["label"].to_numpy(int), pool_of)
 
 
 def quality(docs: DataFrame, model: QualityModel) -> Column:
@@ -190,7 +266,11 @@ def quality(docs: DataFrame, model: QualityModel) -> Column:
 
 
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``(doc_id, quality, keep)`` of every document, with a model trained on ``labels``."""
+    """``(doc_id, quality, keep)`` of every document, with a model trained on ``labels``.
+
+    Null texts count as empty. Rows with a null id and repeated rows are scored
+    like any other, an empty table gives an empty one, and other columns are ignored.
+    """
     model = train(docs, labels)
     return docs.select("doc_id", quality(docs, model).alias("quality")).withColumn("keep", F.col("quality") >= KEEP)
 

@@ -198,6 +198,49 @@ def test_toxicity_counts_the_share_of_toxic_words():
     assert scores[0] > 0.7 and max(scores[1:]) < 0.3
 
 
+def _two_views(rng, n):
+    """Hidden quality, and two made-up views of it that err independently."""
+    good = rng.integers(0, 2, n)
+    return good, *(good[:, None] * 1.5 + rng.normal(size=(n, 3)) for _ in range(2))
+
+
+def _pool(spark, models, *views):
+    rows = zip(*(model.bins(view) for model, view in zip(models, views)))
+    return spark.createDataFrame([(bytearray(a.tobytes() + b.tobytes()),) for a, b in rows], "bins binary").repartition(3)
+
+
+def test_views_learn_from_all_unlabelled_documents(spark):
+    rng = np.random.default_rng(9)
+    good, content, page = _two_views(rng, 4000)
+    known = slice(0, 45)
+    pools = []
+
+    def pool_of(models):
+        pools.append(_pool(spark, models, content[45:], page[45:]))
+        return pools[0]
+    alone = quality.co_train(content[known], page[known], good[known])
+    taught = quality.co_train(content[known], page[known], good[known], pool_of)
+    right = [((model.score(content[45:], page[45:]) > 0.5) == good[45:]).mean() for model in (alone, taught)]
+    assert right[1] > 0.9 and right[1] > right[0] - 0.01
+    assert not np.allclose(taught.content.beta, alone.content.beta) and not np.allclose(taught.page.beta, alone.page.beta)
+    models = [taught.content, taught.page]
+    levels = [np.rint(model.logit(view[45:]) * quality.LEVELS) for model, view in zip(models, (content, page))]
+    assert quality._pool_levels(pools[0], models) == [Counter(level.astype(int).tolist()) for level in levels]
+    limits = [quality.surest(Counter(level.tolist()), 0.2, 0.5) for level in levels]
+    sums = quality._pool_slopes(pools[0], models, limits, models)
+    for pupil, view, level, (low, high) in zip((1, 0), (page, content), levels, limits):
+        chosen = (level <= low) | (level >= high)
+        x = models[pupil].expand(models[pupil].bins(view[45:][chosen]))
+        assert np.allclose(sums[pupil], quality.slopes(x, (level[chosen] > 0).astype(float), models[pupil].beta))
+
+
+def test_surest_documents_are_taken_by_their_share():
+    levels = {k: 10 for k in range(-50, 50)}
+    assert quality.surest(levels, 0.2, 0.5) == (-41, 40)
+    assert quality.surest(levels, 0.9, 0.5) == (-20, 20)
+    assert quality.surest({}, 0.2, 0.5) == (-math.inf, math.inf)
+
+
 def test_toxicity_and_quality_on_odd_rows(spark):
     docs = odd_documents(spark)
     for known in (labels(spark, [(None, 1, 1), (2, 1, 0), (3, 0, 1), (3, 0, 1), (77, None, None)]), labels(spark, [])):
