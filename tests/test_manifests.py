@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 
+import pyarrow as pa
+
 from kestrel.operators import manifests as man
 
 # A manifest made up for the test.
@@ -114,3 +116,12 @@ def test_normalized_lists(spark):
     assert (attribute.kind, attribute.attribute, attribute.enum) == ("attribute", "mode", ["auto", "off", "on"])
     flags = {r.manifest_id: (r.has_metadata, r.reason) for r in decoded.collect()}
     assert flags == {1: (True, None), 2: (False, "no_kept_keys"), 3: (False, "null")}
+
+
+def test_large_batches_are_decoded_in_parts():
+    text = "type: t\ndisplay_name: " + "n" * 99_000
+    batch = pa.RecordBatch.from_pydict({"manifest_id": list(range(60)), "content": [*[text] * 58, None, "type: t"]})
+    parts = list(man._decoder(("manifest_id",))(iter([batch])))
+    assert [i for part in parts for i in part.column("manifest_id").to_pylist()] == list(range(60))
+    assert [r for part in parts for r in part.column("reason").to_pylist()] == [*[None] * 58, "null", None]
+    assert max(part.num_rows for part in parts) <= 12
