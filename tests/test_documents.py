@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import os
 
+import pyarrow as pa
 import pytest
 import yaml
 
 from kestrel.plans import jobs
+from kestrel.sources import yaml_inventory as yml
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -53,3 +56,45 @@ def test_round_trip_through_files(spark, data_dir, tmp_path):
                        if not (r.distribution == dist and r.version == version and r.component_type == "receiver")),
                       key=repr)
     assert got == expected
+
+
+def _with_components(count: int) -> str:
+    """A document with ``count`` components, some of them sharing their metadata by an alias."""
+    shared = {"type": "t", "attributes": {"a": {"description": "d" * 20_000}}}
+    components = [{"name": f"c{i}", "metadata": shared if i % 2 else {"display_name": "n" * 20_000}} for i in range(count)]
+    return yaml.safe_dump({"repository": "r", "component_type": "receiver", "components": components})
+
+
+def test_a_long_document_is_read_by_component():
+    content = _with_components(200)
+    batch = pa.RecordBatch.from_pydict({"path": ["core/v1.0.0/receiver.yaml"], "content": [content]})
+    parts = list(yml._parse_batches(iter([batch])))
+    rows = [row for part in parts for row in part.to_pylist()]
+    assert [(r["ordinal"], r["name"]) for r in rows] == [(None, None), *((i, f"c{i}") for i in range(200))]
+    assert [json.loads(r["metadata_json"]) for r in rows[1:]] == [c["metadata"] for c in yaml.safe_load(content)["components"]]
+    assert max(part.num_rows for part in parts) <= 60
+
+
+def test_unusual_documents_are_read_as_before():
+    documents = {
+        "a/v1.0.0/receiver.yaml": "components: [{name: x}, 5, {subtype: s}]\ncomponent_type: exporter",
+        "a/v1.0.0/exporter.yaml": "components: [{name: x}\n",
+        "a/v1.0.0/processor.yaml": "components: [!component x]",
+        "a/v1.0.0/connector.yaml": "- components: [{name: x}]",
+        "a/v1.0.0/extension.yaml": None,
+    }
+    batch = pa.RecordBatch.from_pydict({"path": list(documents), "content": list(documents.values())})
+    rows = [row for part in yml._parse_batches(iter([batch])) for row in part.to_pylist()]
+    assert [(r["component_type"], r["ordinal"], r["subtype"], r["name"], (r["error"] or "")[:12]) for r in rows] == [
+        ("exporter", None, None, None, ""), ("exporter", 0, None, "x", ""), ("exporter", 1, None, None, "component wi"),
+        ("exporter", 2, "s", None, "component wi"), (None, None, None, None, "invalid YAML"), (None, None, None, None, "invalid YAML"),
+        ("connector", None, None, None, ""), ("extension", None, None, None, "")]
+
+
+def test_components_are_rendered_in_parts():
+    items = [json.dumps({"name": f"c{i}", "metadata": {"display_name": "n" * 50_000}}) for i in range(100)]
+    batch = pa.RecordBatch.from_pydict({"directory": [f"receiver/c{i}" for i in range(100)], "content": items})
+    parts = list(yml._render(("directory",))(iter([batch])))
+    listed = "".join(text for part in parts for text in part.column("content").to_pylist())
+    assert yaml.safe_load(listed) == [json.loads(item) for item in items]
+    assert max(part.num_rows for part in parts) <= 21
