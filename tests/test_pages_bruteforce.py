@@ -12,6 +12,7 @@ from kestrel.config import DEFAULT_CONFIG
 from kestrel.operators import pages as pg
 from kestrel.operators import spelling as spl
 from kestrel.plans import jobs
+from kestrel.plans.catalog import Catalog
 
 
 @pytest.fixture(params=["sf0.001", "odd"])
@@ -48,6 +49,17 @@ def test_the_last_request_wins(spark):
         "<!-- END GENERATED: receiver-table SOURCE: kestrel -->\nend"))]
 
 
+def test_routes_hold_no_table_text(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    catalog = Catalog(spark, root, materialize=True)
+    routed, updates = jobs._updates(catalog, pg.read_pages(catalog.sources.doc_pages))
+    assert "content" not in routed.columns
+    tables = {(r.target_version, r.table_key): r.content for r in jobs.render_tables(spark, root).collect()}
+    targets = {r.request_id: r.target_version for r in routed.collect()}
+    found = updates.collect()
+    assert found and all(r.new_content == tables[targets[r.request_id], r.table_key] for r in found)
+
+
 def test_own_marker_source(spark):
     config = DEFAULT_CONFIG.with_markers("GENERATED", "our-docs")
     _, updates, pages = _publish(spark, config)
